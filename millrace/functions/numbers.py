@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent. No NaN, infinity, hex or type suffixes.
-DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# fraction), optional exponent. No NaN, infinity, hex or type suffixes. Every
+# string has one way to match, so a failing line cannot backtrack exponentially.
+DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # A decimal integer with an optional sign.
 SIGNED_INT = r"[+-]?[0-9]+"
 

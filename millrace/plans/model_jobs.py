@@ -103,7 +103,10 @@ def logistic_gd(spark: SparkSession, tables_dir: str, iterations: int = 5, step:
     """``pos, weight`` after full-batch logistic steps on labels -1/+1 and the first ten features."""
     pts = _svm(spark, tables_dir).select(
         (F.col("label") * 2.0 - 1.0).alias("y"),
-        F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.coalesce(F.get("features", i), F.lit(0.0))).alias("x"),
+        F.concat(
+            F.slice("features", 1, width),
+            F.array_repeat(F.lit(0.0), F.greatest(F.lit(width) - F.size("features"), F.lit(0))),
+        ).alias("x"),
     )
     return weights_table(spark, linear.logistic_gradient_descent(pts, iterations, step, width=width))
 

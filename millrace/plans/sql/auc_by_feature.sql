@@ -5,8 +5,8 @@ k AS (SELECT sample_id, string_split_regex(s, '\s+') AS toks FROM t WHERE s <> '
 p AS (SELECT sample_id, toks[1] AS lab, toks[2:] AS pairs FROM k),
 ok AS (SELECT sample_id, CAST(lab AS DOUBLE) AS label,
               list_transform(pairs, lambda x: {'idx': CAST(split_part(x, ':', 1) AS BIGINT), 'v': CAST(split_part(x, ':', 2) AS DOUBLE)}) AS kv
-       FROM p WHERE regexp_matches(lab, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
-         AND list_bool_and(list_transform(pairs, lambda x: regexp_matches(x, '^[0-9]+:[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'))) IS NOT FALSE),
+       FROM p WHERE regexp_matches(lab, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         AND list_bool_and(list_transform(pairs, lambda x: regexp_matches(x, '^[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'))) IS NOT FALSE),
 good AS (SELECT * FROM ok WHERE isfinite(label)
            AND list_bool_and(list_transform(kv, lambda e: e.idx >= 1 AND isfinite(e.v))) IS NOT FALSE),
 width AS (SELECT max(list_max(list_transform(kv, lambda e: e.idx))) AS d FROM good),

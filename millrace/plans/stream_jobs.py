@@ -16,7 +16,7 @@ from millrace.functions.text import utf8_text
 from millrace.session import run_folder
 from millrace.sources.messages import message_stream, payload_words, table_stream
 from millrace.sources.tables import read_table
-from millrace.sources.weblog import traffic_key_and_bytes
+from millrace.sources.weblog import with_traffic_key
 from millrace.streaming.batches import interval_counts, interval_preview
 from millrace.streaming.ingest import ingest_unique
 from millrace.streaming.running import running_totals
@@ -94,12 +94,10 @@ def running_word_count(spark: SparkSession, tables_dir: str, output_mode: str =
 def running_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``client, user, request, n, bytes`` kept current over the log feed."""
     folder = run_folder(spark, "running_traffic_summary")
-    lines = table_stream(spark, tables_dir, "weblog", WEBLOG_SCHEMA)
-    client, user, request, nbytes = traffic_key_and_bytes(F.col("line"))
-    keyed = lines.select(client.alias("client"), user.alias("user"), request.alias("request"), nbytes.alias("_bytes"))
+    keyed = with_traffic_key(table_stream(spark, tables_dir, "weblog", WEBLOG_SCHEMA))
     return running_totals(
         spark, keyed, [("client", "string"), ("user", "string"), ("request", "string")],
-        [("n", F.count("*"), "bigint"), ("bytes", F.sum("_bytes"), "bigint")],
+        [("n", F.count("*"), "bigint"), ("bytes", F.sum("bytes"), "bigint")],
         f"{folder}/sink", f"{folder}/checkpoint", output_mode="update",
     )
 

@@ -111,7 +111,9 @@ def load_labeled_points(lines: DataFrame, n_features: int, id_col: str, line_col
     ).withColumn(
         "accepted",
         F.coalesce(
-            ok & F.col("label").isNotNull() & F.forall("features", lambda x: ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))),
+            ok & F.col("label").isNotNull()
+            & ~F.array_contains("features", F.lit(float("inf")))
+            & ~F.array_contains("features", F.lit(float("-inf"))),
             F.lit(False),
         ),
     )
@@ -134,7 +136,11 @@ def load_reg_points(lines: DataFrame, id_col: str = "point_id", line_col: str =
     return load_labeled_points(lines, 8, id_col, line_col)
 
 
-_LIBSVM_PAIR = whole(rf"[0-9]+:{DECIMAL}")
+# A LIBSVM line once trimmed: a label, then index:value pairs with 1-based indices.
+_LIBSVM_LINE = whole(rf"{DECIMAL}(?:\s+0*[1-9][0-9]*:{DECIMAL})*")
+# Dense vectors up to this width are built from one expression per position;
+# wider ones use a single array transform.
+_EXPLICIT_WIDTH = 1024
 
 
 def load_libsvm(lines: DataFrame, id_col: str = "sample_id", line_col: str = "line",
@@ -144,41 +150,49 @@ def load_libsvm(lines: DataFrame, id_col: str = "sample_id", line_col: str = "li
     Lines are stripped of surrounding white space; empty and ``#`` lines are
     skipped (neither loaded nor rejected). Indices are 1-based; the dense length is
     ``num_features`` or, when not given, the largest index in the table, found with
-    one aggregation. Absent indices hold 0.0.
+    one aggregation. Absent indices hold 0.0; a repeated index keeps its last value.
+
+    A line is checked with one regular expression, then indices and values are
+    pulled out with ``regexp_extract_all``; no per-element lambdas are evaluated.
     """
     text = strip_blanks(F.col(line_col))
-    tokens = F.split(text, r"\s+", -1)
-    pairs_text = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    label = finite_double(F.get(tokens, 0))
-    pairs = F.transform(
-        pairs_text,
-        lambda t: F.struct(
-            F.substring_index(t, ":", 1).try_cast("int").alias("idx"),
-            F.substring_index(t, ":", -1).try_cast("double").alias("value"),
-        ),
-    )
-    skipped = (text == "") | text.startswith("#")
-    well_formed = F.forall(pairs_text, lambda t: t.rlike(_LIBSVM_PAIR)) & F.forall(
-        pairs, lambda p: (p["idx"] >= 1) & p["value"].isNotNull() & ~F.isnan(p["value"]) & (F.abs(p["value"]) != F.lit(float("inf")))
-    )
     staged = lines.select(
-        F.col(id_col), F.col(line_col), label.alias("label"), pairs.alias("pairs"), skipped.alias("skipped"),
-        F.coalesce(label.isNotNull() & well_formed, F.lit(False)).alias("accepted"),
-    ).where(~F.col("skipped"))
+        F.col(id_col), F.col(line_col), text.alias("_t"),
+    ).where(~((F.col("_t") == "") | F.col("_t").startswith("#"))).select(
+        id_col, line_col,
+        F.col("_t").rlike(_LIBSVM_LINE).alias("_ok"),
+        finite_double(F.regexp_extract(F.col("_t"), r"^(\S+)", 1)).alias("label"),
+        F.regexp_extract_all(F.col("_t"), F.lit(r"\s([0-9]+):"), 1).cast("array<int>").alias("_keys"),
+        F.regexp_extract_all(F.col("_t"), F.lit(r":(\S+)"), 1).cast("array<double>").alias("_vals"),
+    ).select(
+        id_col, line_col, "label", "_keys", "_vals",
+        F.coalesce(
+            F.col("_ok") & F.col("label").isNotNull()
+            # Indices beyond 32 bits cast to null; huge exponents cast to infinity.
+            & (F.size(F.array_compact("_keys")) == F.size("_keys"))
+            & ~F.array_contains("_vals", F.lit(float("inf")))
+            & ~F.array_contains("_vals", F.lit(float("-inf"))),
+            F.lit(False),
+        ).alias("accepted"),
+    )
     if num_features is None:
-        top = staged.where("accepted").select(F.max(F.array_max(F.transform("pairs", lambda p: p["idx"])))).first()[0]
+        top = staged.where("accepted").select(F.max(F.array_max("_keys"))).first()[0]
         num_features = int(top or 0)
     d = num_features
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(d)) if d > 0 else F.array().cast("array<int>"),
-        lambda i: F.coalesce(
-            F.aggregate(F.filter("pairs", lambda p: p["idx"] == i), F.lit(None).cast("double"), lambda acc, p: p["value"]),
-            F.lit(0.0),
-        ),
-    )
+    n_keys = F.size("_keys")
+    rkeys = F.reverse("_keys")
+
+    def value_at(i):
+        # Last occurrence of index i: its position counted from the end.
+        return F.coalesce(F.get(F.col("_vals"), n_keys - F.array_position(rkeys, i)), F.lit(0.0))
+
+    if d <= _EXPLICIT_WIDTH:
+        dense = F.array(*[value_at(F.lit(i)) for i in range(1, d + 1)]) if d else F.array().cast("array<double>")
+    else:
+        dense = F.transform(F.sequence(F.lit(1), F.lit(d)), value_at)
     parsed = staged.select(
         id_col, line_col, "label",
         F.when(F.col("accepted"), dense).alias("features"),
-        (F.col("accepted") & F.forall("pairs", lambda p: p["idx"] <= F.lit(d))).alias("accepted"),
+        (F.col("accepted") & F.coalesce(F.array_max("_keys") <= F.lit(d), F.lit(True))).alias("accepted"),
     )
     return Loaded(parsed, (id_col, "label", "features"), (id_col, line_col))

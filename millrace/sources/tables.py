@@ -12,9 +12,31 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table, stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """One input table, stored as ``<tables_dir>/<name>.parquet``.
+
+    With ``spread``, a table that arrives in fewer partitions than the cluster has
+    cores (a small file is one Parquet row group, hence one task) is spread
+    round-robin over the cores, so per-row parsing runs in parallel. Large inputs
+    already come in many splits and are left untouched.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_small(df) if spread else df
+
+
+# Inputs below this size are cheap enough to process in the partitions they come in.
+SPREAD_MIN_BYTES = 4 << 20
+
+
+def spread_small(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Repartition round-robin to the default parallelism when an input of at least
+    ``min_bytes`` (estimated from file sizes, nothing is read) comes in fewer
+    partitions than that."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= min_bytes and df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
