@@ -29,9 +29,14 @@ SPREAD_MIN_BYTES = 4 << 20
 
 
 def spread_small(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Repartition round-robin to the default parallelism when an input of at least
-    ``min_bytes`` (estimated from file sizes, nothing is read) comes in fewer
-    partitions than that."""
+    """Spread an input of at least ``min_bytes`` (estimated from file sizes, nothing
+    is read) over the default parallelism when it comes in fewer partitions.
+
+    Catalyst moves ``Filter`` nodes below a repartition, which would pull any
+    parsing a filter depends on back into the single scan task; loaders and
+    operators therefore select rows with ``keep_where`` (a generator, not a
+    filter), so their parsing runs after the spread, in parallel.
+    """
     target = df.sparkSession.sparkContext.defaultParallelism
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if size >= min_bytes and df.rdd.getNumPartitions() < target:
@@ -39,6 +44,18 @@ def spread_small(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     return df
 
 
+def keep_where(df: DataFrame, condition, columns) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
+
+    Equivalent to ``where(condition).select(columns)``, but expressed as a
+    generator that emits the row's fields or nothing. A generator over computed
+    columns is not moved below a shuffle, so the work behind ``condition`` stays
+    where it is evaluated once, in parallel.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as one ``value`` row per line."""
     return spark.read.text(path)
@@ -70,11 +87,11 @@ class Loaded:
 
     @property
     def rows(self) -> DataFrame:
-        return self.parsed.where(F.col("accepted")).select(*self.row_columns)
+        return keep_where(self.parsed, F.col("accepted"), self.row_columns)
 
     @property
     def rejected(self) -> DataFrame:
-        return self.parsed.where(~F.col("accepted")).select(*self.reject_columns)
+        return keep_where(self.parsed, ~F.col("accepted"), self.reject_columns)
 
     def persist(self, path: str) -> "Loaded":
         """Write accepted and rejected rows in one pass, partitioned by ``accepted``.
