@@ -80,20 +80,23 @@ def _soft_threshold(v: float, t: float) -> float:
 
 
 def svm_l1_subgradient(points: DataFrame, width: int, reg: float = 0.1, iterations: int = 200,
-                       step: float = 1.0) -> tuple[list[float], float]:
+                       step: float = 1.0, tolerance: float = 1e-3) -> tuple[list[float], float]:
     """Linear SVM minimising mean hinge loss + ``reg * |w|_1`` (labels 0/1, no intercept).
 
     Proximal subgradient descent with step ``step / sqrt(t)`` followed by
-    soft-thresholding, one aggregation job per iteration. The same job that
-    computes a subgradient also evaluates the objective at the current weights,
-    and the best weights seen are returned with their objective, so the result is
-    never worse than the all-zero start.
+    soft-thresholding, one aggregation job per iteration, for at most
+    ``iterations`` rounds. It stops early once an update moves the weights by less
+    than ``tolerance`` times their norm (at least 1), the stopping rule of the
+    classic SGD solver. The same job that computes a subgradient also evaluates
+    the objective at the current weights; the best weights seen are returned with
+    their objective, so the result is never worse than the all-zero start.
     """
     data = points.select((F.col("label") * 2.0 - 1.0).alias("y"), F.col("features").alias("x")).checkpoint().cache()
     w = [0.0] * width
     best_w, best_obj = list(w), float("inf")
     try:
-        for t in range(1, iterations + 2):
+        t, last = 1, False
+        while True:
             margined = data.selectExpr("y", "x", f"y * {sql_array_dot('x', w)} AS _m")
             row = margined.selectExpr(
                 "count(*)", "sum(greatest(0.0, 1.0 - _m))",
@@ -105,11 +108,16 @@ def svm_l1_subgradient(points: DataFrame, width: int, reg: float = 0.1, iteratio
             obj = float(row[1]) / n + reg * sum(abs(v) for v in w)
             if obj < best_obj:
                 best_w, best_obj = list(w), obj
-            if t > iterations:
+            if last or t > iterations:
                 break
             eta = step / math.sqrt(t)
             grad = [float(row[2 + i]) / n for i in range(width)]
-            w = [_soft_threshold(wi - eta * gi, eta * reg) for wi, gi in zip(w, grad)]
+            new = [_soft_threshold(wi - eta * gi, eta * reg) for wi, gi in zip(w, grad)]
+            moved = math.sqrt(sum((a - b) ** 2 for a, b in zip(new, w)))
+            # After convergence, one more pass evaluates the objective at the final weights.
+            last = moved < tolerance * max(math.sqrt(sum(a * a for a in new)), 1.0)
+            w = new
+            t += 1
     finally:
         data.unpersist()
     return best_w, best_obj
