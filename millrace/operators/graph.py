@@ -10,11 +10,12 @@ from the first round.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import checkpoint_root
+from millrace.session import checkpoint_root, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -72,34 +73,40 @@ class ClosureDidNotConverge(RuntimeError):
     """Raised when the closure still grows at the iteration cap."""
 
 
-def transitive_closure(edges: DataFrame, max_iterations: int = 1000, partitions: int | None = None) -> DataFrame:
+def transitive_closure(edges: DataFrame, max_iterations: int = 1000, work_dir: str | None = None) -> DataFrame:
     """All ``src, dst`` pairs joined by a directed path of one or more edges.
 
     Semi-naive evaluation: each round extends only the pairs found in the previous
-    round by one edge, drops pairs already known (anti-join), and adds the rest.
-    It stops when a round finds nothing new, and raises instead of returning a
-    partial answer if that has not happened after ``max_iterations`` rounds.
-    The number of pairs is logged.
+    round by one edge, drops pairs already known (anti-join), and stores the rest
+    as a new Parquet table under ``work_dir`` (default: a fresh folder under the
+    checkpoint root). The closure is the union of those tables, so known pairs are
+    never rewritten and every round's plan reads finished tables only. It stops
+    when a round finds nothing new, and raises instead of returning a partial
+    answer if that has not happened after ``max_iterations`` rounds. The number of
+    pairs is logged.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    step = edges.select("src", "dst").distinct().select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
-    step = step.repartition(n, "_via").cache()
-    closure = edges.select("src", "dst").distinct().repartition(n, "src", "dst").checkpoint()
-    delta = closure
-    for _ in range(max_iterations):
-        extended = (
-            delta.join(step, delta["dst"] == step["_via"])
-            .select(F.col("src"), F.col("_to").alias("dst"))
-            .distinct()
-        )
-        fresh = extended.join(closure, ["src", "dst"], "left_anti").repartition(n, "src", "dst").checkpoint()
-        if fresh.isEmpty():
-            step.unpersist()
-            log.info("transitive closure: %d pairs", closure.count())
-            return closure
-        closure = closure.unionByName(fresh).repartition(n, "src", "dst").checkpoint()
-        delta = fresh
-    step.unpersist()
+    folder = work_dir or run_folder(spark, "transitive_closure")
+    step = edges.select(F.col("src").alias("_via"), F.col("dst").alias("_to")).distinct().cache()
+
+    def store(df: DataFrame, round_no: int) -> DataFrame:
+        path = f"{folder}/round={round_no}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    delta = store(edges.select("src", "dst").distinct(), 0)
+    rounds = [delta]
+    try:
+        for round_no in range(1, max_iterations + 1):
+            known = reduce(DataFrame.unionByName, rounds)
+            extended = delta.join(step, delta["dst"] == step["_via"]).select("src", F.col("_to").alias("dst"))
+            fresh = store(extended.distinct().join(known, ["src", "dst"], "left_anti"), round_no)
+            if fresh.isEmpty():
+                closure = reduce(DataFrame.unionByName, rounds)
+                log.info("transitive closure: %d pairs after %d rounds", closure.count(), round_no)
+                return closure
+            rounds.append(fresh)
+            delta = fresh
+    finally:
+        step.unpersist()
     raise ClosureDidNotConverge(f"closure still growing after {max_iterations} rounds")
