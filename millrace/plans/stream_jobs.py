@@ -14,11 +14,12 @@ from pyspark.sql import types as T
 
 from millrace.functions.text import utf8_text
 from millrace.session import run_folder
-from millrace.sources.messages import message_stream, payload_words, table_stream
+from millrace.sources.messages import MESSAGE_SCHEMA, message_stream, payload_words, table_stream
 from millrace.sources.tables import read_table
 from millrace.sources.weblog import with_traffic_key
 from millrace.streaming.batches import interval_counts, interval_preview
 from millrace.streaming.ingest import ingest_unique
+from millrace.streaming.replay import replay, write_hourly_files
 from millrace.streaming.running import running_totals
 
 WEBLOG_SCHEMA = T.StructType([
@@ -119,6 +120,26 @@ def weblog_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_unique(spark, lines, ["entry_id"], f"{folder}/table", f"{folder}/checkpoint")
 
 
+def replay_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages written as one file per arrival hour, replayed one file per micro-batch
+    in hour order: ``batch, hour_start, n, bytes`` (payload bytes, null as 0)."""
+    return replay_hours(spark, read_table(spark, tables_dir, "messages", spread=False), run_folder(spark, "replay_batches"))
+
+
+def replay_hours(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
+    """The replay of ``replay_batches`` for any message table, working under ``folder``."""
+    write_hourly_files(messages, "arrived_at", f"{folder}/hours")
+
+    def per_batch(df: DataFrame) -> DataFrame:
+        return df.groupBy(F.date_trunc("hour", "arrived_at").alias("hour_start")).agg(
+            F.count("*").alias("n"), F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).cast("bigint").alias("bytes")
+        )
+
+    out = replay(spark, f"{folder}/hours", MESSAGE_SCHEMA, per_batch, f"{folder}/sink", f"{folder}/checkpoint",
+                 "hour_start timestamp, n bigint, bytes bigint")
+    return out.select("batch", "hour_start", "n", "bytes")
+
+
 def topic_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``topic, word, n`` over the whole message table, read as a batch."""
     messages = read_table(spark, tables_dir, "messages").select("topic", "payload")

@@ -114,3 +114,21 @@ def test_word_count_text_output_lines(spark):
     lines = {r["value"] for r in text_jobs.word_count_text_output(spark, tables("sf0.001")).collect()}
     counts = {f"({r['word']},{r['n']})" for r in text_jobs.word_count(spark, tables("sf0.001")).collect()}
     assert lines == counts
+
+
+def test_replay_takes_one_hour_file_per_batch_in_order(spark, scratch_dir):
+    # Made-up messages over five hours, given out of order, with a null payload
+    # and a redelivered copy.
+    import datetime as dt
+    base = dt.datetime(2014, 3, 1, 10, 15)
+    rows = []
+    for i, h in enumerate([3, 0, 4, 1, 1, 0, 2]):
+        payload = None if i == 2 else ("x" * (i + 1)).encode()
+        rows.append((i, "chat", 0, i, None, payload, base, base + dt.timedelta(hours=h, minutes=i)))
+    rows.append(rows[0])
+    msgs = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    out = sorted(stream_jobs.replay_hours(spark, msgs, scratch_dir).collect(), key=lambda r: r["batch"])
+    assert [r["batch"] for r in out] == [1, 2, 3, 4, 5]
+    assert [r["hour_start"].hour for r in out] == [10, 11, 12, 13, 14]
+    assert [r["n"] for r in out] == [2, 2, 1, 2, 1]
+    assert [r["bytes"] for r in out] == [2 + 6, 4 + 5, 7, 1 + 1, 0]
