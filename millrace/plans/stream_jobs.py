@@ -144,3 +144,18 @@ def topic_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``topic, word, n`` over the whole message table, read as a batch."""
     messages = read_table(spark, tables_dir, "messages").select("topic", "payload")
     return payload_words(messages, "topic").groupBy("topic", "word").agg(F.count("*").alias("n"))
+
+
+def topic_delivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``topic, deliveries, messages, copies``: rows delivered per topic, distinct
+    messages among them (by partition and offset) and redelivered copies.
+
+    Two aggregation levels (per message, then per topic) count distinct messages
+    without collecting a topic's offsets into one task.
+    """
+    per_message = read_table(spark, tables_dir, "messages").groupBy("topic", "part_no", "msg_offset").agg(
+        F.count("*").alias("_d")
+    )
+    return per_message.groupBy("topic").agg(
+        F.sum("_d").alias("deliveries"), F.count("*").alias("messages")
+    ).withColumn("copies", F.col("deliveries") - F.col("messages"))
