@@ -22,13 +22,46 @@ def accuracy(scored: DataFrame, label: str = "label", prediction: str = "predict
     )
 
 
+def descending_running_sums(counts: DataFrame, groups: Sequence[str], order: str, values: Sequence[str],
+                            partitions: int | None = None) -> DataFrame:
+    """For each row, the sums of ``values`` over rows of its group whose ``order``
+    is greater or equal (running totals from the top), without one task per group.
+
+    Rows are range-partitioned on (group, order descending), so a large group is
+    spread over consecutive partitions. Running sums are taken inside each
+    partition, and each partition adds the totals of the earlier partitions of
+    its group: a table of at most partitions x groups rows. Adds ``_cum_<value>``
+    and ``_total_<value>`` columns.
+    """
+    g = list(groups)
+    n = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(n, *g, F.desc(order)).withColumn("_pid", F.spark_partition_id())
+    local = Window.partitionBy("_pid", *g).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, 0)
+    with_local = ranged.select("*", *[F.sum(v).over(local).alias(f"_loc_{v}") for v in values])
+    per_part = ranged.groupBy("_pid", *g).agg(*[F.sum(v).alias(f"_part_{v}") for v in values])
+    before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*g)
+    offsets = per_part.select(
+        "_pid", *g,
+        *[F.coalesce(F.sum(f"_part_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values],
+        *[F.sum(f"_part_{v}").over(whole).alias(f"_total_{v}") for v in values],
+    )
+    joined = with_local.join(offsets, ["_pid", *g])
+    return joined.select(
+        *[c for c in counts.columns],
+        *[(F.col(f"_loc_{v}") + F.col(f"_off_{v}")).alias(f"_cum_{v}") for v in values],
+        *[F.col(f"_total_{v}") for v in values],
+    )
+
+
 def binary_curve_areas(scored: DataFrame, groups: Sequence[str], score: str = "score",
                        label: str = "label") -> DataFrame:
-    """``*groups, auc_roc, auc_pr`` for every group of scored rows, in one job.
+    """``*groups, auc_roc, auc_pr`` for every group of scored rows.
 
     Positives are rows with label 1. Rows are first reduced to one row per
     (group, distinct score) with positive and negative counts (a partial
-    aggregation), then cumulative counts are taken in descending score order.
+    aggregation); cumulative counts in descending score order then come from
+    ``descending_running_sums``, which never puts a whole group in one task.
     Each distinct score contributes one curve segment whose start is its own
     cumulative count minus its own counts, so no row needs its neighbour:
 
@@ -41,14 +74,9 @@ def binary_curve_areas(scored: DataFrame, groups: Sequence[str], score: str = "s
     counts = scored.groupBy(*g, F.col(score).alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")
     )
-    running = Window.partitionBy(*g).orderBy(F.desc("_s")).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*g)
-    cum = counts.select(
-        *g, "_pos", "_neg",
-        F.sum("_pos").over(running).alias("_tp"), F.sum("_neg").over(running).alias("_fp"),
-        F.sum("_pos").over(whole).alias("_P"), F.sum("_neg").over(whole).alias("_N"),
-    )
-    tp, fp, P, N = (F.col(c).cast("double") for c in ("_tp", "_fp", "_P", "_N"))
+    cum = descending_running_sums(counts, g, "_s", ["_pos", "_neg"])
+    tp, fp = F.col("_cum__pos").cast("double"), F.col("_cum__neg").cast("double")
+    P, N = F.col("_total__pos").cast("double"), F.col("_total__neg").cast("double")
     tp0 = tp - F.col("_pos")
     fp0 = fp - F.col("_neg")
     roc = F.try_divide(F.col("_neg") * (tp + tp0) / 2.0, P * N)

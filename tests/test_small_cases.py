@@ -148,3 +148,19 @@ def test_append_suffix_does_not_depend_on_partitioning(spark):
     one = {r[0]: r[1] for r in text.append_suffix(df.coalesce(1), "ff").collect()}
     many = {r[0]: r[1] for r in text.append_suffix(df.repartition(7), "ff").collect()}
     assert one == many and one[0] == "ff" and one[1] == "v1ff"
+
+
+def test_running_sums_span_partitions(spark):
+    # Made-up counts: one large group spread over several range partitions, one small group.
+    from millrace.operators.metrics import descending_running_sums
+    rows = [("a", float(s), s % 3, 1) for s in range(200)] + [("b", 1.0, 5, 0), ("b", 0.5, 1, 2)]
+    df = spark.createDataFrame(rows, "g string, s double, x long, y long")
+    got = {(r["g"], r["s"]): (r["_cum_x"], r["_cum_y"], r["_total_x"])
+           for r in descending_running_sums(df, ["g"], "s", ["x", "y"], partitions=5).collect()}
+    for g in ("a", "b"):
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: -r[1])
+        cx = cy = 0
+        total = sum(r[2] for r in mine)
+        for r in mine:
+            cx, cy = cx + r[2], cy + r[3]
+            assert got[(g, r[1])] == (cx, cy, total)
