@@ -164,3 +164,11 @@ def test_running_sums_span_partitions(spark):
         for r in mine:
             cx, cy = cx + r[2], cy + r[3]
             assert got[(g, r[1])] == (cx, cy, total)
+
+
+def test_expand_ages_across_chunks(spark):
+    # Made-up people: ages straddling the chunk size.
+    ppl = spark.createDataFrame([(1, "a", 7), (2, "b", 10), (3, "c", 0)], "rec_id bigint, name string, age int")
+    got = sorted((r["rec_id"], r["i"], r["tag"]) for r in people.expand_ages(ppl, chunk=3).collect())
+    want = sorted((rid, i, f"tag{n}:{i}") for rid, n in ((1, 7), (2, 10)) for i in range(n))
+    assert got == want
