@@ -172,12 +172,17 @@ def test_decision_tree_law(spark):
 
 
 def test_kmeans_laws(spark):
-    rows = model_jobs.kmeans_train(spark, tables(SF), runs=3).collect()
+    rows = model_jobs.kmeans_train(spark, tables(SF)).collect()
     cost = model_jobs.clustering_cost(spark, tables(SF)).first()
     assert sum(r["size"] for r in rows) == cost["n"]
     assert rows[0]["cost"] <= 1.01 * cost["wssse"]
     centres = [r["center"] for r in sorted(rows, key=lambda r: r["cluster"])]
     assert centres == sorted(centres)
+    from millrace.operators.cluster import label_centroids
+    means = [c for _, c in label_centroids(records.load_class_points(read_table(spark, tables(SF), "class_lines")).rows, 3)]
+    nearest = [min(range(len(means)), key=lambda j: np.linalg.norm(np.array(c) - np.array(means[j]))) for c in centres]
+    assert len(set(nearest)) == len(centres)
+    assert all(np.linalg.norm(np.array(c) - np.array(means[j])) <= 0.5 for c, j in zip(centres, nearest))
 
 
 def test_als_fit_law(spark):
