@@ -7,6 +7,8 @@ vanishing. All checks are Column expressions evaluated inside the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,16 +94,20 @@ def load_ratings(lines: DataFrame, id_col: str = "line_id", line_col: str = "lin
     return Loaded(parsed, (id_col, "user", "item", "rating"), (id_col, line_col))
 
 
-def load_labeled_points(lines: DataFrame, n_features: int, id_col: str, line_col: str = "line") -> Loaded:
-    """``label,x1 x2 ... xn`` lines to ``label double, features array<double>``.
+def load_labeled_points(lines: DataFrame, n_features: int, id_col: str, line_col: str = "line",
+                        label_sep: str = ",", feature_sep: str = " ") -> Loaded:
+    """Labeled text points to ``label double, features array<double>``.
 
-    A line loads when it has exactly one comma, a finite decimal label before it
-    and exactly ``n_features`` decimal numbers after it, separated by single spaces.
+    The default layout is ``label,x1 x2 ... xn``; ``label_sep`` and ``feature_sep``
+    give the others (``label,x1,x2,...`` and ``label x1 x2 ...``). A line loads
+    when it is a finite decimal label, the label separator, and exactly
+    ``n_features`` decimal numbers joined by single feature separators.
     """
-    pattern = whole(rf"{DECIMAL},{DECIMAL}(?: {DECIMAL}){{{n_features - 1}}}")
-    parts = F.split(F.col(line_col), ",", 2)
+    ls, fs = re.escape(label_sep), re.escape(feature_sep)
+    pattern = whole(rf"{DECIMAL}{ls}{DECIMAL}(?:{fs}{DECIMAL}){{{n_features - 1}}}")
+    parts = F.split(F.col(line_col), ls, 2)
     label = finite_double(F.get(parts, 0))
-    features = F.split(F.get(parts, 1), " ", -1).cast("array<double>")
+    features = F.split(F.get(parts, 1), fs, -1).cast("array<double>")
     ok = F.col(line_col).rlike(pattern)
     parsed = lines.select(
         F.col(id_col),

@@ -172,3 +172,12 @@ def test_expand_ages_across_chunks(spark):
     got = sorted((r["rec_id"], r["i"], r["tag"]) for r in people.expand_ages(ppl, chunk=3).collect())
     want = sorted((rid, i, f"tag{n}:{i}") for rid, n in ((1, 7), (2, 10)) for i in range(n))
     assert got == want
+
+
+def test_labeled_point_layouts(spark):
+    # Made-up points in the three text layouts.
+    lines = spark.createDataFrame([(1, "1,0.5 2"), (2, "0,1,2"), (3, "1 3 4"), (4, "1,2 x")], "point_id bigint, line string")
+    space = {r["point_id"]: r["features"] for r in records.load_labeled_points(lines, 2, "point_id").rows.collect()}
+    comma = {r["point_id"]: r["features"] for r in records.load_labeled_points(lines, 2, "point_id", feature_sep=",").rows.collect()}
+    blank = {r["point_id"]: r["features"] for r in records.load_labeled_points(lines, 2, "point_id", label_sep=" ").rows.collect()}
+    assert space == {1: [0.5, 2.0]} and comma == {2: [1.0, 2.0]} and blank == {3: [3.0, 4.0]}
