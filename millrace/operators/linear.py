@@ -19,7 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.vectors import as_vector, dot, sql_array_dot
+from millrace.operators.vectors import as_vector, sql_array_dot
 
 
 def fit_least_squares(points: DataFrame, reg: float = 0.0, penalty: str = "none") -> list[float]:
@@ -48,12 +48,6 @@ def fit_least_squares(points: DataFrame, reg: float = 0.0, penalty: str = "none"
     return [float(w) for w in model.coefficients.toArray()]
 
 
-def mean_squared_error(points: DataFrame, weights: Sequence[float]) -> tuple[float, int]:
-    """Mean of (label - w.x)^2 over ``points`` and the number of points."""
-    err = F.col("label") - dot(F.col("features"), weights)
-    row = points.agg(F.avg(err * err), F.count("*")).first()
-    return float(row[0]) if row[0] is not None else float("nan"), int(row[1])
-
 
 def logistic_gradient_descent(points: DataFrame, iterations: int, step: float = 1.0,
                               init: Sequence[float] | None = None, width: int | None = None) -> list[float]:

@@ -46,10 +46,3 @@ def expand_ages(people: DataFrame, id_col: str = "rec_id", chunk: int = EXPAND_C
         id_col, F.col("i").cast("int").alias("i"),
         F.concat(F.lit("tag"), F.col("_n").cast("string"), F.lit(":"), F.col("i").cast("string")).alias("tag"),
     )
-
-
-def teen_names(people: DataFrame) -> DataFrame:
-    """``Name: <name>`` for people aged 13 to 19 (a null name prints as ``null``)."""
-    return people.where(F.col("age").between(13, 19)).select(
-        F.concat(F.lit("Name: "), F.coalesce(F.col("name"), F.lit("null"))).alias("value")
-    )

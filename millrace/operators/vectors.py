@@ -29,15 +29,6 @@ def dot(features: Column, weights: Sequence[float]) -> Column:
     return total
 
 
-def array_dot(features: Column, weights: Sequence[float]) -> Column:
-    """Dot product with the weights passed as a single array literal.
-
-    Unlike ``dot``, the generated code does not change with the weight values, so
-    iterative jobs do not recompile their stage every iteration.
-    """
-    w = F.array(*[F.lit(float(v)) for v in weights]) if weights else F.array().cast("array<double>")
-    return F.aggregate(F.zip_with(features, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-
 
 def sql_double(v: float) -> str:
     """A double literal in Spark SQL text, exact to the last bit."""
@@ -57,15 +48,6 @@ def sql_array_dot(features: str, weights: Sequence[float]) -> str:
     return f"aggregate(zip_with({features}, array({w}), (a, b) -> a * b), CAST(0.0 AS DOUBLE), (acc, v) -> acc + v)"
 
 
-def vector_sum(df: DataFrame, features: str, width: int) -> list[float]:
-    """Element-wise sum of a fixed-width array column, as one aggregation pass.
-
-    Each position is its own ``sum`` in a single global aggregate, so tasks
-    pre-sum their rows and only ``width`` numbers per task are combined.
-    """
-    row = df.agg(*[F.sum(F.get(F.col(features), i)).alias(f"s{i}") for i in range(width)]).first()
-    return [float(row[i] or 0.0) for i in range(width)]
-
 
 def sum_by_position(df: DataFrame, features: str) -> DataFrame:
     """``pos, total`` element-wise sums of a variable-width array column."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from millrace.sources.records import load_person_json as _load_json
 from millrace.sources.records import load_person_records as _load_text
 from millrace.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # People aged 13 to 19, both ends included.
 TEENAGERS_SQL = "SELECT name FROM people WHERE age >= 13 AND age <= 19"
 # People aged 25 or more, from the re-read Parquet table.

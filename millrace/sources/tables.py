@@ -56,22 +56,8 @@ def keep_where(df: DataFrame, condition, columns) -> DataFrame:
     return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as one ``value`` row per line."""
-    return spark.read.text(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table as Parquet; the schema travels with the files."""
-    df.write.mode(mode).parquet(path)
-
-
-def write_text(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a single string column as text lines."""
-    if len(df.columns) != 1:
-        raise ValueError("write_text takes a DataFrame with one string column")
-    df.write.mode(mode).text(path)
-
 
 @dataclass(frozen=True)
 class Loaded:
