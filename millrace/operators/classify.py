@@ -49,6 +49,11 @@ def svm_hard_scores(model, points: DataFrame, keep: tuple[str, ...]) -> DataFram
     return model.transform(as_vector(points)).select(*keep, F.col("prediction").alias("score"))
 
 
+# Class labels are part of the model and travel to every task; more than this
+# many is refused rather than shipped.
+MAX_CLASSES = 10_000
+
+
 class NaiveBayesFit:
     """A multinomial naive Bayes model with its class labels in original values.
 
@@ -57,7 +62,10 @@ class NaiveBayesFit:
     """
 
     def __init__(self, points: DataFrame, smoothing: float = 1.0):
-        labels = sorted(r[0] for r in points.select("label").distinct().collect())
+        found = points.select("label").distinct().limit(MAX_CLASSES + 1).collect()
+        if len(found) > MAX_CLASSES:
+            raise ValueError(f"more than {MAX_CLASSES} distinct labels")
+        labels = sorted(r[0] for r in found)
         self.labels = labels
         mapping = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(lab), F.lit(float(i)))])
         indexed = as_vector(points).withColumn("label_index", mapping[F.col("label")])

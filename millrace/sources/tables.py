@@ -70,14 +70,22 @@ class Loaded:
     parsed: DataFrame
     row_columns: tuple[str, ...]
     reject_columns: tuple[str, ...]
+    stored: bool = False
+
+    def _side(self, accepted: bool, columns: tuple[str, ...]) -> DataFrame:
+        cond = F.col("accepted") if accepted else ~F.col("accepted")
+        if self.stored:
+            # ``accepted`` is a partition column here: a filter prunes the other side's files.
+            return self.parsed.where(cond).select(*columns)
+        return keep_where(self.parsed, cond, columns)
 
     @property
     def rows(self) -> DataFrame:
-        return keep_where(self.parsed, F.col("accepted"), self.row_columns)
+        return self._side(True, self.row_columns)
 
     @property
     def rejected(self) -> DataFrame:
-        return keep_where(self.parsed, ~F.col("accepted"), self.reject_columns)
+        return self._side(False, self.reject_columns)
 
     def persist(self, path: str) -> "Loaded":
         """Write accepted and rejected rows in one pass, partitioned by ``accepted``.
@@ -90,4 +98,4 @@ class Loaded:
         table.write.mode("overwrite").partitionBy("accepted").parquet(path)
         # The stored schema keeps ``accepted`` boolean (partition values are text).
         stored = self.parsed.sparkSession.read.schema(table.schema).parquet(path)
-        return Loaded(stored, self.row_columns, self.reject_columns)
+        return Loaded(stored, self.row_columns, self.reject_columns, stored=True)
