@@ -169,8 +169,11 @@ def decision_tree_train(spark: SparkSession, tables_dir: str, max_depth: int = 5
 
 
 def vector_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``pos, total``: element-wise sum of the sample feature vectors."""
-    return sum_by_position(_svm(spark, tables_dir), "features")
+    """``pos, total``: element-wise sum of the regression feature vectors (positions
+    0..7), plus ``pos = -1`` holding the sum of the labels."""
+    points = _reg_points(spark, tables_dir)
+    with_label = points.select(F.concat(F.array("label"), F.col("features")).alias("_v"))
+    return sum_by_position(with_label, "_v").select((F.col("pos") - 1).cast("int").alias("pos"), "total")
 
 
 # ---- regression ----------------------------------------------------------------

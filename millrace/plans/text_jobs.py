@@ -20,10 +20,11 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_text_output(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts written as a text folder of ``(word,count)`` lines; returns the lines read back."""
+    """Word counts written as a text folder of ``(word,count)`` lines; returns the
+    written lines read back as ``line``."""
     out = f"{run_folder(spark, 'word_count_text_output')}/counts"
     ops.format_pairs(ops.word_count(_doc_lines(spark, tables_dir))).write.mode("overwrite").text(out)
-    return spark.read.text(out)
+    return spark.read.text(out).withColumnRenamed("value", "line")
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

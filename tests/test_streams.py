@@ -111,7 +111,7 @@ def test_stream_preview_keeps_at_most_ten_per_interval(spark):
 
 
 def test_word_count_text_output_lines(spark):
-    lines = {r["value"] for r in text_jobs.word_count_text_output(spark, tables("sf0.001")).collect()}
+    lines = {r["line"] for r in text_jobs.word_count_text_output(spark, tables("sf0.001")).collect()}
     counts = {f"({r['word']},{r['n']})" for r in text_jobs.word_count(spark, tables("sf0.001")).collect()}
     assert lines == counts
 
