@@ -93,7 +93,13 @@ class Loaded:
         Returns a ``Loaded`` that reads from the written table, so later steps
         (and the quarantine) reuse the parse instead of recomputing it.
         """
-        cols = list(dict.fromkeys([*self.row_columns, *self.reject_columns, "accepted"]))
+        # Raw input is kept only where it is needed: on rejected rows.
+        raw_only = [c for c in self.reject_columns if c not in self.row_columns]
+        cols = [
+            *self.row_columns,
+            *[F.when(~F.col("accepted"), F.col(c)).alias(c) for c in raw_only],
+            "accepted",
+        ]
         table = self.parsed.select(*cols)
         table.write.mode("overwrite").partitionBy("accepted").parquet(path)
         # The stored schema keeps ``accepted`` boolean (partition values are text).
