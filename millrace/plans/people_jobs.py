@@ -12,9 +12,9 @@ from millrace.sources.records import load_person_records as _load_text
 from millrace.sources.tables import read_table
 
 # People aged 13 to 19, both ends included.
-TEENAGERS_SQL = "SELECT name FROM people WHERE age >= 13 AND age <= 19"
+TEENAGERS_SQL = "SELECT name FROM {people} WHERE age >= 13 AND age <= 19"
 # People aged 25 or more, from the re-read Parquet table.
-ADULTS_SQL = "SELECT rec_id, name, age FROM parquet_people WHERE age >= 25"
+ADULTS_SQL = "SELECT rec_id, name, age FROM {people} WHERE age >= 25"
 
 
 def text_people(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,14 +40,16 @@ def load_person_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sql_round_trip(spark: SparkSession, people: DataFrame, folder: str) -> DataFrame:
-    people.createOrReplaceTempView("people")
-    teen_lines = spark.sql(TEENAGERS_SQL).select(
+    # View names are unique per run, so concurrent runs in one session do not collide.
+    tag = folder.rstrip("/").rsplit("/", 1)[-1]
+    people.createOrReplaceTempView(f"people_{tag}")
+    teen_lines = spark.sql(TEENAGERS_SQL.format(people=f"people_{tag}")).select(
         F.concat(F.lit("Name: "), F.coalesce(F.col("name"), F.lit("null"))).alias("value")
     )
     teen_lines.write.mode("overwrite").text(f"{folder}/teenagers")
     people.write.mode("overwrite").parquet(f"{folder}/people.parquet")
-    spark.read.parquet(f"{folder}/people.parquet").createOrReplaceTempView("parquet_people")
-    return spark.sql(ADULTS_SQL)
+    spark.read.parquet(f"{folder}/people.parquet").createOrReplaceTempView(f"parquet_people_{tag}")
+    return spark.sql(ADULTS_SQL.format(people=f"parquet_people_{tag}"))
 
 
 def teenagers_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
