@@ -10,7 +10,7 @@ from the first round.
 from __future__ import annotations
 
 import logging
-from functools import reduce
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,40 +73,53 @@ class ClosureDidNotConverge(RuntimeError):
     """Raised when the closure still grows at the iteration cap."""
 
 
-def transitive_closure(edges: DataFrame, max_iterations: int = 1000, work_dir: str | None = None) -> DataFrame:
+def transitive_closure(edges: DataFrame, max_iterations: int = 1000, work_dir: str | None = None,
+                       buckets: int | None = None) -> DataFrame:
     """All ``src, dst`` pairs joined by a directed path of one or more edges.
 
     Semi-naive evaluation: each round extends only the pairs found in the previous
-    round by one edge, drops pairs already known (anti-join), and stores the rest
-    as a new Parquet table under ``work_dir`` (default: a fresh folder under the
-    checkpoint root). The closure is the union of those tables, so known pairs are
-    never rewritten and every round's plan reads finished tables only. It stops
-    when a round finds nothing new, and raises instead of returning a partial
-    answer if that has not happened after ``max_iterations`` rounds. The number of
-    pairs is logged.
+    round by one edge and keeps those not already known. Every round's new pairs
+    are appended to one table under ``work_dir`` (default: a fresh folder under
+    the checkpoint root), partitioned by round and bucketed by (src, dst). Reading
+    it back gives the known pairs already hash-partitioned the way the anti-join
+    needs, so each round shuffles only its candidates, never the growing set of
+    known pairs; the previous round's pairs are read by partition pruning.
+    It stops when a round finds nothing new, and raises instead of returning a
+    partial answer if that has not happened after ``max_iterations`` rounds. The
+    number of pairs is logged.
     """
     spark = edges.sparkSession
     folder = work_dir or run_folder(spark, "transitive_closure")
+    # One bucket per core: enough to spread the rounds, few enough to keep files large.
+    n = buckets or spark.sparkContext.defaultParallelism
+    table = f"closure_{uuid.uuid4().hex}"
     step = edges.select(F.col("src").alias("_via"), F.col("dst").alias("_to")).distinct().cache()
 
-    def store(df: DataFrame, round_no: int) -> DataFrame:
-        path = f"{folder}/round={round_no}"
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+    def append(pairs: DataFrame, round_no: int) -> None:
+        (pairs.withColumn("round", F.lit(round_no))
+         .write.mode("append").format("parquet").option("path", folder)
+         .partitionBy("round").bucketBy(n, "src", "dst").saveAsTable(table))
 
-    delta = store(edges.select("src", "dst").distinct(), 0)
-    rounds = [delta]
+    append(edges.select("src", "dst").distinct(), 0)
     try:
         for round_no in range(1, max_iterations + 1):
-            known = reduce(DataFrame.unionByName, rounds)
-            extended = delta.join(step, delta["dst"] == step["_via"]).select("src", F.col("_to").alias("dst"))
-            fresh = store(extended.distinct().join(known, ["src", "dst"], "left_anti"), round_no)
-            if fresh.isEmpty():
-                closure = reduce(DataFrame.unionByName, rounds)
+            known = spark.table(table)
+            delta = known.where(F.col("round") == round_no - 1)
+            # Candidates are hash-partitioned into the table's bucket count, so the
+            # anti-join lines them up with the bucketed known pairs without moving those.
+            extended = (
+                delta.join(step, delta["dst"] == step["_via"])
+                .select("src", F.col("_to").alias("dst"))
+                .repartition(n, "src", "dst")
+                .dropDuplicates(["src", "dst"])
+            )
+            append(extended.join(known.select("src", "dst"), ["src", "dst"], "left_anti"), round_no)
+            if spark.table(table).where(F.col("round") == round_no).isEmpty():
+                closure = spark.read.parquet(folder).select("src", "dst")
                 log.info("transitive closure: %d pairs after %d rounds", closure.count(), round_no)
                 return closure
-            rounds.append(fresh)
-            delta = fresh
     finally:
         step.unpersist()
+        # Dropping the table forgets its name only; the files stay under the folder.
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
     raise ClosureDidNotConverge(f"closure still growing after {max_iterations} rounds")
