@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.session import checkpoint_root, run_folder
+from millrace.sources.tables import partitions_for
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +45,7 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(edges)
     degree = edges.groupBy("src").agg(F.count("*").alias("_deg"))
     weighted = (
         edges.join(degree, "src")
@@ -90,8 +91,8 @@ def transitive_closure(edges: DataFrame, max_iterations: int = 1000, work_dir: s
     """
     spark = edges.sparkSession
     folder = work_dir or run_folder(spark, "transitive_closure")
-    # One bucket per core: enough to spread the rounds, few enough to keep files large.
-    n = buckets or spark.sparkContext.defaultParallelism
+    # Sized from the input: enough buckets to spread the rounds, few enough to keep files large.
+    n = buckets or partitions_for(edges)
     table = f"closure_{uuid.uuid4().hex}"
     step = edges.select(F.col("src").alias("_via"), F.col("dst").alias("_to")).distinct().cache()
 

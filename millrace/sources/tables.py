@@ -44,6 +44,18 @@ def spread_small(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     return df
 
 
+def partitions_for(df: DataFrame, bytes_per_partition: int = 128 << 20) -> int:
+    """A partition count for iterating over ``df``: its estimated size (from file
+    sizes, nothing is read) over ``bytes_per_partition``, at least one per core
+    and at most the larger of the core count and ``spark.sql.shuffle.partitions``."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    ceiling = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    needed = -(-size // bytes_per_partition)
+    return max(cores, min(needed, ceiling))
+
+
 def keep_where(df: DataFrame, condition, columns) -> DataFrame:
     """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
 
