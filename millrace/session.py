@@ -10,17 +10,19 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "millrace", **conf: str) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "millrace", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution coalesces small shuffle partitions and splits skewed join
     partitions at run time; the UI is off because nothing here serves pages.
-    Extra ``conf`` entries (dots written as underscores are not translated) override
-    the defaults.
+    ``master=None`` leaves the master to the launcher (``spark-submit``). Extra
+    ``conf`` entries override the defaults.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
