@@ -8,17 +8,44 @@ cluster layout, and the shares follow the weights.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def unit_hash(key: str | Column, seed: int) -> Column:
-    """A uniform number in [0, 1) from the first 32 bits of md5("<seed>:<key>")."""
+def unit_hash(key: str | Column, seed: int, bits: int = 32) -> Column:
+    """A uniform number in [0, 1) from the first ``bits`` (32 or 52) bits of md5("<seed>:<key>")."""
     k = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
+    hex_digits = bits // 4
+    return F.conv(F.substring(digest, 1, hex_digits), 16, 10).cast("double") / F.lit(float(2 ** bits))
+
+
+def poisson_copies(key: str | Column, mean: float, seed: int) -> Column:
+    """How many copies of a row a with-replacement sample takes: Poisson(``mean``),
+    drawn by inverting the Poisson distribution at a 52-bit hash of the row key.
+
+    The thresholds run until the remaining tail probability is below the hash's
+    resolution (2^-52), so no representable draw falls beyond them: the count is
+    exact, and it depends only on the seed and the key, not on partitioning.
+    """
+    if mean < 0:
+        raise ValueError("mean must be non-negative")
+    u = unit_hash(key, seed, bits=52)
+    thresholds, p, cdf, j = [], math.exp(-mean), 0.0, 0
+    while True:
+        cdf += p
+        if 1.0 - cdf < 2.0 ** -52 or j > 10_000:
+            break
+        thresholds.append(cdf)
+        j += 1
+        p *= mean / j
+    count = F.lit(0)
+    for t in thresholds:
+        count = count + F.when(u >= F.lit(t), 1).otherwise(0)
+    return count
 
 
 def part_index(key: str | Column, weights: Sequence[float], seed: int) -> Column:

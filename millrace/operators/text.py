@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.splits import poisson_copies, unit_hash
 from millrace.functions.text import space_tokens
 
 
@@ -90,6 +91,19 @@ def append_suffix(lines: DataFrame, suffix: str, id_col: str = "line_id", text_c
     return map_partitions(lines.select(id_col, text_col), add, f"{id_col} bigint, {text_col} string")
 
 
-def sample_rows(df: DataFrame, fraction: float, with_replacement: bool = True, seed: int = 11) -> DataFrame:
-    """A random sample; with replacement a row may appear several times (Poisson)."""
-    return df.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
+def sample_rows(df: DataFrame, fraction: float, with_replacement: bool = True, seed: int = 11,
+                key: str | None = None) -> DataFrame:
+    """A random sample of about ``fraction`` of the rows.
+
+    With a ``key`` column, each row's draw comes from a hash of the seed and its
+    key: with replacement it appears Poisson(``fraction``) times, without it is
+    kept with probability ``fraction``. The sample then depends only on the seed
+    and the rows, whatever the partitioning. Without a key, Spark's per-partition
+    sampler is used.
+    """
+    if key is None:
+        return df.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
+    if with_replacement:
+        copies = poisson_copies(key, fraction, seed)
+        return df.select("*", F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")).drop("_copy")
+    return df.where(unit_hash(key, seed, bits=52) < F.lit(fraction))

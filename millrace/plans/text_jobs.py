@@ -45,8 +45,9 @@ def line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_lines(spark: SparkSession, tables_dir: str, fraction: float = 0.2, seed: int = 11) -> DataFrame:
-    """A with-replacement sample of about ``fraction`` of the lines."""
-    return ops.sample_rows(_doc_lines(spark, tables_dir).select("line_id", "value"), fraction, True, seed)
+    """A with-replacement sample of about ``fraction`` of the lines; each line's
+    number of copies is drawn from its id and the seed."""
+    return ops.sample_rows(_doc_lines(spark, tables_dir).select("line_id", "value"), fraction, True, seed, key="line_id")
 
 
 def map_lines_suffix(spark: SparkSession, tables_dir: str, suffix: str = "ff") -> DataFrame:

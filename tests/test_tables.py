@@ -24,6 +24,20 @@ def test_sample_size_share_and_determinism(spark):
     assert abs(len(subset) / len(rows) - n_subset / n) <= 0.1 * n_subset / n
     again = sorted(tuple(r) for r in text_jobs.sample_lines(spark, folder).collect())
     assert again == sorted(tuple(r) for r in rows)
+    # The draw depends on the line, not on how the input is partitioned.
+    from millrace.operators.text import sample_rows
+    src = spark.read.parquet(f"{folder}/doc_lines.parquet").select("line_id", "value")
+    other = sorted(tuple(r) for r in sample_rows(src.repartition(5), 0.2, True, 11, key="line_id").collect())
+    assert other == sorted(tuple(r) for r in rows)
+
+
+def test_poisson_copies_distribution(spark):
+    from millrace.functions.splits import poisson_copies
+    n = 200_000
+    counts = dict(spark.range(n).select(poisson_copies("id", 0.2, 7).alias("k")).groupBy("k").count().collect())
+    expected = {k: n * math.exp(-0.2) * 0.2 ** k / math.factorial(k) for k in range(4)}
+    for k, e in expected.items():
+        assert abs(counts.get(k, 0) - e) <= 5 * math.sqrt(e) + 1
 
 
 def test_union_keeps_every_loaded_row(spark):
