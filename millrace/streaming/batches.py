@@ -67,3 +67,25 @@ def interval_preview(spark: SparkSession, stream: DataFrame, time_col: str, seco
     foreach_micro_batch(stream, write, checkpoint_dir)
     schema = ", ".join(["batch_start timestamp", *(f"`{c}` {t}" for c, t in columns)])
     return first_rows(sink.read(spark, schema).drop("micro_batch"))
+
+
+def micro_batch_counts(spark: SparkSession, stream: DataFrame, keys: Sequence[tuple[str, str]],
+                       sink_dir: str, checkpoint_dir: str,
+                       explode: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """``batch_id, *keys, n`` counted inside each micro-batch of any stream.
+
+    For streams without an event time (text files dropped in a folder, a socket)
+    the micro-batch is the batch: counts restart with every trigger. Everything
+    available is processed, then the counts are returned; each micro-batch's
+    counts replace its own sink partition on retry.
+    """
+    sink = MicroBatchSink(sink_dir)
+    key_names = [k for k, _ in keys]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = explode(batch) if explode is not None else batch
+        sink.write(rows.groupBy(*key_names).agg(F.count("*").alias("n")), batch_id)
+
+    foreach_micro_batch(stream, write, checkpoint_dir)
+    schema = ", ".join([*(f"`{k}` {t}" for k, t in keys), "n bigint"])
+    return sink.read(spark, schema).withColumnRenamed("micro_batch", "batch_id")

@@ -132,3 +132,23 @@ def test_replay_takes_one_hour_file_per_batch_in_order(spark, scratch_dir):
     assert [r["hour_start"].hour for r in out] == [10, 11, 12, 13, 14]
     assert [r["n"] for r in out] == [2, 2, 1, 2, 1]
     assert [r["bytes"] for r in out] == [2 + 6, 4 + 5, 7, 1 + 1, 0]
+
+
+def test_counts_restart_with_every_micro_batch_of_a_line_stream(spark, scratch_dir):
+    # Made-up text files, one per micro-batch: "a b a", then "b c".
+    from millrace.functions.text import space_tokens
+    from millrace.streaming.batches import micro_batch_counts
+    src = os.path.join(scratch_dir, "lines")
+    os.makedirs(src)
+    for i, text in enumerate(["a b a", "b c"]):
+        path = os.path.join(src, f"part{i}.txt")
+        with open(path, "w") as fh:
+            fh.write(text + "\n")
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    stream = spark.readStream.option("maxFilesPerTrigger", 1).text(src)
+    out = micro_batch_counts(
+        spark, stream, [("word", "string")], os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ck"),
+        explode=lambda df: df.select(F.explode(space_tokens("value")).alias("word")),
+    )
+    got = {(r["batch_id"], r["word"]): r["n"] for r in out.collect()}
+    assert got == {(0, "a"): 2, (0, "b"): 1, (1, "b"): 1, (1, "c"): 1}
