@@ -152,3 +152,24 @@ def test_counts_restart_with_every_micro_batch_of_a_line_stream(spark, scratch_d
     )
     got = {(r["batch_id"], r["word"]): r["n"] for r in out.collect()}
     assert got == {(0, "a"): 2, (0, "b"): 1, (1, "b"): 1, (1, "c"): 1}
+
+
+def test_running_totals_update_mode_matches_complete(spark, scratch_dir):
+    src_all = spark.read.parquet(os.path.join(tables("odd"), "messages.parquet"))
+    src = os.path.join(scratch_dir, "in")
+    os.makedirs(src)
+    first, second = src_all.randomSplit([0.5, 0.5], seed=9)
+    _write_part(first, src, "messages", 0)
+
+    def run(mode):
+        words = payload_words(_stream_of(spark, src, MESSAGE_SCHEMA, "messages"))
+        return running_totals(spark, words, [("word", "string")], [("n", F.count("*"), "bigint")],
+                              os.path.join(scratch_dir, f"sink_{mode}"), os.path.join(scratch_dir, f"ck_{mode}"),
+                              output_mode=mode)
+
+    run("update")
+    run("complete")
+    _write_part(second, src, "messages", 1)
+    update = sorted(tuple(r) for r in run("update").collect())
+    complete = sorted(tuple(r) for r in run("complete").collect())
+    assert update == complete and len(update) > 0
