@@ -173,3 +173,16 @@ def test_running_totals_update_mode_matches_complete(spark, scratch_dir):
     update = sorted(tuple(r) for r in run("update").collect())
     complete = sorted(tuple(r) for r in run("complete").collect())
     assert update == complete and len(update) > 0
+
+
+def test_ingest_with_watermark_keeps_each_message_once(spark, scratch_dir):
+    src_all = spark.read.parquet(os.path.join(tables("sf0.01"), "messages.parquet"))
+    src = os.path.join(scratch_dir, "in")
+    os.makedirs(src)
+    _write_part(src_all, src, "messages", 0)
+    _write_part(src_all.limit(200), src, "messages", 1)  # redelivered copies, same event times
+    keys = ["topic", "part_no", "msg_offset"]
+    stream = _stream_of(spark, src, MESSAGE_SCHEMA, "messages").select(*keys, "arrived_at")
+    out = ingest_unique(spark, stream, keys, os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck"),
+                        event_time="arrived_at", watermark="1 hour")
+    assert out.count() == out.select(*keys).distinct().count() == src_all.select(*keys).distinct().count()
