@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,17 +33,12 @@ class MicroBatchSink:
         return spark.read.schema(f"{schema}, micro_batch bigint").parquet(self.path)
 
     def latest_batch(self, spark: SparkSession) -> int | None:
-        """Highest written micro-batch id, from the folder listing alone."""
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
+        """Highest written micro-batch id, from the sink's file listing (no data is read)."""
+        try:
+            files = spark.read.parquet(self.path).inputFiles()
+        except AnalysisException:  # nothing written yet
             return None
-        ids = [
-            int(st.getPath().getName().split("=", 1)[1])
-            for st in fs.listStatus(path)
-            if st.isDirectory() and st.getPath().getName().startswith("micro_batch=")
-        ]
+        ids = [int(m.group(1)) for f in files if (m := re.search(r"/micro_batch=(\d+)/", f))]
         return max(ids) if ids else None
 
 
