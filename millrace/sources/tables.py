@@ -24,6 +24,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
     return spread_small(df) if spread else df
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate for ``df`` (file sizes for a scan; nothing is read).
+
+    Spark exposes the optimizer statistics only through the JVM query execution.
+    """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 # Inputs below this size are cheap enough to process in the partitions they come in.
 SPREAD_MIN_BYTES = 4 << 20
 
@@ -38,8 +46,7 @@ def spread_small(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     filter), so their parsing runs after the spread, in parallel.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= min_bytes and df.rdd.getNumPartitions() < target:
+    if estimated_bytes(df) >= min_bytes and df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
@@ -51,8 +58,7 @@ def partitions_for(df: DataFrame, bytes_per_partition: int = 128 << 20) -> int:
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     ceiling = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    needed = -(-size // bytes_per_partition)
+    needed = -(-estimated_bytes(df) // bytes_per_partition)
     return max(cores, min(needed, ceiling))
 
 
