@@ -1,10 +1,10 @@
 """Link-graph operators: adjacency, PageRank and transitive closure.
 
 The iterative ones are short driver loops whose data work is a join and an
-aggregation per round. Each round's result is checkpointed to the shared
-checkpoint folder, which cuts the lineage so plans stay the same size however
-many rounds run, and lets a lost executor's work be re-read instead of replayed
-from the first round.
+aggregation per round. Each round's result is stored under the shared
+checkpoint folder (PageRank as a checkpoint, the closure as an appended table),
+which cuts the lineage so plans stay the same size however many rounds run, and
+lets a lost executor's work be re-read instead of replayed from the first round.
 """
 
 from __future__ import annotations
