@@ -38,3 +38,14 @@ def test_user_function_runs_arrow_batched(spark):
 def test_word_count_aggregates_before_the_shuffle(spark):
     plan = plan_text(text_jobs.word_count(spark, tables("sf0.01")))
     assert plan.count("HashAggregate") >= 2 and "partial_count" in plan
+
+
+def test_pagerank_plan_stays_flat(spark):
+    from millrace.operators import graph
+    from millrace.sources.links import load_edges
+    from millrace.sources.tables import read_table
+    edges = load_edges(read_table(spark, tables("sf0.001"), "link_lines"))
+    short = graph.pagerank(edges, iterations=2)
+    long = graph.pagerank(edges, iterations=8)
+    # Same operators whatever the number of rounds: one scan of the last checkpoint.
+    assert plan_text(short).count("\n(") == plan_text(long).count("\n(") == 1
