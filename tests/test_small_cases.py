@@ -181,3 +181,19 @@ def test_labeled_point_layouts(spark):
     comma = {r["point_id"]: r["features"] for r in records.load_labeled_points(lines, 2, "point_id", feature_sep=",").rows.collect()}
     blank = {r["point_id"]: r["features"] for r in records.load_labeled_points(lines, 2, "point_id", label_sep=" ").rows.collect()}
     assert space == {1: [0.5, 2.0]} and comma == {2: [1.0, 2.0]} and blank == {3: [3.0, 4.0]}
+
+
+def test_cohort_overlap_by_month_edges(spark):
+    # Made-up cells: January looks back to December; March has rows but no ids;
+    # a key without a six-digit month is ignored.
+    import datetime as dt
+    t = dt.datetime(2014, 1, 5)
+    schema = "row_key string, family string, qualifier string, value binary, written_at timestamp"
+    vas = spark.createDataFrame(
+        [("201401a", "cf", "SERV_I", b"x", t), ("201401b", "cf", "SERV_I", b"y", t), ("201402c", "cf", "SERV_I", b"x", t),
+         ("201403d", "cf", "FEE", b"1", t), ("2014-1e", "cf", "SERV_I", b"x", t)], schema)
+    subs = spark.createDataFrame(
+        [("201312p", "cf", "SERV_ID", b"x", t), ("201401q", "cf", "SERV_ID", b"z", t)], schema)
+    got = {r["month"]: (r["ids"], r["common"]) for r in
+           wide.cohort_overlap_by_month(vas, subs, ("cf", "SERV_I"), ("cf", "SERV_ID")).collect()}
+    assert got == {"201401": (2, 1), "201402": (1, 0), "201403": (0, 0)}
