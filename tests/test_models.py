@@ -207,3 +207,22 @@ def test_als_export_covers_all_ids(spark):
     assert {r["id"] for r in rows if r["kind"] == "user"} == users
     assert {r["id"] for r in rows if r["kind"] == "item"} == items
     assert all(len(r["factors"]) == 10 for r in rows)
+
+
+def test_als_export_writes_factor_folders(spark):
+    import glob
+    import os
+    import re
+
+    from millrace.session import checkpoint_root
+
+    rows = {(r["kind"], r["id"]): r["factors"] for r in model_jobs.als_train_export(spark, tables("sf0.001")).collect()}
+    runs = sorted(glob.glob(os.path.join(checkpoint_root(spark), "millrace", "als_train_export", "*")), key=os.path.getmtime)
+    for kind, folder in (("user", "userFeatures"), ("item", "productFeatures")):
+        lines = [r["value"] for r in spark.read.text(os.path.join(runs[-1], folder)).collect()]
+        assert len(lines) == sum(1 for k, _ in rows if k == kind)
+        for line in lines:
+            m = re.fullmatch(r"(-?\d+),\[(.*)\]", line)
+            assert m is not None
+            values = [float(v) for v in m.group(2).split(", ")]
+            assert values == pytest.approx(rows[(kind, int(m.group(1)))])
