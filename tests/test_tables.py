@@ -54,3 +54,16 @@ def test_distinct_people_collapses_repeats_and_nulls(spark):
     d = people_jobs.distinct_people(spark, folder)
     assert d.count() == d.distinct().count()
     assert d.count() == people_jobs.union_people(spark, folder).select("name", "age").distinct().count()
+
+
+def test_teenagers_sql_writes_name_lines(spark):
+    import glob
+    import os
+
+    from millrace.session import checkpoint_root
+
+    people_jobs.teenagers_sql(spark, tables("odd")).count()
+    runs = sorted(glob.glob(os.path.join(checkpoint_root(spark), "millrace", "teenagers_sql", "*")), key=os.path.getmtime)
+    lines = sorted(r["value"] for r in spark.read.text(os.path.join(runs[-1], "teenagers")).collect())
+    teens = people_jobs.text_people(spark, tables("odd")).where("age BETWEEN 13 AND 19")
+    assert lines == sorted(f"Name: {r['name']}" for r in teens.collect())
