@@ -67,3 +67,14 @@ def test_teenagers_sql_writes_name_lines(spark):
     lines = sorted(r["value"] for r in spark.read.text(os.path.join(runs[-1], "teenagers")).collect())
     teens = people_jobs.text_people(spark, tables("odd")).where("age BETWEEN 13 AND 19")
     assert lines == sorted(f"Name: {r['name']}" for r in teens.collect())
+
+
+def test_parquet_roundtrip_keeps_schema_and_rows(spark):
+    folder = tables("odd")
+    loaded = people_jobs.text_people(spark, folder)
+    first = people_jobs.parquet_roundtrip(spark, folder)
+    second = people_jobs.parquet_roundtrip(spark, folder)
+    assert [(f.name, f.dataType.simpleString()) for f in first.schema] == [
+        ("rec_id", "bigint"), ("name", "string"), ("age", "int")]
+    rows = sorted(tuple(r) for r in loaded.collect())
+    assert sorted(tuple(r) for r in first.collect()) == rows == sorted(tuple(r) for r in second.collect())
