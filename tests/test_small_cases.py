@@ -197,3 +197,10 @@ def test_cohort_overlap_by_month_edges(spark):
     got = {r["month"]: (r["ids"], r["common"]) for r in
            wide.cohort_overlap_by_month(vas, subs, ("cf", "SERV_I"), ("cf", "SERV_ID")).collect()}
     assert got == {"201401": (2, 1), "201402": (1, 0), "201403": (0, 0)}
+
+
+def test_lines_containing_needles_with_quotes_and_backslashes(spark):
+    # Made-up lines and needles holding SQL quote and escape characters.
+    df = spark.createDataFrame([("it's",), ("a\\b",), ("plain",)], "value string")
+    got = {r["needle"]: r["n"] for r in text.lines_containing(df, ["it's", "\\", "'"]).collect()}
+    assert got == {"it's": 1, "\\": 1, "'": 1}
