@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from millrace.llm.texts import chunks, filled, word_hashes
 from millrace.session import run_folder
 
-TABLE = 1 << 22
+TABLE = 1 << 20
+#: Distinct words and pairs that a task counts before it passes them on.
+HELD = 1 << 22
 #: The token that ends a text and comes before its first word. No word has this hash but by chance.
 END = np.uint64(0x9E3779B97F4A7C14)
 #: Probabilities are counted in steps of a quarter of an octave when the weights are learned.
@@ -57,7 +59,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
         for batch in chunks(batches):
             keys, pairs, _ = tokens(batch.column("text"))
             held.append(np.unique(np.concatenate([keys, pairs]), return_counts=True))
-            if sum(len(g) for g, _ in held) > TABLE:
+            if sum(len(g) for g, _ in held) > HELD:
                 yield merged()
                 held.clear()
         if held:
