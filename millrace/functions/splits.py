@@ -27,17 +27,18 @@ def poisson_copies(key: str | Column, mean: float, seed: int) -> Column:
     """How many copies of a row a with-replacement sample takes: Poisson(``mean``),
     drawn by inverting the Poisson distribution at a 52-bit hash of the row key.
 
-    The thresholds run until the remaining tail probability is below the hash's
-    resolution (2^-52), so no representable draw falls beyond them: the count is
-    exact, and it depends only on the seed and the key, not on partitioning.
+    The thresholds run until a further term no longer changes their sum, which is
+    when the remaining tail is below the hash's resolution. The count depends only
+    on the seed and the key, not on partitioning. ``mean`` is at most 700, beyond
+    which its first term is no longer a number.
     """
-    if mean < 0:
-        raise ValueError("mean must be non-negative")
+    if not 0 <= mean <= 700:
+        raise ValueError("mean must be from 0 to 700")
     u = unit_hash(key, seed, bits=52)
     thresholds, p, cdf, j = [], math.exp(-mean), 0.0, 0
     while True:
         cdf += p
-        if 1.0 - cdf < 2.0 ** -52 or j > 10_000:
+        if j >= mean and cdf + p * mean / (j + 1) == cdf:
             break
         thresholds.append(cdf)
         j += 1

@@ -1,15 +1,14 @@
-"""Classifiers trained with Spark ML: logistic regression, linear SVM, naive
-Bayes and decision trees, plus the tables reported from them."""
+"""Classifiers trained with Spark ML: logistic regression, linear SVM and
+decision trees, and naive Bayes by one aggregation, plus the tables reported from them."""
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LinearSVC,
     LogisticRegression,
-    NaiveBayes,
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,45 +48,43 @@ def svm_hard_scores(model, points: DataFrame, keep: tuple[str, ...]) -> DataFram
     return model.transform(as_vector(points)).select(*keep, F.col("prediction").alias("score"))
 
 
-# Class labels are part of the model and travel to every task; more than this
-# many is refused rather than shipped.
-MAX_CLASSES = 10_000
-
-
 class NaiveBayesFit:
-    """A multinomial naive Bayes model with its class labels in original values.
+    """A multinomial naive Bayes model over any number of original label values.
 
-    Spark ML predicts a class index; labels are indexed here in ascending order so
-    predictions map back to the original label values.
+    ``table`` has one row per label with its logarithmic prior and likelihoods,
+    all from one aggregation by label.
     """
 
     def __init__(self, points: DataFrame, smoothing: float = 1.0):
-        found = points.select("label").distinct().limit(MAX_CLASSES + 1).collect()
-        if len(found) > MAX_CLASSES:
-            raise ValueError(f"more than {MAX_CLASSES} distinct labels")
-        labels = sorted(r[0] for r in found)
-        self.labels = labels
-        mapping = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(lab), F.lit(float(i)))])
-        indexed = as_vector(points).withColumn("label_index", mapping[F.col("label")])
-        self.model = NaiveBayes(
-            featuresCol="features_vec", labelCol="label_index", smoothing=smoothing, modelType="multinomial"
-        ).fit(indexed)
+        self.smoothing = smoothing
+        sums = points.select("label", F.posexplode("features").alias("feature", "x")).groupBy("label", "feature").agg(
+            F.sum("x").alias("x"), F.count("*").alias("n"))
+        by_label = sums.groupBy("label").agg(
+            F.max("n").alias("n"), F.sum("x").alias("total"),
+            F.transform(F.array_sort(F.collect_list(F.struct("feature", "x"))), lambda s: s["x"]).alias("sums"))
+        whole = by_label.agg(F.sum("n").alias("rows"), F.count("*").alias("labels"))
+        likelihood = F.transform("sums", lambda x: F.log((x + smoothing) / (F.col("total") + smoothing * F.size("sums"))))
+        self.table = by_label.join(F.broadcast(whole)).select(
+            "label", F.log((F.col("n") + smoothing) / (F.col("rows") + smoothing * F.col("labels"))).alias("prior"),
+            likelihood.alias("likelihoods"))
 
     def parameters(self, spark: SparkSession) -> DataFrame:
         """``label, prior, feature, likelihood`` as probabilities."""
-        pi = self.model.pi.toArray()
-        theta = self.model.theta.toArray()
-        rows = [
-            (float(lab), math.exp(pi[c]), j, math.exp(theta[c][j]))
-            for c, lab in enumerate(self.labels)
-            for j in range(theta.shape[1])
-        ]
-        return spark.createDataFrame(rows, "label double, prior double, feature int, likelihood double")
+        flat = self.table.select("label", F.exp("prior").alias("prior"), F.posexplode("likelihoods").alias("feature", "_log"))
+        return flat.select("label", "prior", "feature", F.exp("_log").alias("likelihood"))
 
     def predict(self, points: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-        """``*keep, predicted`` (an original label value)."""
-        back = F.create_map(*[x for i, lab in enumerate(self.labels) for x in (F.lit(float(i)), F.lit(lab))])
-        return self.model.transform(as_vector(points)).select(*keep, back[F.col("prediction")].alias("predicted"))
+        """``*keep, predicted`` (an original label value; ties go to the smallest).
+        The model goes to every task as one matrix."""
+        model = self.table.orderBy("label").toPandas()
+        labels, priors = model["label"].to_numpy(), model["prior"].to_numpy()
+        likelihoods = np.stack(model["likelihoods"].to_numpy())
+
+        @F.pandas_udf("double")
+        def predicted(features: pd.Series) -> pd.Series:
+            return pd.Series(labels[(np.stack(features.to_numpy()) @ likelihoods.T + priors).argmax(1)])
+
+        return points.select(*keep, predicted("features").alias("predicted"))
 
 
 def fit_decision_tree(points: DataFrame, max_depth: int = 5):

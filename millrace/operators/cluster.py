@@ -4,48 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.vectors import as_vector
 
-# Centres are a model: they are collected and inlined into expressions. A set
-# larger than this is refused rather than shipped to every task.
-MAX_CENTRES = 100_000
+#: Distances that a task computes at once.
+DISTANCES = 1 << 22
 
 
 def label_centroids(points: DataFrame, width: int) -> list[tuple[float, list[float]]]:
     """Mean feature vector per distinct label, sorted by label."""
     rows = points.groupBy("label").agg(*[F.avg(F.get("features", i)).alias(f"m{i}") for i in range(width)])
-    centres = rows.limit(MAX_CENTRES + 1).collect()
-    if len(centres) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} centres")
-    return sorted((float(r["label"]), [float(r[f"m{i}"]) for i in range(width)]) for r in centres)
-
-
-def _squared_distance(features: Column, centre: Sequence[float]) -> Column:
-    total = None
-    for i, c in enumerate(centre):
-        d = F.get(features, i) - F.lit(float(c))
-        total = d * d if total is None else total + d * d
-    return total if total is not None else F.lit(0.0)
+    return sorted((float(r["label"]), [float(r[f"m{i}"]) for i in range(width)]) for r in rows.collect())
 
 
 def nearest(points: DataFrame, centres: Sequence[tuple[float, Sequence[float]]], keep: tuple[str, ...]) -> DataFrame:
     """``*keep, cluster, sq_distance`` of each point's nearest centre.
 
-    Ties go to the centre listed first. The centres are inlined in the projection,
-    so each task evaluates distances locally with no join.
+    Ties go to the centre listed first. The centres go to every task as one matrix,
+    whatever their number.
     """
-    options = [
-        F.struct(_squared_distance(F.col("features"), c).alias("d"), F.lit(i).alias("i"), F.lit(lab).alias("label"))
-        for i, (lab, c) in enumerate(centres)
-    ]
-    best = F.array_min(F.array(*options)) if len(options) > 1 else options[0]
-    return points.select(*keep, best.alias("_best")).select(
-        *keep, F.col("_best.label").alias("cluster"), F.col("_best.d").alias("sq_distance")
-    )
+    labels = np.array([label for label, _ in centres], float)
+    matrix = np.array([centre for _, centre in centres], float)
+
+    @F.pandas_udf("cluster double, sq_distance double")
+    def assigned(features: pd.Series) -> pd.DataFrame:
+        found = [np.zeros((0, 2))]
+        step = max(1, DISTANCES // max(1, matrix.size))
+        for i in range(0, len(features), step):
+            x = np.stack(features.iloc[i : i + step].to_numpy())
+            far = ((x[:, None, :] - matrix[None]) ** 2).sum(2)
+            best = far.argmin(1)
+            found.append(np.column_stack([labels[best], far[np.arange(len(x)), best]]))
+        return pd.DataFrame(np.concatenate(found), columns=["cluster", "sq_distance"])
+
+    return points.select(*keep, assigned("features").alias("_best")).select(*keep, "_best.cluster", "_best.sq_distance")
 
 
 def clustering_cost(points: DataFrame, centres: Sequence[tuple[float, Sequence[float]]]) -> DataFrame:

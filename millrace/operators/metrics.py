@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from millrace.session import checkpoint_root
+
 
 def mse(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """``mse, n`` over scored rows."""
@@ -30,12 +32,14 @@ def descending_running_sums(counts: DataFrame, groups: Sequence[str], order: str
     Rows are range-partitioned on (group, order descending), so a large group is
     spread over consecutive partitions. Running sums are taken inside each
     partition, and each partition adds the totals of the earlier partitions of
-    its group: a table of at most partitions x groups rows. Adds ``_cum_<value>``
-    and ``_total_<value>`` columns.
+    its group: a table of at most partitions x groups rows. The partitioned rows
+    are checkpointed, since its bounds come from a sample and would differ if both
+    uses drew their own. Adds ``_cum_<value>`` and ``_total_<value>`` columns.
     """
+    checkpoint_root(counts.sparkSession)
     g = list(groups)
     n = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n, *g, F.desc(order)).withColumn("_pid", F.spark_partition_id())
+    ranged = counts.repartitionByRange(n, *g, F.desc(order)).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_pid", *g).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, 0)
     with_local = ranged.select("*", *[F.sum(v).over(local).alias(f"_loc_{v}") for v in values])
     per_part = ranged.groupBy("_pid", *g).agg(*[F.sum(v).alias(f"_part_{v}") for v in values])

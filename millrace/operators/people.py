@@ -36,9 +36,9 @@ def expand_ages(people: DataFrame, id_col: str = "rec_id", chunk: int = EXPAND_C
     lands, so a single very large age is generated by many tasks, not one.
     """
     n = F.col("age")
-    last_chunk = F.floor((n - 1) / F.lit(chunk)).cast("int")
+    last_chunk = F.floor((n - 1) / F.lit(chunk))
     chunks = people.select(
-        id_col, n.alias("_n"), F.explode(F.when(n > 0, F.sequence(F.lit(0), last_chunk))).alias("_c")
+        id_col, n.alias("_n"), F.explode(F.when(n > 0, F.sequence(F.lit(0).cast("bigint"), last_chunk))).alias("_c")
     ).repartition(id_col, "_c")
     start = F.col("_c") * F.lit(chunk)
     stop = F.least(F.col("_n"), start + F.lit(chunk)) - 1

@@ -24,7 +24,7 @@ def word_count_text_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     written lines read back as ``line``."""
     out = f"{run_folder(spark, 'word_count_text_output')}/counts"
     ops.format_pairs(ops.word_count(_doc_lines(spark, tables_dir))).write.mode("overwrite").text(out)
-    return spark.read.text(out).withColumnRenamed("value", "line")
+    return spark.read.text(out, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,16 +21,15 @@ MESSAGE_SCHEMA = T.StructType([
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """A streaming DataFrame over ``<tables_dir>/<name>.parquet`` with a fixed schema.
 
-    The folder is the file source and only files named like the table are taken,
-    so new files dropped next to it (or a queue's exported segments) stream in.
+    The table is one file or a folder of part files, and files added to the folder
+    stream in. A micro-batch takes ``max_files_per_trigger`` files at most; the next
+    ones take the rest.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet*")
 
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,13 +46,16 @@ def load_person_json(docs: DataFrame, id_col: str = "rec_id", doc_col: str = "do
     A doc loads when it is exactly one valid JSON object (strict syntax: no single
     quotes, unquoted keys, NaN or trailing text). ``name`` is kept only when it is a
     JSON string and ``age`` only when it is an integer literal within 64 bits;
-    other values become null. Parsing uses Spark's VARIANT reader.
+    other values become null. Of a repeated member name the last value counts.
+    Parsing uses Spark's VARIANT reader.
     """
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.col(doc_col)
     v = F.try_parse_json(doc)
-    # try_parse_json reads the first value and ignores what follows; wrapping the
-    # doc in brackets and requiring a one-element array rejects trailing text.
-    single = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    # try_parse_json reads the first value and ignores what follows. Text after it may
+    # close one kind of bracket around the doc, but not both kinds.
+    single = (F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1) & F.try_parse_json(
+        F.concat(F.lit('{"doc":'), doc, F.lit("}"))).isNotNull()
     is_object = F.schema_of_variant(v).startswith("OBJECT<")
     name_v = F.try_variant_get(v, "$.name", "variant")
     age_v = F.try_variant_get(v, "$.age", "variant")
@@ -168,14 +171,15 @@ def load_libsvm(lines: DataFrame, id_col: str = "sample_id", line_col: str = "li
         id_col, line_col,
         F.col("_t").rlike(_LIBSVM_LINE).alias("_ok"),
         finite_double(F.regexp_extract(F.col("_t"), r"^(\S+)", 1)).alias("label"),
-        F.regexp_extract_all(F.col("_t"), F.lit(r"\s([0-9]+):"), 1).cast("array<int>").alias("_keys"),
-        F.regexp_extract_all(F.col("_t"), F.lit(r":(\S+)"), 1).cast("array<double>").alias("_vals"),
+        F.regexp_extract_all(F.col("_t"), F.lit(r"\s([0-9]+):"), 1).try_cast("array<int>").alias("_keys"),
+        F.regexp_extract_all(F.col("_t"), F.lit(r":(\S+)"), 1).try_cast("array<double>").alias("_vals"),
     ).select(
         id_col, line_col, "label", "_keys", "_vals",
         F.coalesce(
             F.col("_ok") & F.col("label").isNotNull()
             # Indices beyond 32 bits cast to null; huge exponents cast to infinity.
             & (F.size(F.array_compact("_keys")) == F.size("_keys"))
+            & (F.size(F.array_compact("_vals")) == F.size("_vals"))
             & ~F.array_contains("_vals", F.lit(float("inf")))
             & ~F.array_contains("_vals", F.lit(float("-inf"))),
             F.lit(False),

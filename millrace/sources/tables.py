@@ -53,13 +53,10 @@ def spread_small(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
 
 def partitions_for(df: DataFrame, bytes_per_partition: int = 128 << 20) -> int:
     """A partition count for iterating over ``df``: its estimated size (from file
-    sizes, nothing is read) over ``bytes_per_partition``, at least one per core
-    and at most the larger of the core count and ``spark.sql.shuffle.partitions``."""
+    sizes, nothing is read) over ``bytes_per_partition``, at least one per core."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    ceiling = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    needed = -(-estimated_bytes(df) // bytes_per_partition)
-    return max(cores, min(needed, ceiling))
+    return max(cores, -(-estimated_bytes(df) // bytes_per_partition))
 
 
 def keep_where(df: DataFrame, condition, columns) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def interval_start(ts_col: str, seconds: int) -> Column:
@@ -42,6 +43,12 @@ class MicroBatchSink:
         return max(ids) if ids else None
 
 
+def run_on_interval(writer, checkpoint_dir: str, interval: str) -> StreamingQuery:
+    """Keep a stream running, with a micro-batch every ``interval`` ("2 seconds"), until
+    the returned query is stopped; a restart resumes from the checkpoint."""
+    return writer.option("checkpointLocation", checkpoint_dir).trigger(processingTime=interval).start()
+
+
 def run_to_end(writer, checkpoint_dir: str, timeout_seconds: float | None = None) -> None:
     """Process everything available now, then stop (a restart resumes from the checkpoint)."""
     query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
