@@ -51,12 +51,9 @@ def spread_small(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     return df
 
 
-def partitions_for(df: DataFrame, bytes_per_partition: int = 128 << 20) -> int:
-    """A partition count for iterating over ``df``: its estimated size (from file
-    sizes, nothing is read) over ``bytes_per_partition``, at least one per core."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, -(-estimated_bytes(df) // bytes_per_partition))
+def partitions_for(df: DataFrame, rows_per_partition: int = 2_000_000) -> int:
+    """A partition count for iterating over ``df``, from its counted rows; at least one per core."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_partition))
 
 
 def keep_where(df: DataFrame, condition, columns) -> DataFrame:
@@ -71,9 +68,6 @@ def keep_where(df: DataFrame, condition, columns) -> DataFrame:
     return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
 
 
-
-
-
 @dataclass(frozen=True)
 class Loaded:
     """Result of a loader: typed rows and the rejected input, both lazy.
