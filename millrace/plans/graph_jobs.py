@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import graph
+from millrace.operators.components import connected_components
 from millrace.sources.links import load_edges
 from millrace.sources.tables import read_table
 
@@ -29,3 +30,11 @@ def pagerank(spark: SparkSession, tables_dir: str, iterations: int = 10) -> Data
 def transitive_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``src, dst`` for every pair joined by a directed path."""
     return graph.transitive_closure(_edges(spark, tables_dir))
+
+
+def link_islands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``page, island, pages``: the group of pages joined by links in either direction,
+    named by its smallest URL, and how many pages it has."""
+    islands = connected_components(_edges(spark, tables_dir).select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    sizes = islands.groupBy("component").agg(F.count("*").alias("pages"))
+    return islands.join(sizes, "component").select(F.col("node").alias("page"), F.col("component").alias("island"), "pages")

@@ -11,7 +11,7 @@ import pytest
 from millrace.functions.splits import poisson_copies
 from millrace.operators import classify, metrics, people
 from millrace.operators.components import connected_components
-from millrace.plans import stream_jobs, text_jobs
+from millrace.plans import graph_jobs, log_jobs, stream_jobs, text_jobs
 from millrace.sources import records
 from millrace.streaming.sinks import run_on_interval
 from tests.conftest import tables
@@ -103,3 +103,29 @@ def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101), (7, 7), (200, 200), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a int, b int")).collect()}
     assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100, 200: 200}
+
+
+def test_visits_and_islands_match_plain_versions(spark):
+    source = tables("sf0.01")
+    edges = [(r.src, r.dst) for r in graph_jobs._edges(spark, source).collect()]
+    parent = {page: page for edge in edges for page in edge}
+
+    def root(page):
+        while parent[page] != page:
+            parent[page] = parent[parent[page]]
+            page = parent[page]
+        return page
+
+    for edge in edges:
+        low, high = sorted(map(root, edge))
+        parent[high] = low
+    assert {r.page: r.island for r in graph_jobs.link_islands(spark, source).collect()} == {page: root(page) for page in parent}
+
+    requests = {r.entry_id: r for r in log_jobs.log_parse(spark, source).collect() if r.logged_at}
+    visits, last = [], None
+    for r in sorted(requests.values(), key=lambda r: (r.client, r.logged_at, r.entry_id)):
+        if last is None or last.client != r.client or (r.logged_at - last.logged_at).total_seconds() > 1800:
+            visits.append([r.client, r.logged_at, r.logged_at, 0, 0, r.request, r.request])
+        visits[-1][2], visits[-1][3], visits[-1][4], visits[-1][6] = r.logged_at, visits[-1][3] + 1, visits[-1][4] + (r.bytes or 0), r.request
+        last = r
+    assert sorted(map(tuple, log_jobs.client_visits(spark, source).collect()), key=str) == sorted(map(tuple, visits), key=str)
