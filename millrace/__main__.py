@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from millrace.plans import cell_jobs, graph_jobs, log_jobs, model_jobs, people_jobs, stream_jobs, text_jobs
+from millrace.plans import cell_jobs, feed_jobs, graph_jobs, log_jobs, model_jobs, people_jobs, stream_jobs, text_jobs
 
-MODULES = (text_jobs, log_jobs, people_jobs, cell_jobs, graph_jobs, model_jobs, stream_jobs)
+MODULES = (text_jobs, log_jobs, people_jobs, feed_jobs, cell_jobs, graph_jobs, model_jobs, stream_jobs)
 
 
 def jobs() -> dict:

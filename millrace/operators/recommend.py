@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.splits import unit_hash
 
+#: Users and items whose scores or products a task holds as one matrix.
+USER_BLOCK, ITEM_BLOCK = 1024, 2048
+
 
 def fit_als(ratings: DataFrame, rank: int = 10, iterations: int = 20, reg: float = 0.01,
             seed: int = 11, blocks: int | None = None) -> ALSModel:
@@ -73,17 +78,13 @@ def split_evaluation(spark: SparkSession, ratings: DataFrame, fractions: Sequenc
     try:
         for f in fractions:
             train = data.where(F.col("_u") < F.lit(f))
-            test = data.where(F.col("_u") >= F.lit(f))
             model = fit_als(train, seed=seed, **als_args)
-            err = F.col("rating") - F.col("prediction")
-            tr = predict_in_place(model, train).agg(F.avg(err * err), F.count("*")).first()
-            scored = predict_in_place(model, test)
-            te = scored.agg(
-                F.avg(F.when(~F.isnan("prediction"), err * err)),
-                F.count_if(~F.isnan("prediction")),
-                F.count_if(F.isnan("prediction")),
-            ).first()
-            out.append((float(f), tr[0], te[0], int(tr[1]), int(te[1]), int(te[2])))
+            learnt, known = F.col("_u") < F.lit(f), ~F.isnan("prediction")
+            err = F.pow(F.col("rating") - F.col("prediction"), 2)
+            out.append((float(f), *predict_in_place(model, data).agg(
+                F.avg(F.when(learnt, err)), F.avg(F.when(~learnt & known, err)),
+                F.count_if(learnt), F.count_if(~learnt & known), F.count_if(~learnt & ~known),
+            ).first()))
     finally:
         data.unpersist()
     return spark.createDataFrame(
@@ -94,3 +95,97 @@ def split_evaluation(spark: SparkSession, ratings: DataFrame, fractions: Sequenc
 def user_item_lists(ratings: DataFrame) -> DataFrame:
     """``user, items`` (ascending, repeats kept), ``n`` per user."""
     return ratings.groupBy("user").agg(F.sort_array(F.collect_list("item")).alias("items"), F.count("*").alias("n"))
+
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """``user, item, rating, rated_at, versions``: each user's latest rating of an item
+    (no time is the oldest, then the larger ``line_id`` wins) and how many there were."""
+    latest = F.max(F.struct("rated_at", "line_id", "rating")).alias("_last")
+    return ratings.groupBy("user", "item").agg(latest, F.count("*").alias("versions")).select(
+        "user", "item", "_last.rating", "_last.rated_at", "versions")
+
+
+def block_of(key: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+
+def recommend_unrated(ratings: DataFrame, users: DataFrame, items: DataFrame, top: int = 10) -> DataFrame:
+    """``user, place, item, score, user_factors, item_factors``: for every user the ``top``
+    items without a rating of theirs, by the dot product of the factors.
+
+    ``users`` and ``items`` have ``id`` and ``factors``. Equal scores go by the smaller
+    item. Each task scores one block of users on one block of items as a matrix and
+    keeps its best, so neither table is held whole.
+    """
+    teams, shelves = (max(1, -(-table.count() // size)) for table, size in ((users, USER_BLOCK), (items, ITEM_BLOCK)))
+    none, no_factors = F.lit(None).cast("int"), F.lit(None).cast("array<double>")
+    rows = users.select(
+        block_of("id", teams).alias("team"), F.explode(F.sequence(F.lit(0), F.lit(shelves - 1))).alias("shelf"),
+        F.col("id").alias("user"), none.alias("item"), "factors",
+    ).union(items.select(
+        F.explode(F.sequence(F.lit(0), F.lit(teams - 1))), block_of("id", shelves), none, "id", "factors",
+    )).union(ratings.select(block_of("user", teams), block_of("item", shelves), "user", "item", no_factors))
+
+    def best(block: pd.DataFrame) -> pd.DataFrame:
+        people, things = block[block["item"].isna()].sort_values("user"), block[block["user"].isna()].sort_values("item")
+        if people.empty or things.empty:
+            return pd.DataFrame({"user": [], "item": [], "score": []})
+        scores = np.stack(people["factors"]) @ np.stack(things["factors"]).T
+        rated = block[block["factors"].isna()]
+        scores[np.searchsorted(people["user"], rated["user"]), np.searchsorted(things["item"], rated["item"])] = -np.inf
+        chosen = np.argsort(-scores, axis=1, kind="stable")[:, :top]
+        found = pd.DataFrame({
+            "user": np.repeat(people["user"].to_numpy(), chosen.shape[1]), "item": things["item"].to_numpy()[chosen.ravel()],
+            "score": np.take_along_axis(scores, chosen, 1).ravel()})
+        return found[found["score"] > -np.inf]
+
+    scored = rows.groupBy("team", "shelf").applyInPandas(best, "user int, item int, score double")
+    order = Window.partitionBy("user").orderBy(F.desc("score"), "item")
+    chosen = scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= top)
+    return chosen.join(users.select(F.col("id").alias("user"), F.col("factors").alias("user_factors")), "user").join(
+        items.select(F.col("id").alias("item"), F.col("factors").alias("item_factors")), "item",
+    ).select("user", "place", "item", "score", "user_factors", "item_factors")
+
+
+def similar_items(ratings: DataFrame, top: int = 10) -> DataFrame:
+    """``item, place, similar_item, similarity, common_users``: the ``top`` items rated most
+    alike by the same users, by the cosine of their ratings to 9 decimals.
+
+    ``ratings`` has one row per user and item. Equal similarities go by more common
+    users, then by the smaller item; items rated only 0 are left out. For a block of
+    users and two blocks of items, one matrix product adds up all pairs, so a user
+    with very many ratings adds no rows of their own.
+    """
+    norms = ratings.groupBy("item").agg(F.sum(F.col("rating") * F.col("rating")).alias("norm")).where("norm > 0").checkpoint()
+    shelves = max(1, -(-norms.count() // ITEM_BLOCK))
+    teams = max(1, -(-ratings.select("user").distinct().count() // USER_BLOCK))
+    own = ratings.join(norms, "item", "left_semi").select("user", "item", "rating", block_of("item", shelves).alias("shelf"))
+    met = own.join(own.select("user", F.col("shelf").alias("other")).distinct(), "user").select(
+        block_of("user", teams).alias("team"), F.least("shelf", "other").alias("low"), F.greatest("shelf", "other").alias("high"),
+        "shelf", "user", "item", "rating")
+
+    def products(block: pd.DataFrame) -> pd.DataFrame:
+        low, high = int(block["low"].iloc[0]), int(block["high"].iloc[0])
+        sides = [block[block["shelf"] == shelf] for shelf in (low, high)]
+        users = np.intersect1d(sides[0]["user"], sides[1]["user"])
+        items, values, there = [], [], []
+        for side in sides:
+            side = side[side["user"].isin(users)]
+            names, at = np.unique(side["item"], return_inverse=True)
+            value, rated = np.zeros((len(users), len(names))), np.zeros((len(users), len(names)), np.float32)
+            row = np.searchsorted(users, side["user"])
+            value[row, at], rated[row, at] = side["rating"], 1
+            items.append(names), values.append(value), there.append(rated)
+        common = there[0].T @ there[1]
+        a, b = np.nonzero(np.triu(common, 1) if low == high else common)
+        return pd.DataFrame({"a": items[0][a], "b": items[1][b], "dot": (values[0].T @ values[1])[a, b], "common": common[a, b].astype(np.int64)})
+
+    pairs = met.groupBy("team", "low", "high").applyInPandas(products, "a int, b int, dot double, common bigint").groupBy("a", "b").agg(
+        F.sum("dot").alias("dot"), F.sum("common").alias("common_users"))
+    left, right = (norms.select(F.col("item").alias(c), F.col("norm").alias(f"norm_{c}")) for c in "ab")
+    cosine = F.round(F.col("dot") / F.sqrt(F.col("norm_a") * F.col("norm_b")), 9)
+    both = pairs.join(left, "a").join(right, "b").select(cosine.alias("similarity"), "common_users", F.explode(F.array(
+        F.struct(F.col("a").alias("item"), F.col("b").alias("similar_item")), F.struct(F.col("b").alias("item"), F.col("a").alias("similar_item")))).alias("p"))
+    order = Window.partitionBy("item").orderBy(F.desc("similarity"), F.desc("common_users"), "similar_item")
+    return both.select("p.*", "similarity", "common_users").withColumn("place", F.row_number().over(order)).where(F.col("place") <= top).select(
+        "item", "place", "similar_item", "similarity", "common_users")

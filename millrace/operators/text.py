@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.splits import poisson_copies, unit_hash
@@ -107,3 +107,22 @@ def sample_rows(df: DataFrame, fraction: float, with_replacement: bool = True, s
         copies = poisson_copies(key, fraction, seed)
         return df.select("*", F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")).drop("_copy")
     return df.where(unit_hash(key, seed, bits=52) < F.lit(fraction))
+
+
+def file_keywords(lines: DataFrame, folder: str, top: int = 10) -> DataFrame:
+    """``file_name, place, word, n, files, score``: the ``top`` words of each file by how
+    often the file has them and how few ``files`` do.
+
+    The score is n * ln((F + 1) / (files + 1)) for F files with words, to 9 decimals;
+    equal scores go by word. Counts are written below ``folder`` once, as three steps
+    read them.
+    """
+    words = lines.select("file_name", F.explode(space_tokens("value")).alias("word")).where("word != ''")
+    words.groupBy("file_name", "word").agg(F.count("*").alias("n")).write.parquet(f"{folder}/counts")
+    counts = lines.sparkSession.read.parquet(f"{folder}/counts")
+    total = counts.select("file_name").distinct().count()
+    files = counts.groupBy("word").agg(F.count("*").alias("files"))
+    score = F.round(F.col("n") * F.log((F.lit(float(total)) + 1) / (F.col("files") + 1)), 9)
+    best = Window.partitionBy("file_name").orderBy(F.desc("score"), "word")
+    ranked = counts.join(files, "word").withColumn("score", score).withColumn("place", F.row_number().over(best))
+    return ranked.where(F.col("place") <= top).select("file_name", "place", "word", "n", "files", "score")

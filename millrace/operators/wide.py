@@ -69,3 +69,16 @@ def common_ids(left_cells: DataFrame, right_cells: DataFrame,
         F.count("*").alias("subscriber_rows")
     )
     return left.join(right, "id")
+
+
+def subscriber_profiles(subscribers: DataFrame, services: DataFrame) -> DataFrame:
+    """Every subscriber with ``services``, the service rows of the same ``serv_id``, and
+    ``products``, their distinct products; both are 0 where none matches.
+
+    Services are counted per id and product, then per id, so an id with very many rows
+    is summed in every task, and one row per id is joined.
+    """
+    booked = services.groupBy("serv_id", "product").agg(F.count("*").alias("n"))
+    per_id = booked.groupBy("serv_id").agg(F.sum("n").alias("services"), F.count("product").alias("products"))
+    return subscribers.join(per_id, "serv_id", "left").select(
+        *subscribers.columns, *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("services", "products")])

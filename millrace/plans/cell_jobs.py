@@ -53,3 +53,13 @@ def scan_prefix(spark: SparkSession, tables_dir: str, prefix: str = "201404") ->
 def scan_row_count(spark: SparkSession, tables_dir: str, family: str = "cf", qualifier: str = "SERV_ID") -> DataFrame:
     """``n``: subscriber rows holding the column."""
     return cells.count_rows_with_column(read_table(spark, tables_dir, "subscriber_cells"), family, qualifier)
+
+
+def subscriber_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``row_key, serv_id, city, plan, open_date, services, products``: one typed row per
+    subscriber with the value-added services booked under the same service id."""
+    subscribers = cells.current_columns(
+        read_table(spark, tables_dir, "subscriber_cells"), serv_id=SUBSCRIBER_SERVICE,
+        city=("cf", "CITY"), plan=("cf", "PLAN"), open_date=("cf", "OPEN_DATE"))
+    services = cells.current_columns(read_table(spark, tables_dir, "vas_cells"), serv_id=VAS_SERVICE, product=("cf", "PROD_CODE"))
+    return wide.subscriber_profiles(subscribers, services)

@@ -260,3 +260,28 @@ def recommender_split_eval(spark: SparkSession, tables_dir: str,
 def user_item_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``user, items, n``: every user's rated items, ascending, repeats kept."""
     return recommend.user_item_lists(_ratings(spark, tables_dir))
+
+
+def _current_ratings(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    feeds = records.load_rating_feeds(read_table(spark, tables_dir, "rating_lines"))
+    return recommend.current_ratings(_persisted(feeds, spark, job))
+
+
+def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``user, item, rating, rated_at, versions``: the rating matrix as it stands, from the
+    tab- and comma-separated feeds; unparsable lines are quarantined."""
+    return _current_ratings(spark, tables_dir, "current_ratings")
+
+
+def recommend_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``user, place, item, score`` and both factors: every user's ten best unrated items."""
+    ratings = _current_ratings(spark, tables_dir, "recommend_items").checkpoint()
+    path = f"{run_folder(spark, 'recommend_items')}/factors"
+    recommend.factor_rows(recommend.fit_als(ratings, seed=SEED)).write.parquet(path)
+    users, items = (spark.read.parquet(path).where(F.col("kind") == kind) for kind in ("user", "item"))
+    return recommend.recommend_unrated(ratings, users, items)
+
+
+def similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``item, place, similar_item, similarity, common_users``: the ten items most alike."""
+    return recommend.similar_items(_current_ratings(spark, tables_dir, "similar_items").checkpoint())

@@ -18,9 +18,11 @@ from millrace.sources.messages import MESSAGE_SCHEMA, message_stream, payload_wo
 from millrace.sources.tables import read_table
 from millrace.sources.weblog import with_traffic_key
 from millrace.streaming.batches import interval_counts, interval_preview
+from millrace.streaming.hourly import hourly_traffic, published_hours
 from millrace.streaming.ingest import ingest_unique
 from millrace.streaming.replay import replay, write_hourly_files
 from millrace.streaming.running import running_totals
+from millrace.streaming.sinks import run_to_end
 
 WEBLOG_SCHEMA = T.StructType([
     T.StructField("entry_id", T.LongType()),
@@ -120,10 +122,18 @@ def weblog_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_unique(spark, lines, ["entry_id"], f"{folder}/table", f"{folder}/checkpoint")
 
 
+def live_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``hour_start, n, bytes, clients``: traffic per hour of request time, kept current
+    from the log feed although lines arrive late or twice."""
+    folder = run_folder(spark, "live_hourly_traffic")
+    run_to_end(hourly_traffic(table_stream(spark, tables_dir, "weblog", WEBLOG_SCHEMA), folder), f"{folder}/checkpoint")
+    return published_hours(spark, folder)
+
+
 def replay_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages written as one file per arrival hour, replayed one file per micro-batch
     in hour order: ``batch, hour_start, n, bytes`` (payload bytes, null as 0)."""
-    return replay_hours(spark, read_table(spark, tables_dir, "messages", spread=False), run_folder(spark, "replay_batches"))
+    return replay_hours(spark, read_table(spark, tables_dir, "messages"), run_folder(spark, "replay_batches"))
 
 
 def replay_hours(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:

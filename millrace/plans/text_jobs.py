@@ -53,3 +53,8 @@ def sample_lines(spark: SparkSession, tables_dir: str, fraction: float = 0.2, se
 def map_lines_suffix(spark: SparkSession, tables_dir: str, suffix: str = "ff") -> DataFrame:
     """``line_id, value + suffix`` through a per-partition user function."""
     return ops.append_suffix(_doc_lines(spark, tables_dir), suffix)
+
+
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_name, place, word, n, files, score``: the ten words that set each file apart."""
+    return ops.file_keywords(_doc_lines(spark, tables_dir), run_folder(spark, "file_keywords"))

@@ -35,6 +35,16 @@ def scan_column(cells: DataFrame, family: str, qualifier: str, prefix: str | Non
     )
 
 
+def current_columns(cells: DataFrame, **columns: tuple[str, str]) -> DataFrame:
+    """``row_key`` and one text column for each named (family, qualifier): the row's
+    current version, null where the row lacks the cell. Every row key appears."""
+    def current(family: str, qualifier: str) -> Column:
+        here = cell_filter(family, qualifier)
+        return utf8_text(F.max_by("value", F.when(here, F.col("written_at"))))
+
+    return cells.groupBy("row_key").agg(*[current(*column).alias(name) for name, column in columns.items()])
+
+
 def scan_prefix(cells: DataFrame, prefix: str) -> DataFrame:
     """Current cells (bytes unchanged) of every row whose key starts with ``prefix``."""
     return (

@@ -8,9 +8,11 @@ vanishing. All checks are Column expressions evaluated inside the JVM.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.numbers import DECIMAL, SIGNED_INT, finite_double, whole
 from millrace.functions.text import strip_blanks
@@ -75,7 +77,24 @@ def load_ratings(lines: DataFrame, id_col: str = "line_id", line_col: str = "lin
     nothing else); the rating, ignoring surrounding white space, is a finite
     decimal number. Further fields are ignored.
     """
-    fields = F.split(F.col(line_col), "\t", -1)
+    return _typed_ratings(lines, F.split(F.col(line_col), "\t", -1), id_col, line_col)
+
+
+def load_rating_feeds(lines: DataFrame, id_col: str = "line_id", line_col: str = "line") -> Loaded:
+    """Tab- and comma-separated ratings in one table, with ``rated_at``.
+
+    A line with a tab is cut at every tab, any other at every comma. The first three
+    fields follow the rules of ``load_ratings``. ``rated_at`` is the fourth field if it
+    is a whole number within 64 bits, white space around it ignored, else null.
+    """
+    line = F.col(line_col)
+    fields = F.when(line.contains("\t"), F.split(line, "\t", -1)).otherwise(F.split(line, ",", -1))
+    stamp = strip_blanks(F.get(fields, 3))
+    rated_at = F.when(stamp.rlike(whole(SIGNED_INT)), stamp.try_cast("bigint"))
+    return _typed_ratings(lines, fields, id_col, line_col, rated_at=rated_at)
+
+
+def _typed_ratings(lines: DataFrame, fields: Column, id_col: str, line_col: str, **more: Column) -> Loaded:
     user_t, item_t = F.get(fields, 0), F.get(fields, 1)
     int_pat = whole(r"-?[0-9]+")
     user = F.when(user_t.rlike(int_pat), user_t.try_cast("int"))
@@ -87,6 +106,7 @@ def load_ratings(lines: DataFrame, id_col: str = "line_id", line_col: str = "lin
         user.alias("user"),
         item.alias("item"),
         rating.alias("rating"),
+        *[c.alias(name) for name, c in more.items()],
     ).withColumn(
         "accepted",
         F.coalesce(
@@ -94,7 +114,30 @@ def load_ratings(lines: DataFrame, id_col: str = "line_id", line_col: str = "lin
             F.lit(False),
         ),
     )
-    return Loaded(parsed, (id_col, "user", "item", "rating"), (id_col, line_col))
+    return Loaded(parsed, (id_col, "user", "item", "rating", *more), (id_col, line_col))
+
+
+def load_delimited(lines: DataFrame, separator: str, schema: str, id_col: str, line_col: str = "line") -> Loaded:
+    """Delimited text to the columns of ``schema``, whose types are string, int and double.
+
+    A line is cut at every ``separator``; field k fills column k and further fields are
+    ignored. Strings stay as written. Numbers may have characters up to U+0020 around
+    them; an int has an optional sign and fits 32 bits, a double is a finite decimal
+    number. Lines with too few fields or an unfit number are rejected, as are null lines.
+    """
+    columns = StructType.fromDDL(schema).fields
+    fields = F.split(F.col(line_col), re.escape(separator), -1)
+
+    def typed(at: int, kind: str) -> Column:
+        text = F.get(fields, at)
+        if kind == "string":
+            return text
+        number = strip_blanks(text, _CONTROL_OR_SPACE)
+        return finite_double(number) if kind == "double" else F.when(number.rlike(whole(SIGNED_INT)), number.try_cast(kind))
+
+    parsed = lines.select(id_col, line_col, *[typed(i, c.dataType.simpleString()).alias(c.name) for i, c in enumerate(columns)])
+    accepted = reduce(Column.__and__, [F.col(c.name).isNotNull() for c in columns])
+    return Loaded(parsed.withColumn("accepted", accepted), (id_col, *[c.name for c in columns]), (id_col, line_col))
 
 
 def load_labeled_points(lines: DataFrame, n_features: int, id_col: str, line_col: str = "line",

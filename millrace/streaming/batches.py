@@ -14,7 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.streaming.sinks import MicroBatchSink, foreach_micro_batch, interval_start
+from millrace.functions.intervals import interval_start
+from millrace.streaming.sinks import MicroBatchSink, foreach_micro_batch
 
 
 def interval_counts(spark: SparkSession, stream: DataFrame, time_col: str, seconds: int,

@@ -6,17 +6,10 @@ import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def interval_start(ts_col: str, seconds: int) -> Column:
-    """Start of the ``seconds``-long interval holding ``ts_col``, aligned to 1970-01-01 UTC."""
-    micros = F.unix_micros(F.col(ts_col))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(int(seconds) * 1_000_000)))
-
-
 class MicroBatchSink:
     """A Parquet folder with one ``micro_batch=<id>`` partition per micro-batch.
 
@@ -49,6 +42,12 @@ def run_on_interval(writer, checkpoint_dir: str, interval: str) -> StreamingQuer
     return writer.option("checkpointLocation", checkpoint_dir).trigger(processingTime=interval).start()
 
 
+def finish(query: StreamingQuery) -> None:
+    """Stop a running stream once the input that waits now is consumed."""
+    query.processAllAvailable()
+    query.stop()
+
+
 def run_to_end(writer, checkpoint_dir: str, timeout_seconds: float | None = None) -> None:
     """Process everything available now, then stop (a restart resumes from the checkpoint)."""
     query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
