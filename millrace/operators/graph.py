@@ -20,6 +20,9 @@ from millrace.sources.tables import partitions_for
 
 log = logging.getLogger(__name__)
 
+#: Links of one page that stay together.
+SOURCE_LINKS = 1_000_000
+
 
 def adjacency(edges: DataFrame) -> DataFrame:
     """``src, neighbors`` (distinct targets, ascending), ``out_degree``."""
@@ -38,34 +41,27 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
     out. Rank sent to nodes without outgoing edges stops there; nothing is
     normalised.
 
-    Edges carry their source's out-degree (a join with per-source counts), so a
-    hub never becomes one large adjacency row. Edges are hash-partitioned by
-    source once and cached; ranks come out of the per-target aggregation already
-    partitioned by node, so the per-round join does not reshuffle the edges.
+    Edges are partitioned once and cached. The links of a page with more than
+    ``SOURCE_LINKS`` are in several parts, and each part gets a copy of its rank.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     n = partitions or partitions_for(edges)
-    degree = edges.groupBy("src").agg(F.count("*").alias("_deg"))
+    degree = edges.groupBy("src").agg(F.count("*").alias("_deg")).withColumn("_parts", F.ceil(F.col("_deg") / SOURCE_LINKS).cast("int")).checkpoint()
+    split = degree.where("_parts > 1").select(F.col("src").alias("node"), "_parts")
     weighted = (
         edges.join(degree, "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_w"))
-        .repartition(n, "src")
+        .select("src", F.pmod(F.xxhash64("dst"), "_parts").cast("int").alias("_part"), "dst", (F.lit(1.0) / F.col("_deg")).alias("_w"))
+        .repartition(n, "src", "_part")
         .cache()
     )
     ranks = degree.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
-    ranks = ranks.repartition(n, "node").checkpoint()
     for _ in range(iterations):
-        sent = weighted.join(ranks, weighted["src"] == ranks["node"]).select(
-            "dst", (F.col("rank") * F.col("_w")).alias("_c")
-        )
-        ranks = (
-            sent.groupBy("dst")
-            .agg(F.sum("_c").alias("_s"))
-            .select(F.col("dst").alias("node"), (F.lit(1.0 - damping) + F.lit(damping) * F.col("_s")).alias("rank"))
-            .repartition(n, "node")
-            .checkpoint()
-        )
+        last_part = F.coalesce("_parts", F.lit(1)) - 1
+        copies = ranks.join(split, "node", "left").select("node", "rank", F.explode(F.sequence(F.lit(0), last_part)).alias("_at"))
+        sent = weighted.join(copies.repartition(n, "node", "_at"), (F.col("src") == F.col("node")) & (F.col("_part") == F.col("_at")))
+        ranks = sent.groupBy("dst").agg(F.sum(F.col("rank") * F.col("_w")).alias("_s")).select(
+            F.col("dst").alias("node"), (F.lit(1.0 - damping) + F.lit(damping) * F.col("_s")).alias("rank")).checkpoint()
     weighted.unpersist()
     return ranks
 

@@ -15,11 +15,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.vectors import as_vector, sql_array_dot
+from millrace.operators.vectors import as_vector, sql_array_dot, sql_double
 
 
 def fit_least_squares(points: DataFrame, reg: float = 0.0, penalty: str = "none") -> list[float]:
@@ -69,49 +70,39 @@ def logistic_gradient_descent(points: DataFrame, iterations: int, step: float =
     return w
 
 
-def _soft_threshold(v: float, t: float) -> float:
-    return math.copysign(max(abs(v) - t, 0.0), v)
-
-
-def svm_l1_subgradient(points: DataFrame, width: int, reg: float = 0.1, iterations: int = 200,
-                       step: float = 1.0, tolerance: float = 1e-3) -> tuple[list[float], float]:
+def fit_svm_l1(points: DataFrame, width: int, reg: float = 0.1, iterations: int = 200,
+               smoothing: tuple[float, float] = (1.0, 0.02)) -> tuple[list[float], float]:
     """Linear SVM minimising mean hinge loss + ``reg * |w|_1`` (labels 0/1, no intercept).
 
-    Proximal subgradient descent with step ``step / sqrt(t)`` followed by
-    soft-thresholding, one aggregation job per iteration, for at most
-    ``iterations`` rounds. It stops early once an update moves the weights by less
-    than ``tolerance`` times their norm (at least 1), the stopping rule of the
-    classic SGD solver. The same job that computes a subgradient also evaluates
-    the objective at the current weights; the best weights seen are returned with
-    their objective, so the result is never worse than the all-zero start.
+    Accelerated proximal gradient steps (Beck and Teboulle, 2009) on a hinge whose
+    corner is rounded, less and less over the first half of the ``iterations``. Each is
+    one aggregation job, which also gives the exact objective; the best weights seen
+    are returned with theirs, so the result is never worse than the all-zero start.
     """
     data = points.select((F.col("label") * 2.0 - 1.0).alias("y"), F.col("features").alias("x")).checkpoint().cache()
-    w = [0.0] * width
-    best_w, best_obj = list(w), float("inf")
+    w, ahead, speed = np.zeros(width), np.zeros(width), 1.0
+    best_w, best = w, float("inf")
     try:
-        t, last = 1, False
-        while True:
-            margined = data.selectExpr("y", "x", f"y * {sql_array_dot('x', w)} AS _m")
-            row = margined.selectExpr(
-                "count(*)", "sum(greatest(0.0, 1.0 - _m))",
-                *[f"sum(IF(_m < 1.0, -y * x[{i}], 0.0))" for i in range(width)],
-            ).first()
-            n = int(row[0])
-            if n == 0:
-                return w, 0.0
-            obj = float(row[1]) / n + reg * sum(abs(v) for v in w)
-            if obj < best_obj:
-                best_w, best_obj = list(w), obj
-            if last or t > iterations:
-                break
-            eta = step / math.sqrt(t)
-            grad = [float(row[2 + i]) / n for i in range(width)]
-            new = [_soft_threshold(wi - eta * gi, eta * reg) for wi, gi in zip(w, grad)]
-            moved = math.sqrt(sum((a - b) ** 2 for a, b in zip(new, w)))
-            # After convergence, one more pass evaluates the objective at the final weights.
-            last = moved < tolerance * max(math.sqrt(sum(a * a for a in new)), 1.0)
+        n, curvature = data.agg(F.count("*"), F.avg(F.aggregate("x", F.lit(0.0), lambda total, v: total + v * v))).first()
+        if not n or not curvature:
+            return w.tolist(), float(n > 0)
+        for t in range(iterations):
+            corner = max(smoothing[1], smoothing[0] * (smoothing[1] / smoothing[0]) ** (2 * t / iterations))
+            margins = data.selectExpr("y", "x", f"1.0 - y * {sql_array_dot('x', ahead)} AS _m")
+            row = margins.selectExpr("x", "_m", f"-y * least(1.0D, greatest(0.0D, _m / {sql_double(corner)})) AS _c").selectExpr(
+                "avg(greatest(0.0D, _m))", *[f"avg(_c * x[{i}])" for i in range(width)]).first()
+            objective = row[0] + reg * float(np.abs(ahead).sum())
+            if objective < best:
+                best_w, best = ahead, objective
+            step = corner / curvature
+            moved = ahead - step * np.array(row[1:])
+            new = np.sign(moved) * np.maximum(np.abs(moved) - step * reg, 0)
+            if (ahead - new) @ (new - w) > 0:  # the momentum points uphill
+                ahead, speed = new, 1.0
+            else:
+                faster = (1 + math.sqrt(1 + 4 * speed * speed)) / 2
+                ahead, speed = new + (speed - 1) / faster * (new - w), faster
             w = new
-            t += 1
     finally:
         data.unpersist()
-    return best_w, best_obj
+    return best_w.tolist(), best

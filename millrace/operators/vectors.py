@@ -42,7 +42,7 @@ def sql_array_dot(features: str, weights: Sequence[float]) -> str:
     instead of hundreds of Column constructions, and the folded array literal
     keeps the generated code identical across rounds.
     """
-    if not weights:
+    if not len(weights):
         return "CAST(0.0 AS DOUBLE)"
     w = ", ".join(sql_double(v) for v in weights)
     return f"aggregate(zip_with({features}, array({w}), (a, b) -> a * b), CAST(0.0 AS DOUBLE), (acc, v) -> acc + v)"

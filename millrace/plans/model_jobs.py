@@ -90,11 +90,10 @@ def svm_train(spark: SparkSession, tables_dir: str, reg: float = 0.01) -> DataFr
 
 
 def svm_l1_train(spark: SparkSession, tables_dir: str, reg: float = 0.1, iterations: int = 200) -> DataFrame:
-    """``pos, weight`` of a linear SVM with an L1 penalty (proximal subgradient)."""
-    points = _svm(spark, tables_dir).cache()
+    """``pos, weight`` of a linear SVM with an L1 penalty."""
+    points = _svm(spark, tables_dir)
     width = points.select(F.max(F.size("features"))).first()[0] or 0
-    w, _ = linear.svm_l1_subgradient(points, width, reg=reg, iterations=iterations)
-    points.unpersist()
+    w, _ = linear.fit_svm_l1(points, width, reg=reg, iterations=iterations)
     return weights_table(spark, w)
 
 
@@ -211,11 +210,9 @@ def regression_compare(spark: SparkSession, tables_dir: str, reg: float = 0.01)
 
 def kmeans_train(spark: SparkSession, tables_dir: str, k: int = 3, iterations: int = 20, runs: int = 10) -> DataFrame:
     """``cluster, center, size, cost`` of the best of ``runs`` k-means fits."""
-    points = _class_points(spark, tables_dir).select("features").cache()
+    points = _class_points(spark, tables_dir).select("features").checkpoint()
     centres, _ = cluster.kmeans_best_of(points, k, iterations, runs)
-    out = cluster.kmeans_report(spark, points, centres)
-    points.unpersist()
-    return out
+    return cluster.kmeans_report(spark, points, centres)
 
 
 def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.numbers import DECIMAL, SIGNED_INT, finite_double, whole
 from millrace.functions.text import strip_blanks
+from millrace.session import run_folder
 from millrace.sources.tables import Loaded
 
 # Characters U+0000..U+0020, the set Java's String.trim removes.
@@ -190,9 +191,6 @@ def load_reg_points(lines: DataFrame, id_col: str = "point_id", line_col: str =
 
 # A LIBSVM line once trimmed: a label, then index:value pairs with 1-based indices.
 _LIBSVM_LINE = whole(rf"{DECIMAL}(?:\s+0*[1-9][0-9]*:{DECIMAL})*")
-# Dense vectors up to this width are built from one expression per position;
-# wider ones use a single array transform.
-_EXPLICIT_WIDTH = 1024
 
 
 def load_libsvm(lines: DataFrame, id_col: str = "sample_id", line_col: str = "line",
@@ -205,7 +203,8 @@ def load_libsvm(lines: DataFrame, id_col: str = "sample_id", line_col: str = "li
     one aggregation. Absent indices hold 0.0; a repeated index keeps its last value.
 
     A line is checked with one regular expression, then indices and values are
-    pulled out with ``regexp_extract_all``; no per-element lambdas are evaluated.
+    pulled out with ``regexp_extract_all`` and written, last ones first; the largest
+    index and the dense arrays come from that table.
     """
     text = strip_blanks(F.col(line_col))
     staged = lines.select(
@@ -217,7 +216,7 @@ def load_libsvm(lines: DataFrame, id_col: str = "sample_id", line_col: str = "li
         F.regexp_extract_all(F.col("_t"), F.lit(r"\s([0-9]+):"), 1).try_cast("array<int>").alias("_keys"),
         F.regexp_extract_all(F.col("_t"), F.lit(r":(\S+)"), 1).try_cast("array<double>").alias("_vals"),
     ).select(
-        id_col, line_col, "label", "_keys", "_vals",
+        id_col, line_col, "label", F.reverse("_keys").alias("_keys"), F.reverse("_vals").alias("_vals"),
         F.coalesce(
             F.col("_ok") & F.col("label").isNotNull()
             # Indices beyond 32 bits cast to null; huge exponents cast to infinity.
@@ -228,22 +227,16 @@ def load_libsvm(lines: DataFrame, id_col: str = "sample_id", line_col: str = "li
             F.lit(False),
         ).alias("accepted"),
     )
+    path = run_folder(lines.sparkSession, "libsvm")
+    staged.write.parquet(path)
+    stored = lines.sparkSession.read.parquet(path)
     if num_features is None:
-        top = staged.where("accepted").select(F.max(F.array_max("_keys"))).first()[0]
-        num_features = int(top or 0)
+        num_features = stored.where("accepted").select(F.max(F.array_max("_keys"))).first()[0] or 0
     d = num_features
-    n_keys = F.size("_keys")
-    rkeys = F.reverse("_keys")
-
-    def value_at(i):
-        # Last occurrence of index i: its position counted from the end.
-        return F.coalesce(F.get(F.col("_vals"), n_keys - F.array_position(rkeys, i)), F.lit(0.0))
-
-    if d <= _EXPLICIT_WIDTH:
-        dense = F.array(*[value_at(F.lit(i)) for i in range(1, d + 1)]) if d else F.array().cast("array<double>")
-    else:
-        dense = F.transform(F.sequence(F.lit(1), F.lit(d)), value_at)
-    parsed = staged.select(
+    dense = F.transform(
+        F.sequence(F.lit(1), F.lit(d)), lambda i: F.coalesce(F.get("_vals", F.array_position("_keys", i).cast("int") - 1), F.lit(0.0)),
+    ) if d else F.array().cast("array<double>")
+    parsed = stored.select(
         id_col, line_col, "label",
         F.when(F.col("accepted"), dense).alias("features"),
         (F.col("accepted") & F.coalesce(F.array_max("_keys") <= F.lit(d), F.lit(True))).alias("accepted"),

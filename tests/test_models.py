@@ -66,9 +66,9 @@ def test_svm_l1_reaches_the_minimum(spark, svm):
         best = min(best, objective(w))
     got = weights(model_jobs.svm_l1_train(spark, tables(SF)), x.shape[1])
     assert objective(got) <= 1.0
-    assert objective(got) <= best + 1e-3
+    assert objective(got) <= 1.001 * best
     # Sign agreement of the minimiser itself is about 0.84 on these samples.
-    assert accuracy(got, y, x) >= 0.8
+    assert abs(accuracy(got, y, x) - 0.845) < 0.01
 
 
 def test_logistic_gd_matches_numpy(spark, svm):

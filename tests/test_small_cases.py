@@ -114,7 +114,9 @@ def test_cohort_overlap_current_versions_and_prefix(spark):
     assert col["201404d"] == "c" and "201404f" not in col
 
 
-def test_pagerank_two_rounds_by_hand(spark):
+@pytest.mark.parametrize("source_links", [1_000_000, 1])
+def test_pagerank_two_rounds_by_hand(spark, monkeypatch, source_links):
+    monkeypatch.setattr(graph, "SOURCE_LINKS", source_links)
     lines = spark.createDataFrame(
         [("a b",), ("a  b",), ("a\tc",), ("b c",), ("c a",), ("c e",), ("d c",), ("x",)], "line string"
     )
