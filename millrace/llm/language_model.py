@@ -6,34 +6,35 @@ The weights of the mixture depend on how frequent the word before is. They are
 learned by expectation-maximisation on deleted counts: each training word is
 predicted from the counts without itself.
 
-All words and word pairs of the training texts are counted. Those that make up at
-least one in ``TABLE`` words are at most ``TABLE`` each, however large the corpus,
-so they are sent to all tasks; the counts of rarer words are joined. Rarer pairs
-count as not seen.
+Counts are exact for all words and pairs, and no table of them is held in one
+place. Texts are dealt into chunks. Each chunk sends its distinct words and pairs,
+sorted by hash and cut into slots; a slot adds up what all chunks counted and
+answers each with the totals. Chunks and slots have a fixed size, so their number
+follows the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.texts import chunks, filled, word_hashes
+from millrace.llm.texts import filled, word_hashes
 from millrace.session import run_folder
 
-TABLE = 1 << 20
-#: Distinct words and pairs that a task counts before it passes them on.
-HELD = 1 << 22
+#: Text bytes in a chunk, and the bytes whose words and pairs meet in a slot.
+CHUNK_BYTES = 8 << 20
+#: Rows whose counts are turned into scores at once.
+ROWS = 1000
 #: The token that ends a text and comes before its first word. No word has this hash but by chance.
 END = np.uint64(0x9E3779B97F4A7C14)
 #: Probabilities are counted in steps of a quarter of an octave when the weights are learned.
 STEP, LOWEST = 4, -200
+WIDTH = 1 - LOWEST
 BUCKETS = 48
 
 
@@ -46,95 +47,113 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xA0761D6478BD642F) | np.uint64(1), ends + np.arange(1, len(ends) + 1)
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """``gram, n``: how often every word (even) and pair (odd) occurs in ``text``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def merged() -> pa.RecordBatch:
-            grams, at = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "n"])
-
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in chunks(batches):
-            keys, pairs, _ = tokens(batch.column("text"))
-            held.append(np.unique(np.concatenate([keys, pairs]), return_counts=True))
-            if sum(len(g) for g, _ in held) > HELD:
-                yield merged()
-                held.clear()
-        if held:
-            yield merged()
-
-    return texts.select("text").mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-@dataclass(frozen=True)
-class Counts:
-    """The frequent words and pairs, sorted, with their counts; of all training
-    words, the number ``total`` and the number of different ones, ``distinct``."""
-
-    grams: np.ndarray
-    counts: np.ndarray
-    total: int
-    distinct: int
-
-    def of(self, grams: np.ndarray) -> np.ndarray:
-        """The counts of ``grams``, 0 for those that aren't frequent."""
-        if not len(self.grams):
-            return np.zeros(len(grams), np.int64)
-        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        return np.where(self.grams[at] == grams, self.counts[at], 0)
-
-    def looked_up(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """For each token: its hash, its count, its pair's, the previous token's, and the bucket of that; and the texts' ends."""
-        keys, pairs, ends = tokens(texts)
-        single = self.of(keys)
+def column_of(table: pa.Table, name: str) -> pa.Array:
+    return pa.concat_arrays(table.column(name).chunks)
+
+
+def count_chunks(texts: DataFrame, slots: int) -> DataFrame:
+    """``slot, chunk, grams, counts``: the distinct words (even) and pairs (odd) of each
+    chunk in each slot, and how often training texts have them (no counts: other texts).
+    A chunk has only training texts or none."""
+
+    def run(table: pa.Table) -> pa.Table:
+        keys, pairs, _ = tokens(column_of(table, "text"))
+        grams, counts = np.unique(np.concatenate([keys, pairs]), return_counts=True)
+        slot = ((grams >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(slot, prepend=-1))
+        parts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(grams)]))
+        learnt = table.column("training")[0].as_py()
+        return pa.table({
+            "slot": slot[starts], "chunk": np.full(len(starts), table.column("chunk")[0].as_py()),
+            "grams": pa.array([grams[a:b].tobytes() for a, b in parts], pa.binary()),
+            "counts": pa.array([counts[a:b].astype(np.int64).tobytes() if learnt else None for a, b in parts], pa.binary()),
+        })
+
+    return texts.groupBy("chunk").applyInArrow(run, "slot bigint, chunk bigint, grams binary, counts binary")
+
+
+def total_counts(counted: DataFrame) -> DataFrame:
+    """``chunk, slot, totals``: the answer to each row of ``counted``, in the order of its
+    grams. One row of each slot has the number of its training ``words`` and of the
+    ``different`` ones; the others have 0."""
+
+    def run(table: pa.Table) -> pa.Table:
+        asked = [np.frombuffer(g.as_py(), np.uint64) for g in table.column("grams")]
+        told = [np.zeros(len(g), np.int64) if n.as_py() is None else np.frombuffer(n.as_py(), np.int64)
+                for g, n in zip(asked, table.column("counts"))]
+        grams, at = np.unique(np.concatenate(asked), return_inverse=True)
+        totals = np.bincount(at, np.concatenate(told)).astype(np.int64)
+        words = totals[(grams & np.uint64(1)) == 0]
+        first = np.arange(len(asked)) == 0
+        answers = np.split(totals[at], np.cumsum([len(g) for g in asked])[:-1])
+        return pa.table({
+            "chunk": table.column("chunk"), "slot": table.column("slot"), "totals": pa.array([a.tobytes() for a in answers], pa.binary()),
+            "words": first * words.sum(), "different": first * np.count_nonzero(words),
+        })
+
+    return counted.groupBy("slot").applyInArrow(run, "chunk bigint, slot bigint, totals binary, words bigint, different bigint")
+
+
+def counts_of_tokens(texts: DataFrame, totals: DataFrame) -> DataFrame:
+    """``id, training`` of each text and, for each of its tokens, how often training
+    texts have it (``single``) and it after the token before (``both``)."""
+    id_type = texts.schema["id"].dataType.simpleString()
+
+    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, pairs, ends = tokens(column_of(table, "text"))
+        grams = np.unique(np.concatenate([keys, pairs]))
+        counts = np.frombuffer(b"".join(answers.sort_by("slot").column("totals").to_pylist()), np.int64)
+        offsets = np.concatenate([[0], ends]).astype(np.int32)
+        single, both = (pa.ListArray.from_arrays(offsets, counts[np.searchsorted(grams, g)]) for g in (keys, pairs))
+        return pa.table({"id": table.column("id"), "training": table.column("training"), "single": single, "both": both})
+
+    return texts.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
+        run, f"id {id_type}, training boolean, single array<bigint>, both array<bigint>")
+
+
+def looked_up(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some rows at a time: for each token its count, its pair's, the previous token's and the bucket of that; and the texts' starts."""
+    for at in range(0, batch.num_rows, ROWS):
+        part = batch.slice(at, ROWS)
+        single, both = (part.column(c).flatten().to_numpy() for c in ("single", "both"))
+        ends = np.cumsum(pc.list_value_length(part.column("single")).to_numpy())
+        starts = np.concatenate([[0], ends[:-1]])
         before = np.concatenate([[0], single[:-1]])
-        before[np.concatenate([[0], ends[:-1]])] = self.of(np.array([END & ~np.uint64(1)]))[0]
-        both = np.where((single > 0) & (before > 0), self.of(pairs), 0)
-        return keys, single, both, before, np.ceil(np.log2(before + 1)).astype(np.int64), ends
+        before[starts] = single[ends - 1]  # the end of a text also comes before its first word
+        # Nothing is known of what follows a word never seen, as with one seen once.
+        yield part, single, both, before, np.ceil(np.log2(np.maximum(before, 1) + 1)).astype(np.int64), starts
 
 
 def octaves(p: np.ndarray) -> np.ndarray:
     """Probabilities as whole steps of their logarithm; ``LOWEST`` stands for 0."""
     with np.errstate(divide="ignore"):
-        return np.maximum(np.rint(STEP * np.log2(np.maximum(p, 0))), LOWEST).astype(np.int64)
+        return np.maximum(np.rint(STEP * np.log2(p)), LOWEST).astype(np.int64)
 
 
-def learn_weights(texts: DataFrame, counts: Counts, rare: list[tuple[int, int]]) -> np.ndarray:
-    """The weights of the pair, word and equal estimates for each bucket.
-
-    ``rare`` has how many rare words occur how often; a bucket's rare tokens are taken
-    to be spread over them as all are.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(counts)
-    width = 1 - LOWEST
+def learn_weights(counted: DataFrame, total: int, distinct: int) -> np.ndarray:
+    """The weights of the pair, word and equal estimates for each bucket, from all
+    training texts. Tokens are added up by bucket and estimates before they are collected."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            _, single, both, before, bucket, _ = shared.value.looked_up(batch.column("text"))
-            pair = octaves(np.maximum(both - 1, 0) / np.maximum(before - 1, 1))
-            word = np.where(single > 0, octaves((single - 1) / max(1, shared.value.total - 1)), 1)
-            found, n = np.unique((bucket * width - pair) * (width + 1) + 1 - word, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["code", "n"])
-
-    seen = texts.select("text").mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n")).toPandas().to_numpy(np.int64)
+        for batch in batches:
+            for _, single, both, before, bucket, _ in looked_up(batch):
+                pair = octaves((both - 1) / np.maximum(before - 1, 1))
+                word = octaves((single - 1) / max(1, total - 1))
+                found, n = np.unique((bucket * WIDTH - pair) * WIDTH - word, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["code", "n"])
+
+    learnt = counted.where("training").select("single", "both")
+    seen = learnt.mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n")).toPandas().to_numpy(np.int64)
     code, n = seen.reshape(-1, 2).T
-    bucket, pair, word = code // (width + 1) // width, -(code // (width + 1) % width), 1 - code % (width + 1)
-    times, words = np.array(rare or [(1, 1)], float).T
-    share = times * words / (times * words).sum()
+    bucket, pair, word = code // WIDTH**2, -(code // WIDTH % WIDTH), -(code % WIDTH)
+    estimates = np.column_stack([np.where(p > LOWEST, 2.0 ** (p / STEP), 0) for p in (pair, word)] + [np.full(len(code), 1 / (distinct + 1))])
     weights = np.tile([0.3, 0.6, 0.1], (BUCKETS, 1))
     for b in np.unique(bucket):
         own = bucket == b
-        known = own & (word <= 0)
-        p_pair = np.concatenate([np.where(pair[known] > LOWEST, 2.0 ** (pair[known] / STEP), 0), np.zeros(len(times))])
-        p_word = np.concatenate([np.where(word[known] > LOWEST, 2.0 ** (word[known] / STEP), 0), (times - 1) / max(1, counts.total - 1)])
-        times_seen = np.concatenate([n[known], n[own & (word > 0)].sum() * share])
-        estimates = np.column_stack([p_pair, p_word, np.full(len(p_pair), 1 / (counts.distinct + 1))])
         for _ in range(100):
-            parts = weights[b] * estimates
-            weights[b] = (times_seen[:, None] * parts / parts.sum(1, keepdims=True)).sum(0) / times_seen.sum()
-            weights[b] = np.maximum(weights[b], 1e-6) / np.maximum(weights[b], 1e-6).sum()
+            parts = weights[b] * estimates[own]
+            weights[b] = np.maximum((n[own, None] * parts / parts.sum(1, keepdims=True)).sum(0) / n[own].sum(), 1e-6)
+            weights[b] /= weights[b].sum()
     return weights
 
 
@@ -152,54 +171,27 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
     spark = docs.sparkSession
     folder = run_folder(spark, "language_model")
     given = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text_col).cast("string").alias("text"))
-    learnt = given.where("training")
-    # A pair seen once is unseen without itself, and is not kept.
-    count_grams(learnt).where("gram % 2 = 0 or n > 1").write.parquet(f"{folder}/counts")
-    stored = spark.read.parquet(f"{folder}/counts")
-    words = stored.where("gram % 2 = 0")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    bound = max(1, -(-total // TABLE))
-    frequent = stored.where(F.col("n") >= bound).toPandas()
-    grams = frequent["gram"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(grams)
-    counts = Counts(grams[order], frequent["n"].to_numpy(np.int64)[order], total, distinct)
-    rare = words.where(F.col("n") < bound)
-    weights = learn_weights(learnt, counts, [tuple(r) for r in rare.groupBy("n").count().collect()])  # fewer rows than `bound`
-    shared = spark.sparkContext.broadcast((counts, weights))
+    size = given.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    parts = 1 + size // CHUNK_BYTES
+    texts = given.withColumn("chunk", 2 * F.pmod(F.xxhash64("id", "text"), F.lit(parts)) + F.col("training").cast("int"))
+    total_counts(count_chunks(texts, parts)).write.parquet(f"{folder}/totals")
+    totals = spark.read.parquet(f"{folder}/totals")
+    total, distinct = totals.agg(F.coalesce(F.sum("words"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
+    counts_of_tokens(texts, totals.select("chunk", "slot", "totals")).write.parquet(f"{folder}/counts")
+    counted = spark.read.parquet(f"{folder}/counts")
+    weights = learn_weights(counted, total, distinct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, weights = shared.value
-        row = TaskContext.get().partitionId() << 40
-        for batch in chunks(batches):
-            keys, single, both, before, bucket, ends = counts.looked_up(batch.column("text"))
-            w = weights[bucket]
-            p = w[:, 0] * both / np.maximum(before, 1) + w[:, 1] * single / max(1, counts.total) + w[:, 2] / (counts.distinct + 1)
-            known = single > 0
-            starts = np.concatenate([[0], ends[:-1]])
-            sums = [np.add.reduceat(np.where(known, x, 0), starts) for x in (1, np.log10(single + 1), np.log10(p))]
-            offsets = np.concatenate([[0], np.cumsum(~known)])[np.concatenate([[0], ends])].astype(np.int32)
-            rest = pa.StructArray.from_arrays([pa.array(keys[~known].view(np.int64)), pa.array(bucket[~known].astype(np.int32))], ["gram", "bucket"])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("training"), pa.array(row + np.arange(len(ends))), pa.array(ends - starts),
-                 *map(pa.array, sums), pa.ListArray.from_arrays(offsets, rest)],
-                ["id", "training", "row", "n_tokens", "known", "base", "score", "rest"])
-            row += len(ends)
+        for batch in batches:
+            for part, single, both, before, bucket, starts in looked_up(batch):
+                w = weights[bucket]
+                p = w[:, 0] * both / np.maximum(before, 1) + w[:, 1] * single / max(1, total) + w[:, 2] / (distinct + 1)
+                base = np.log10((single + 1) / (total + distinct + 1))
+                sums = [np.add.reduceat(x, starts) for x in (np.ones_like(single), (single > 0).astype(np.int64), base, np.log10(p))]
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("training"), *map(pa.array, sums)],
+                                                 ["id", "training", "n_tokens", "n_known", "base_score", "score"])
 
     id_type = given.schema["id"].dataType.simpleString()
-    given.mapInArrow(run, f"id {id_type}, training boolean, row bigint, n_tokens bigint, known bigint, base double, score double, "
-                          "rest array<struct<gram: bigint, bucket: int>>").write.parquet(f"{folder}/scores")
-    scores = spark.read.parquet(f"{folder}/scores")
-
-    # The words that aren't in the table: rare or unknown ones, which no frequent pair has.
-    others = scores.select("row", F.explode("rest").alias("t")).select("row", "t.*")
-    found = others.join(rare, "gram", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    word, equal = (F.get(F.array(*map(F.lit, weights[:, k].tolist())), F.col("bucket")) for k in (1, 2))
-    by_row = found.groupBy("row").agg(
-        F.sum((F.col("n") > 0).cast("long")).alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"),
-        F.sum(F.log10(word * F.col("n") / max(1, total) + equal / (distinct + 1))).alias("more_score"))
-    none = F.lit(0.0)
-    return scores.drop("rest").join(by_row, "row", "left").select(
-        F.col("id").alias(id_col), F.col("training").alias(training), "n_tokens",
-        (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", none) - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", none)).alias("score"))
+    scored = counted.mapInArrow(run, f"id {id_type}, training boolean, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.select(F.col("id").alias(id_col), F.col("training").alias(training), "n_tokens", "n_known",
+                         F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

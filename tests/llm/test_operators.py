@@ -67,9 +67,9 @@ def test_contamination(spark, monkeypatch, broadcast):
     assert decontaminate.find_contamination(documents(spark, docs), bench.limit(0)).where("n_hit > 0").count() == 0
 
 
-@pytest.mark.parametrize("table", [1 << 20, 4])
-def test_language_model(spark, monkeypatch, table):
-    monkeypatch.setattr(language_model, "TABLE", table)
+@pytest.mark.parametrize("chunk", [8 << 20, 2000])
+def test_language_model(spark, monkeypatch, chunk):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", chunk)
     texts = [prose(i % 30, 60) for i in range(60)] + ["", None, "\x1c a\tB", "unseen " * 5]
     rows = [(i, t, i % 7 != 2) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, learnt boolean")
@@ -78,15 +78,23 @@ def test_language_model(spark, monkeypatch, table):
         return [w for w in re.split(r"[\x20\x09-\x0D]+", (t or "").replace("B", "b")) if w] + [None]
 
     seen = Counter(w for _, t, learnt in rows if learnt for w in cut(t))
+    pairs = Counter(p for _, t, learnt in rows if learnt for p in zip([None] + cut(t), cut(t)))
     total = sum(seen.values())
+    learn = language_model.learn_weights
+    learned = []
+    monkeypatch.setattr(language_model, "learn_weights", lambda *a: learned.append(learn(*a)) or learned[0])
     got = {r.doc_id: r for r in language_model.score_texts(docs, "learnt").collect()}
     for i, text, _ in rows:
         base = sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in cut(text))
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(cut(text)), sum(w in seen for w in cut(text)), total)
-        assert math.isclose(got[i].base_score, base, rel_tol=1e-9) and got[i].score < 0
+        mixed = 0
+        for before, w in zip([None] + cut(text), cut(text)):
+            pair, word, equal = learned[0][math.ceil(math.log2(max(seen[before], 1) + 1))]
+            mixed += math.log10(pair * pairs[before, w] / max(seen[before], 1) + word * seen[w] / total + equal / (len(seen) + 1))
+        assert math.isclose(got[i].base_score, base, rel_tol=1e-9) and math.isclose(got[i].score, mixed, rel_tol=1e-9)
+    # Half the texts are copies, so pairs say more than single words.
     held_out = [got[i] for i, _, learnt in rows[:60] if not learnt]
-    if table > 4:  # half the texts are copies, so pairs say more than single words
-        assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
     assert language_model.score_texts(docs.where("not learnt"), "learnt").where("n_known > 0").count() == 0
 
 
