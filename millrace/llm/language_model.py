@@ -29,7 +29,7 @@ from millrace.session import run_folder
 #: Text bytes in a chunk, and the bytes whose words and pairs meet in a slot.
 CHUNK_BYTES = 8 << 20
 #: Rows whose counts are turned into scores at once.
-ROWS = 1000
+ROWS = 200
 #: The token that ends a text and comes before its first word. No word has this hash but by chance.
 END = np.uint64(0x9E3779B97F4A7C14)
 #: Probabilities are counted in steps of a quarter of an octave when the weights are learned.
@@ -94,9 +94,10 @@ def total_counts(counted: DataFrame) -> DataFrame:
     return counted.groupBy("slot").applyInArrow(run, "chunk bigint, slot bigint, totals binary, words bigint, different bigint")
 
 
-def counts_of_tokens(texts: DataFrame, totals: DataFrame) -> DataFrame:
-    """``id, training`` of each text and, for each of its tokens, how often training
-    texts have it (``single``) and it after the token before (``both``)."""
+def counts_of_tokens(texts: DataFrame, totals: DataFrame, total: int, distinct: int) -> DataFrame:
+    """``id, training, n_tokens, n_known, base_score`` of each text and, for each of its
+    tokens, how often training texts have it (``single``) and it after the token before
+    (``both``), exact up to 2^24 and to seven digits beyond."""
     id_type = texts.schema["id"].dataType.simpleString()
 
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -104,18 +105,21 @@ def counts_of_tokens(texts: DataFrame, totals: DataFrame) -> DataFrame:
         grams = np.unique(np.concatenate([keys, pairs]))
         counts = np.frombuffer(b"".join(answers.sort_by("slot").column("totals").to_pylist()), np.int64)
         offsets = np.concatenate([[0], ends]).astype(np.int32)
-        single, both = (pa.ListArray.from_arrays(offsets, counts[np.searchsorted(grams, g)]) for g in (keys, pairs))
-        return pa.table({"id": table.column("id"), "training": table.column("training"), "single": single, "both": both})
+        single, both = (counts[np.searchsorted(grams, g)] for g in (keys, pairs))
+        known, base = (np.add.reduceat(x, offsets[:-1]) for x in ((single > 0).astype(np.int64), np.log10((single + 1) / (total + distinct + 1))))
+        lists = {name: pa.ListArray.from_arrays(offsets, n.astype(np.float32)) for name, n in (("single", single), ("both", both))}
+        return pa.table({"id": table.column("id"), "training": table.column("training"),
+                         "n_tokens": np.diff(offsets).astype(np.int64), "n_known": known, "base_score": base, **lists})
 
     return texts.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
-        run, f"id {id_type}, training boolean, single array<bigint>, both array<bigint>")
+        run, f"id {id_type}, training boolean, n_tokens bigint, n_known bigint, base_score double, single array<float>, both array<float>")
 
 
 def looked_up(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Some rows at a time: for each token its count, its pair's, the previous token's and the bucket of that; and the texts' starts."""
     for at in range(0, batch.num_rows, ROWS):
         part = batch.slice(at, ROWS)
-        single, both = (part.column(c).flatten().to_numpy() for c in ("single", "both"))
+        single, both = (part.column(c).flatten().to_numpy().astype(float) for c in ("single", "both"))
         ends = np.cumsum(pc.list_value_length(part.column("single")).to_numpy())
         starts = np.concatenate([[0], ends[:-1]])
         before = np.concatenate([[0], single[:-1]])
@@ -177,19 +181,18 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
     total_counts(count_chunks(texts, parts)).write.parquet(f"{folder}/totals")
     totals = spark.read.parquet(f"{folder}/totals")
     total, distinct = totals.agg(F.coalesce(F.sum("words"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
-    counts_of_tokens(texts, totals.select("chunk", "slot", "totals")).write.parquet(f"{folder}/counts")
+    counts_of_tokens(texts, totals.select("chunk", "slot", "totals"), total, distinct).write.parquet(f"{folder}/counts")
     counted = spark.read.parquet(f"{folder}/counts")
     weights = learn_weights(counted, total, distinct)
 
+    kept = ["id", "training", "n_tokens", "n_known", "base_score"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, single, both, before, bucket, starts in looked_up(batch):
                 w = weights[bucket]
                 p = w[:, 0] * both / np.maximum(before, 1) + w[:, 1] * single / max(1, total) + w[:, 2] / (distinct + 1)
-                base = np.log10((single + 1) / (total + distinct + 1))
-                sums = [np.add.reduceat(x, starts) for x in (np.ones_like(single), (single > 0).astype(np.int64), base, np.log10(p))]
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("training"), *map(pa.array, sums)],
-                                                 ["id", "training", "n_tokens", "n_known", "base_score", "score"])
+                yield pa.RecordBatch.from_arrays([*map(part.column, kept), pa.array(np.add.reduceat(np.log10(p), starts))], [*kept, "score"])
 
     id_type = given.schema["id"].dataType.simpleString()
     scored = counted.mapInArrow(run, f"id {id_type}, training boolean, n_tokens bigint, n_known bigint, base_score double, score double")
