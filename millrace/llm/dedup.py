@@ -6,6 +6,11 @@ Jaccard similarity of their sets is at least 0.8. Improved consistent weighted
 sampling (Ioffe, 2010) draws samples that are equal in two documents with that
 probability; bands of samples find the candidates, and the similarity of their
 whole texts decides.
+
+In each bucket of a band, all texts are first compared with a central one, which
+joins most near copies without making all their pairs. Links between the groups
+that remain are found by their rare shingles: two texts of similarity t share one
+of those that make up the rarest 1 - t of either's weight.
 """
 
 from __future__ import annotations
@@ -176,6 +181,34 @@ def candidate_links(texts: DataFrame) -> DataFrame:
     return rated.join(leaders, "key").select(F.col("digest").alias("a"), F.col("leader.digest").alias("b")).where("a != b").distinct()
 
 
+def rare_shingles(texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """``digest, shingle``: the rarest shingles of each text, as many as it takes for the
+    others to weigh less than ``threshold`` of it. Rarity is that among ``texts``."""
+    shared = texts.sparkSession.sparkContext.broadcast((idf, document_frequencies(texts, "text")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        idf, frequencies = shared.value
+        for batch in chunks(batches):
+            rare = []
+            for found, counts, _ in shingles(batch.column("text")):
+                order = np.lexsort((found, frequencies[(found >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]))
+                rest = np.cumsum(weights(found, counts, idf)[order][::-1], dtype=float)[::-1]
+                rare.append(found[order[rest >= (threshold - 1e-6) * rest[:1]]].view(np.int64))
+            of = np.repeat(np.arange(len(rare)), [len(x) for x in rare])
+            yield pa.RecordBatch.from_arrays([batch.column("digest").take(pa.array(of)), pa.array(np.concatenate(rare))], ["digest", "shingle"])
+
+    return texts.select("digest", "text").mapInArrow(run, "digest string, shingle bigint")
+
+
+def links_between(groups: DataFrame, rare: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of digests in different groups that share a rare shingle."""
+    marks = rare.join(groups, "digest")
+    several = marks.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("shingle")
+    met = marks.join(several, "shingle")
+    a, b = (met.select("shingle", F.col("digest").alias(c), F.col("group").alias(f"group_{c}")) for c in ("a", "b"))
+    return a.join(b, "shingle").where("group_a < group_b").select("a", "b", "group_a", "group_b").distinct()
+
+
 def find_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's id with ``row_key`` (a hash of its id and text), the ``class_id`` of its
     group of near duplicates, the smallest id in it, ``class_size``, its rows, and
@@ -216,11 +249,20 @@ def find_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     whole.select("digest", "text").dropDuplicates(["digest"]).write.parquet(f"{folder}/texts")
     compared = spark.read.parquet(f"{folder}/texts")
     left, right = (compared.select(F.col("digest").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
-    near = links.join(left, "a").join(right, "b").where(similar("text_a", "text_b") >= threshold).select("a", "b")
-    groups = connected_components(near)
 
-    own = signed.select("id", "row_key", "digest").join(groups, F.col("digest") == F.col("node"), "left").select(
-        "id", "row_key", F.coalesce("component", "digest").alias("group"))
+    def near(pairs: DataFrame) -> DataFrame:
+        return pairs.join(left, "a").join(right, "b").where(similar("text_a", "text_b") >= threshold)
+
+    first_groups = connected_components(near(links).select("a", "b"))
+    compared.select("digest").join(first_groups, F.col("digest") == F.col("node"), "left").select(
+        "digest", F.coalesce("component", "digest").alias("group")).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    between = near(links_between(groups, rare_shingles(compared, idf, threshold)))
+    merged = connected_components(between.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())
+    groups = groups.join(merged, F.col("group") == F.col("node"), "left").select("digest", F.coalesce("component", "group").alias("group"))
+
+    own = signed.select("id", "row_key", "digest").join(groups, "digest", "left").select(
+        "id", "row_key", F.coalesce("group", "digest").alias("group"))
     whole_groups = own.groupBy("group").agg(first, F.count("*").alias("class_size"))
     return own.join(whole_groups, "group").select(
         F.col("id").alias(id_col), "row_key", F.col("first.id").alias("class_id"), "class_size",

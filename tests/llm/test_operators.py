@@ -179,6 +179,28 @@ def test_near_duplicates(spark):
     assert dedup.find_duplicates(documents(spark, enumerate(texts)).limit(0)).count() == 0
 
 
+def test_near_duplicates_of_texts_far_from_the_central_one(spark):
+    # Made-up edits: 40 texts differ from one original in two ways each, and some have a near copy of their own.
+    rng, original, texts = random.Random(2), prose(1, 300).split(), []
+    for i in range(40):
+        words = list(original)
+        for at in rng.sample(range(0, 300, 6), 9 + i % 6):
+            words[at] = f"new{i}x{at}"
+        texts.append(" ".join(words))
+        if i % 4 == 0:
+            texts.append(" ".join(words[:290]) + " and more")
+    docs = documents(spark, enumerate(texts))
+    idf = dedup.rarities(dedup.document_frequencies(docs, "text"))
+    sets = [(s, dedup.weights(s, n, idf)) for s, n, _ in dedup.shingles(pa.array(texts))]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if dedup.similarity(sets[i], sets[j]) >= 0.8:
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    got = {r.doc_id: r.class_id for r in dedup.find_duplicates(docs).collect()}
+    assert got == dict(enumerate(group)) and 1 < len(set(group)) < len(texts)
+
+
 def test_sampling_follows_the_similarity():
     idf = np.ones(1 << dedup.SLOT_BITS, np.float32)
     a, b = " ".join(map(str, range(1000))), " ".join(map(str, range(200, 1200)))
