@@ -182,31 +182,39 @@ def candidate_links(texts: DataFrame) -> DataFrame:
 
 
 def rare_shingles(texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
-    """``digest, shingle``: the rarest shingles of each text, as many as it takes for the
-    others to weigh less than ``threshold`` of it. Rarity is that among ``texts``."""
+    """``digest, shingle, rest, weight``: the rarest shingles of each text, as many as it
+    takes for the others to weigh less than ``threshold`` of its ``weight``. ``rest`` is
+    the weight of a shingle and all less rare ones. Rarity is that among ``texts``."""
     shared = texts.sparkSession.sparkContext.broadcast((idf, document_frequencies(texts, "text")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf, frequencies = shared.value
         for batch in chunks(batches):
-            rare = []
+            rare, rests, whole = [], [np.zeros(0)], []
             for found, counts, _ in shingles(batch.column("text")):
                 order = np.lexsort((found, frequencies[(found >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]))
                 rest = np.cumsum(weights(found, counts, idf)[order][::-1], dtype=float)[::-1]
-                rare.append(found[order[rest >= (threshold - 1e-6) * rest[:1]]].view(np.int64))
+                first = rest >= (threshold - 1e-6) * rest[:1]
+                rare.append(found[order[first]].view(np.int64))
+                rests.append(rest[first])
+                whole.append(rest[0] if len(rest) else 0.0)
             of = np.repeat(np.arange(len(rare)), [len(x) for x in rare])
-            yield pa.RecordBatch.from_arrays([batch.column("digest").take(pa.array(of)), pa.array(np.concatenate(rare))], ["digest", "shingle"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("digest").take(pa.array(of)), *map(pa.array, (np.concatenate(rare), np.concatenate(rests), np.array(whole)[of]))],
+                ["digest", "shingle", "rest", "weight"])
 
-    return texts.select("digest", "text").mapInArrow(run, "digest string, shingle bigint")
+    return texts.select("digest", "text").mapInArrow(run, "digest string, shingle bigint, rest double, weight double")
 
 
-def links_between(groups: DataFrame, rare: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of digests in different groups that share a rare shingle."""
+def links_between(groups: DataFrame, rare: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` of digests in different groups that share a rare shingle, if all they
+    may share from the first such one on is enough for a similarity of ``threshold``."""
     marks = rare.join(groups, "digest")
     several = marks.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("shingle")
     met = marks.join(several, "shingle")
-    a, b = (met.select("shingle", F.col("digest").alias(c), F.col("group").alias(f"group_{c}")) for c in ("a", "b"))
-    return a.join(b, "shingle").where("group_a < group_b").select("a", "b", "group_a", "group_b").distinct()
+    a, b = (met.select("shingle", *[F.col(x).alias(f"{x}_{c}") for x in ("group", "rest", "weight")], F.col("digest").alias(c)) for c in ("a", "b"))
+    needed = (F.col("weight_a") + F.col("weight_b")) * (threshold / (1 + threshold) - 1e-6)
+    return a.join(b, "shingle").where((F.col("group_a") < F.col("group_b")) & (F.least("rest_a", "rest_b") >= needed)).select("a", "b", "group_a", "group_b").distinct()
 
 
 def find_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -253,11 +261,13 @@ def find_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     def near(pairs: DataFrame) -> DataFrame:
         return pairs.join(left, "a").join(right, "b").where(similar("text_a", "text_b") >= threshold)
 
-    first_groups = connected_components(near(links).select("a", "b"))
+    near(links).select("a", "b").write.parquet(f"{folder}/links")
+    first_groups = connected_components(spark.read.parquet(f"{folder}/links"))
     compared.select("digest").join(first_groups, F.col("digest") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "digest").alias("group")).write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
-    between = near(links_between(groups, rare_shingles(compared, idf, threshold)))
+    near(links_between(groups, rare_shingles(compared, idf, threshold), threshold)).select("group_a", "group_b").write.parquet(f"{folder}/between")
+    between = spark.read.parquet(f"{folder}/between")
     merged = connected_components(between.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())
     groups = groups.join(merged, F.col("group") == F.col("node"), "left").select("digest", F.coalesce("component", "group").alias("group"))
 
