@@ -1,9 +1,10 @@
 """Personal data in texts: patterns for common kinds, and more by their labels.
 
 Matches of the fixed patterns are seeds. The labels before them ("mail:", "ip =")
-are lexical patterns, scored by how often they introduce known values of one
-kind, and values are scored by the labels that introduce them, in turns. Values
-of high-scored labels that no fixed pattern matches are found that way.
+and the one to three words before them ("write to") are lexical patterns, scored by
+how often they introduce known values of one kind, and values are scored by the
+labels that introduce them, in turns. Values of high-scored labels that no fixed
+pattern matches are found that way.
 """
 
 from __future__ import annotations
@@ -25,9 +26,19 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A label, its mark, and the value it introduces.
-LABELLED = r"\p{L}[\p{L}\p{N}_-]*+\x20?[:=#]\x20?[\"'(<]?[^\s\"'()<>,;]++"
-VALUE_PART = r"^\p{L}[\p{L}\p{N}_-]*+\x20?[:=#]\x20?[\"'(<]?"
+#: A character of a value without spaces.
+SOLID = r"[^\s\"'()<>,;]"
+#: A number with all its groups of digits, up to an address that begins after a space.
+DIGITS = r"(?:\([0-9]++\)|[0-9]++)"
+ADDRESS = r"[0-9]++(?:\.[0-9]++){3}|[A-Za-z0-9._%+-]++@"
+NUMBER = rf"\+?{DIGITS}(?:(?:[./-]|\x20(?:-\x20)?(?!{ADDRESS}))?{DIGITS})*+"
+#: A label, its mark, and the value it introduces. A bracket before it is part of it if it holds only its first digits.
+LABEL = r"\p{L}[\p{L}\p{N}_-]*+\x20?[:=#]\x20?(?:[\"'<]|\((?![0-9]++\)[\x20.-]?[0-9]))?"
+LABELLED = rf"{LABEL}(?:{NUMBER}{SOLID}*+|{SOLID}++)"
+#: Numbers and runs with an "@", which plain words may introduce.
+UNLABELLED = rf"(?<!{SOLID})(?:{NUMBER}{SOLID}*+|[^\s\"'()<>,;@]*+@{SOLID}*+)"
+#: Up to three words at the end of a text, read backwards.
+LAST_WORDS = r"^[\s\"'(<]*+([\p{L}\p{N}_-]*\p{L}(?:\s++[\p{L}\p{N}_-]*\p{L}){0,2})(?![\p{L}\p{N}_-])"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
@@ -53,8 +64,9 @@ def is_valid(kind: str, value: Column) -> Column:
 
 
 def spans(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern`` with their code points: array of (start, end, value)."""
-    kind = "array<struct<start:int,end:int,value:string>>"
+    """All matches of ``pattern`` with their code points and the text since the one
+    before: array of (start, end, value, gap)."""
+    kind = "array<struct<start:int,end:int,value:string,gap:string>>"
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
@@ -62,7 +74,7 @@ def spans(text: Column, pattern: str) -> Column:
     def add(acc: Column, piece: Column) -> Column:
         begin = acc["at"] + F.length(piece["gap"])
         end = begin + F.coalesce(F.length(piece["value"]), F.lit(0))
-        new = F.array(F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value")))
+        new = F.array(F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"), piece["gap"].alias("gap")))
         return F.struct(end.alias("at"), F.when(piece["value"].isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], new)).alias("spans"))
 
     listed = F.aggregate(pieces, start, add, lambda acc: acc["spans"])
@@ -79,6 +91,34 @@ def base_spans(docs: DataFrame, text: str) -> DataFrame:
     return found.select(*docs.columns, *[valid(k).alias(k) for k in KINDS])
 
 
+def words_before(gap: Column) -> Column:
+    """The last three words of a text, or as many as directly precede its end, in lower case."""
+    return F.lower(F.regexp_replace(F.reverse(F.regexp_extract(F.reverse(gap), LAST_WORDS, 1)), r"\s+", " "))
+
+
+def labels_of(words: Column) -> Column:
+    """The last word, the last two, and so on."""
+    each = F.split(words, " ")
+    return F.transform(F.sequence(F.lit(1), F.size(each)), lambda n: F.concat_ws(" ", F.slice(each, -n, n)))
+
+
+def looks_like(kind: Column, value: Column) -> Column:
+    """Whether a value has the rough form of its kind, valid or not."""
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    numeric = value.rlike(r"^[+(]?[0-9][\x20()0-9./x-]*$")
+    return (
+        F.when(kind == KINDS.index("email"), value.contains("@"))
+        .when(kind == KINDS.index("ip"), value.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"))
+        .when(kind == KINDS.index("card"), numeric & digits.between(12, 19))
+        .otherwise(numeric & digits.between(6, 15))
+    )
+
+
+def may_find(label: Column, value: Column, kind: Column) -> Column:
+    """Labels with a mark introduce values of any form, plain words only those of the kind's."""
+    return label.endswith(":") | looks_like(kind, value)
+
+
 def label_scores(mentions: DataFrame, rounds: int, support: int) -> DataFrame:
     """Labels and kinds with a ``score``: the mean score of the values that a label
     introduces, where at least ``support`` different values of the kind are known.
@@ -87,7 +127,7 @@ def label_scores(mentions: DataFrame, rounds: int, support: int) -> DataFrame:
     A matched value scores 1 for its kind for good; any other scores the best of its
     labels, from the round before.
     """
-    edges = mentions.groupBy("label", "value").agg(F.count("*").alias("n"), F.max("kind").alias("kind")).cache()
+    edges = mentions.groupBy("label", "value").agg(F.max("kind").alias("kind")).cache()
     seeds = edges.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct()
     sizes = edges.groupBy("label").agg(F.count("*").alias("size"))
     known, labels = seeds, None
@@ -97,7 +137,8 @@ def label_scores(mentions: DataFrame, rounds: int, support: int) -> DataFrame:
             .agg(F.sum("score").alias("score"), F.count("*").alias("known")).where(F.col("known") >= support)
             .join(sizes, "label").select("label", "kind", (F.col("score") / F.col("size")).alias("score"))
         )
-        inferred = edges.where("kind is null").select("label", "value").join(labels, "label").groupBy("value", "kind").agg(F.max("score").alias("score"))
+        inferred = edges.where("kind is null").select("label", "value").join(labels, "label").where(
+            may_find(F.col("label"), F.col("value"), F.col("kind"))).groupBy("value", "kind").agg(F.max("score").alias("score"))
         known = seeds.union(inferred)
     return labels
 
@@ -110,39 +151,54 @@ def find_personal_data(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",),
     and start.
 
     A label finds a value if its score is at least ``confidence``, the value has a
-    digit or an ``@`` and overlaps no match. Null and empty texts have none. Repeated
-    rows are searched each. Columns not named are not read.
+    digit or an ``@`` and overlaps no match; after plain words it must also look like
+    its kind. Null and empty texts have none. Repeated rows are searched each. Columns
+    not named are not read.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     given = docs.select(*columns, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text"))
-    matched = base_spans(given, "_text").withColumn("_labelled", spans(F.col("_text"), LABELLED))
+    matched = base_spans(given, "_text").select("*", spans(F.col("_text"), LABELLED).alias("_labelled"), spans(F.col("_text"), UNLABELLED).alias("_unlabelled"))
 
     def placed(number: int) -> Column:
-        return F.transform(KINDS[number], lambda s: F.struct(F.lit(number).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+        return F.transform(KINDS[number], lambda s: F.struct(F.lit(number).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
+
+    def mention(words: Column, value: Column, start: Column) -> Column:
+        bare = F.regexp_replace(value, r"[.!?:]+$", "")
+        return F.struct(words.alias("words"), bare.alias("value"), start.alias("start"), (start + F.length(bare)).alias("end"))
+
+    def after_label(s: Column) -> Column:
+        name = F.lower(F.regexp_extract(s["value"], r"^[^\x20:=#]+", 0))
+        return mention(F.concat(name, F.lit(":")), F.regexp_replace(s["value"], f"^{LABEL}", ""), s["start"] + F.length(F.regexp_extract(s["value"], f"^{LABEL}", 0)))
+
+    def after_words(s: Column) -> Column:
+        return mention(words_before(s["gap"]), s["value"], s["start"])
 
-    every = F.concat(*map(placed, range(len(KINDS))))
+    likely = F.filter("_unlabelled", lambda s: s["value"].contains("@") | (F.length(F.regexp_replace(s["value"], "[^0-9]", "")) >= 6))
+    mentions = F.concat(F.transform("_labelled", after_label), *[F.transform(x, after_words) for x in (likely, *KINDS)])
     path = run_folder(spark, "personal_data")
-    matched.select(*columns, row_key(F.col("_text")).alias("_key"), every.alias("base"), F.transform("_labelled", lambda s: F.struct(
-        F.lower(F.regexp_extract(s["value"], r"^[^\x20:=#]+", 0)).alias("label"),
-        F.regexp_replace(F.regexp_replace(s["value"], VALUE_PART, ""), r"[.!?:]+$", "").alias("value"),
-        (s["start"] + F.length(F.regexp_extract(s["value"], VALUE_PART, 0))).alias("start"),
-    )).alias("labelled")).write.parquet(path)
+    matched.select(
+        *columns, row_key(F.col("_text")).alias("_key"), F.concat(*map(placed, range(len(KINDS)))).alias("base"),
+        F.array_distinct(F.filter(mentions, lambda m: m["words"] != "")).alias("mentions"),
+    ).write.parquet(path)
     stored = spark.read.parquet(path)
 
-    mention = stored.where(F.size("labelled") > 0).select("_key", "base", F.explode("labelled").alias("m")).select(
-        "_key", "m.label", "m.value", "m.start", (F.col("m.start") + F.length("m.value")).alias("end"), "base")
-    mention = mention.withColumn("met", F.filter("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
-    mention = mention.withColumn("kind", F.get("met", F.lit(0))["kind"])
-    labels = label_scores(mention, rounds, support).where(F.col("score") >= confidence)
-    best = labels.groupBy("label").agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("new_kind"))
-    new = mention.where(F.col("kind").isNull() & F.col("value").rlike("[0-9@]")).join(best, "label")
+    met = F.get(F.filter("base", lambda s: (s["start"] < F.col("m.end")) & (s["end"] > F.col("m.start"))), F.lit(0))
+    placed_mentions = stored.where(F.size("mentions") > 0).select("_key", "base", F.explode("mentions").alias("m")).select("_key", "m.*", met.alias("met"))
+    # A value that a fixed pattern matches in part counts as the whole match.
+    labelled = placed_mentions.select(
+        "_key", F.explode(labels_of(F.col("words"))).alias("label"), F.coalesce("met.value", "value").alias("value"), "start", "end", F.col("met.kind").alias("kind"))
+    labels = label_scores(labelled, rounds, support).where(F.col("score") >= confidence).withColumnRenamed("kind", "new_kind").checkpoint()
+    new = labelled.where(F.col("kind").isNull() & F.col("value").rlike("[0-9@]")).join(small_side(labels, labels.count()), "label").where(
+        may_find(F.col("label"), F.col("value"), F.col("new_kind")))
+    best = new.groupBy("_key", "start", "end").agg(F.max_by("new_kind", F.struct("score", -F.col("new_kind"))).alias("kind"))
     # Texts with the same key are the same, so copies share what is found in one.
-    per_text = new.groupBy("_key").agg(F.collect_set(F.struct(F.col("new_kind").alias("kind"), "start", "end")).alias("new"))
+    per_text = best.groupBy("_key").agg(F.collect_list(F.struct("kind", "start", "end")).alias("new"))
     per_text = per_text.checkpoint()
     joined = stored.join(small_side(per_text, per_text.count()), "_key", "left")
-    both = F.sort_array(F.concat("base", F.coalesce("new", F.array().cast("array<struct<kind:int,start:int,end:int>>"))))
-    return joined.select(*columns, F.sort_array("base").alias("base"), both.alias("found"))
+    base = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    both = F.sort_array(F.concat(base, F.coalesce("new", F.array().cast("array<struct<kind:int,start:int,end:int>>"))))
+    return joined.select(*columns, F.sort_array(base).alias("base"), both.alias("found"))
 
 
 def kind_count(found: Column, number: int) -> Column:

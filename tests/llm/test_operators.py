@@ -251,3 +251,15 @@ def test_personal_data(spark):
     clean = pii.find_personal_data(documents(spark, enumerate(texts)), ("doc_id", "text")).select("doc_id", pii.redact(F.col("text"), F.col("found")).alias("text"))
     cleaned = {r.doc_id: r.text for r in clean.collect()}
     assert cleaned[2] == "\U0001f600 <phone>, +44 1 2" and cleaned[3] is None and cleaned[8] == "mail: <email> at home"
+
+
+def test_personal_data_with_spaces_and_after_plain_words(spark):
+    # Made-up addresses and numbers; none belongs to anyone.
+    seeds = [f"{words} +1 336 555 38{i}0" for i in range(4) for words in ("Phone:", "Tel:", "you can call")]
+    seeds += [f"please write to a{i}@b.cd" for i in range(4)]
+    texts = ["phone: 555 123 4567 at noon", "Tel: (020) 7946 0958.", "then call 555 123 4567, or call 3 people", "write to joe@home today", "phone: 555 123 1.2.3.4"]
+    docs = documents(spark, enumerate(texts + seeds))
+    clean = pii.find_personal_data(docs, ("doc_id", "text")).select("doc_id", pii.redact(F.col("text"), F.col("found")).alias("text"))
+    cleaned = {r.doc_id: r.text for r in clean.collect()}
+    assert [cleaned[i] for i in range(5)] == [
+        "phone: <phone> at noon", "Tel: <phone>.", "then call <phone>, or call 3 people", "write to <email> today", "phone: <phone> <ip>"]
