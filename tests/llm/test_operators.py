@@ -162,13 +162,24 @@ def test_simhash(spark):
 @pytest.mark.parametrize("broadcast", [200_000, 0])
 def test_licenses(spark, monkeypatch, broadcast):
     monkeypatch.setattr(fingerprints, "BROADCAST_ROWS", broadcast)
-    granted = next(t for name, t in licenses.NOTICES if t.startswith("Permission is hereby"))
+    granted = next(t for _, t, _ in licenses.NOTICES if t.startswith("Permission is hereby"))
     rows = [(1, prose(1, 40) + ". Released under the MIT License. " + prose(2, 40)), (2, "licensed under the Apache license version 2.0"),
             (3, "the license under which it was released"), (4, None), (5, ""), (6, granted.replace("charge", "cost")), (7, "Licensed under CC BY-NC 4.0."), (7, "Licensed under CC BY-NC 4.0.")]
     got = licenses.scan_licenses(documents(spark, rows), licenses.notices(spark)).collect()
     assert sorted((r.doc_id, r.license) for r in got) == [(1, "MIT"), (2, "Apache-2.0"), (6, "MIT"), (7, "CC-BY-NC-4.0")]
 
 
+def test_similar_licenses_are_told_apart(spark):
+    header = "it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    expected = {header.format(*x): name for x, name in {
+        ("General", "2"): "GPL-2.0", ("General", "3"): "GPL-3.0", ("Lesser General", "2.1"): "LGPL-2.1", ("Lesser General", "3"): "LGPL-3.0", ("Affero General", "3"): "AGPL-3.0"}.items()}
+    expected["This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."] = "CC-BY-NC-SA-4.0"
+    expected["This work is licensed under the GNU General Public License, version 2."] = "GPL-2.0"
+    rows = [(i, f"{prose(i, 30)}. {text} {prose(i + 50, 30)}") for i, text in enumerate(expected)]
+    got = licenses.scan_licenses(documents(spark, rows), licenses.notices(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(expected.values()))
+
+
 def test_near_duplicates(spark):
     words = prose(1, 300).split()
     edited = words[:100] + ["changed"] + words[101:]
