@@ -38,7 +38,14 @@ FURNITURE_WORDS = frozenset(
     "disclaimer footer header masthead menu nav navbar navigation newsletter notice popup promo promoted related "
     "respond share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-FURNITURE, UNKNOWN, ARTICLE = -1.0, 0.0, 1.0
+#: Words beside them that only say where the furniture is or what it is made of.
+POSITION_WORDS = frozenset(
+    "area bar block body bottom box button buttons container global item items left links list main page posts primary right secondary section site text top".split()
+)
+#: An article in an element named by these is a comment.
+COMMENT_WORDS = frozenset("comment comments respond".split())
+#: A wrapper is a div named like furniture: furniture, but for an article in it.
+WRAPPER, FURNITURE, UNKNOWN, ARTICLE = -2.0, -1.0, 0.0, 1.0
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "place")
 #: Blocks labelled by hand: the features in order (words; share of linked words; place: -1 page
@@ -99,14 +106,23 @@ def article_shares(tree: tuple | float, features: np.ndarray) -> np.ndarray:
     return shares
 
 
+def furniture_words(rest: str) -> set[str]:
+    """The furniture words of those classes, ids and roles that name furniture as a whole:
+    "site-footer" does, "no-sidebar" and "content-sidebar-wrap" do not."""
+    names = " ".join("".join(groups) for groups in HINTS.findall(rest)).lower().split() if rest else []
+    parts = [{w for w in re.split(r"[^a-z]+", name) if w} for name in names]
+    return {w for own in parts if own <= FURNITURE_WORDS | POSITION_WORDS for w in own & FURNITURE_WORDS}
+
+
 def place_of(tag: str, rest: str, outer: float) -> float:
     """What the inside of an element is, given what is around it. Furniture stays
-    furniture, except that an article's own header belongs to the article."""
+    furniture, except that an article's own header belongs to the article, and that
+    a page may hold its article in a div named like furniture."""
     if outer == FURNITURE or tag in ("html", "body"):
         return outer
-    words = {w for groups in HINTS.findall(rest) for w in re.split(r"[^a-z]+", "".join(groups).lower())} if rest else set()
-    if words & FURNITURE_WORDS and not (outer == ARTICLE and words & FURNITURE_WORDS == {"header"}):
-        return FURNITURE
+    words = furniture_words(rest)
+    if words and not (outer == ARTICLE and words == {"header"}):
+        return WRAPPER if tag == "div" and outer != ARTICLE and not words & COMMENT_WORDS else FURNITURE
     if tag in FURNITURE_TAGS and not (outer == ARTICLE and tag == "header"):
         return FURNITURE
     return ARTICLE if tag in ("article", "main") else outer
@@ -124,7 +140,7 @@ def blocks(page: str) -> list[tuple[str, int, int, float]]:
         if parts:
             words = html.unescape("".join(parts)).split()
             if words:
-                found.append((" ".join(words), len(words), len(html.unescape(" ".join(linked)).split()), place))
+                found.append((" ".join(words), len(words), len(html.unescape(" ".join(linked)).split()), max(place, FURNITURE)))
         parts.clear()
         linked.clear()
 

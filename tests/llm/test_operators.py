@@ -41,6 +41,19 @@ def test_extraction(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+def test_articles_in_elements_named_like_furniture():
+    # Made-up pages.
+    text, short = prose(1, 60), prose(2, 15)
+    for name in ("no-sidebar", "content-sidebar-wrap", "has-comments"):
+        assert extract.main_texts([f"<body><div class='{name}'><p>{text}</p><p>{text}</p></div></body>"]) == [f"{text} {text}"]
+    for tag in ("article", "main"):
+        assert extract.main_texts([f"<body><div class='sidebar right'><p>{short}</p><{tag}>One.</{tag}></div></body>"]) == ["One."]
+    comment = f"<div id='comments'><article class='comment-body'><p>{short}</p></article></div>"
+    page = f"<main>One.{comment}</main>{comment}<div class='site-footer'><p>{short}</p></div>"
+    assert extract.main_texts([page]) == ["One."]
+    assert [place for *_, place in extract.blocks(page)] == [extract.ARTICLE] + [extract.FURNITURE] * 3
+
+
 @pytest.mark.parametrize("broadcast", [200_000, 0])
 def test_contamination(spark, monkeypatch, broadcast):
     monkeypatch.setattr(fingerprints, "BROADCAST_ROWS", broadcast)
