@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.vectors import as_vector
+
 #: Distances that a task computes at once.
 DISTANCES = 1 << 22
 
@@ -50,68 +53,26 @@ def clustering_cost(points: DataFrame, centres: Sequence[tuple[float, Sequence[f
     ).withColumn("k", F.lit(len(centres)).cast("int"))
 
 
-def first_centres(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """``k`` rows of ``sample``, each drawn by its squared distance to those before it."""
-    chosen = [sample[rng.integers(len(sample))]]
-    while len(chosen) < k:
-        far = ((sample[:, None, :] - np.array(chosen)[None]) ** 2).sum(2).min(1)
-        chosen.append(sample[rng.choice(len(sample), p=far / far.sum()) if far.any() else rng.integers(len(sample))])
-    return np.array(chosen)
-
-
-def kmeans_best_of(points: DataFrame, k: int, max_iter: int = 20, runs: int = 10, seed: int = 0,
-                   start_points: int = 10_000) -> tuple[list[list[float]], float]:
+def kmeans_best_of(points: DataFrame, k: int, max_iter: int = 20, runs: int = 10, seed: int = 0) -> tuple[list[list[float]], float]:
     """The centres, sorted, and the cost of the best of ``runs`` k-means fits.
 
-    The starts are drawn from ``start_points`` random points. All runs advance
-    together: each iteration is one pass over all points, in which every task adds up
-    its points per run and centre, and only these sums are shuffled.
+    Each run draws its starts from all points (k-means||), so clusters that are few
+    among many repeated points get one too. The points are cached once for all runs.
     """
-    data = points.select("features").cache()
+    data = as_vector(points).select("features_vec").cache()
     try:
-        drawn = data.orderBy(F.xxhash64("features", F.lit(seed))).limit(start_points).collect()
-        if not drawn:
+        if data.isEmpty():
             return [], 0.0
-        sample, rng = np.array([r["features"] for r in drawn]), np.random.default_rng(seed)
-        centres = np.array([first_centres(sample, k, rng) for _ in range(runs)])
-        for iteration in range(max_iter + 1):
-            sums = assignment_sums(data, centres)
-            costs, sizes, totals = sums[:, 0, -1], sums[:, :, -2], sums[:, :, :-2]
-            moved = np.where(sizes[..., None] > 0, totals / np.maximum(sizes, 1)[..., None], centres)
-            if iteration == max_iter or np.array_equal(moved, centres):
-                best = int(costs.argmin())
-                return sorted(centres[best].tolist()), float(costs[best])
-            centres = moved
+        fits = []
+        for run in range(runs):
+            model = KMeans(featuresCol="features_vec", k=k, maxIter=max_iter, seed=seed + run, initMode="k-means||").fit(data)
+            fits.append((float(model.summary.trainingCost), sorted(c.tolist() for c in model.clusterCenters())))
+        cost, centres = min(fits)
+        return centres, cost
     finally:
         data.unpersist()
 
 
-def assignment_sums(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """For each run and centre: the sum of its nearest points, their number, and (at the
-    run's first centre) the run's summed squared distances."""
-    runs, k, d = centres.shape
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((runs, k, d + 2))
-        step = max(1, DISTANCES // (k * d))
-        for batch in batches:
-            for i in range(0, len(batch), step):
-                x = np.stack(batch["features"].iloc[i : i + step].to_numpy())
-                for run, own in enumerate(centres):
-                    far = ((x[:, None, :] - own[None]) ** 2).sum(2)
-                    near = (far.argmin(1)[:, None] == np.arange(k)).astype(float)
-                    sums[run, :, :d] += near.T @ x
-                    sums[run, :, d] += near.sum(0)
-                    sums[run, 0, d + 1] += far.min(1).sum()
-        yield pd.DataFrame({"at": np.arange(sums.size), "total": sums.ravel()})
-
-    added = points.select("features").mapInPandas(add_up, "at int, total double").groupBy("at").agg(F.sum("total").alias("total"))
-    sums = np.zeros(runs * k * (d + 2))
-    for at, total in added.collect():  # as many as the centres have numbers
-        sums[at] = total
-    return sums.reshape(runs, k, d + 2)
-
-
 def kmeans_report(spark: SparkSession, points: DataFrame, centres: list[list[float]]) -> DataFrame:
     """``cluster, center, size, cost`` for centres numbered in the given order.
 

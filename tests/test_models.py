@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators import cluster
 from millrace.plans import model_jobs
 from millrace.sources import records
 from millrace.sources.tables import read_table
@@ -226,3 +227,10 @@ def test_als_export_writes_factor_folders(spark):
             assert m is not None
             values = [float(v) for v in m.group(2).split(", ")]
             assert values == pytest.approx(rows[(kind, int(m.group(1)))])
+
+
+def test_kmeans_finds_every_group_of_repeated_points(spark):
+    spots = [[0.0, 0.0], [10.0, 0.0], [0.0, 10.0], [10.0, 10.0]]
+    rows = [(spot,) for spot in spots for _ in range(12_000)] + [([500.0, 500.0],)] * 2
+    centres, cost = cluster.kmeans_best_of(spark.createDataFrame(rows, "features array<double>"), 5)
+    assert np.allclose(centres, sorted([*spots, [500.0, 500.0]])) and cost < 1e-6
