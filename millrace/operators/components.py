@@ -29,7 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
         links = small.union(lowest.select("a", F.col("least").alias("b"))).distinct().checkpoint()
-        if links.join(links.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
+        # Done once every node has one target, and no target has one of its own.
+        settled = links.groupBy("a").agg(F.count("*").alias("targets")).where("targets > 1").isEmpty()
+        if settled and links.join(links.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
             break
     roots = given.select(F.explode(F.array("a", "b")).alias("node")).join(links.select(F.col("a").alias("node")), "node", "left_anti").distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("node", F.col("node").alias("component")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import shutil
 
 import numpy as np
@@ -105,6 +106,20 @@ def test_connected_components(spark):
     assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100, 200: 200}
 
 
+def test_connected_components_of_random_graphs(spark):
+    # On the first graph, a node has two targets at a time when no target has one of its own.
+    rng, graphs = random.Random(4), [[(7, 5), (9, 7), (3, 5), (2, 9)]]
+    graphs += [[(rng.randrange(n), rng.randrange(n)) for _ in range(rng.randrange(1, n + 2))] for n in (5, 7, 9, 12) for _ in range(150)]
+    for part in (graphs[:1], graphs):
+        edges = [(100 * i + a, 100 * i + b) for i, graph in enumerate(part) for a, b in graph]
+        expected = {node: node for edge in edges for node in edge}
+        for _ in range(12):
+            for a, b in edges:
+                expected[a] = expected[b] = min(expected[a], expected[b])
+        rows = connected_components(spark.createDataFrame(edges, "a int, b int")).collect()
+        assert sorted((r.node, r.component) for r in rows) == sorted(expected.items())
+
+
 def test_visits_and_islands_match_plain_versions(spark):
     source = tables("sf0.01")
     edges = [(r.src, r.dst) for r in graph_jobs._edges(spark, source).collect()]
