@@ -11,39 +11,55 @@ from pyspark.sql import functions as F
 
 from millrace.llm import bpe, decontaminate, dedup, pii, quality
 from millrace.llm.fingerprints import small_side
-from millrace.llm.queries import ACCEPTED, fit_quality, read_vocabulary, stored_statistics, table
+from millrace.llm.queries import ACCEPTED, fit_quality, read_vocabulary, table
 from millrace.session import run_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    model = fit_quality(spark, tables_dir, stored_statistics(docs))
-    return docs.where(quality.scorer(spark, model)("text") >= ACCEPTED)
+    """Documents that the quality classifier accepts.
+
+    Null and empty texts are scored like any other, and repeated rows each. Statistics
+    are computed for labelled documents to fit on, then for all while they are filtered.
+    """
+    labels = table(spark, tables_dir, "labels").select("doc_id").distinct()
+    labelled = docs.join(small_side(labels, labels.count()), "doc_id", "left_semi")
+    model = fit_quality(spark, tables_dir, quality.with_statistics(labelled, ["doc_id"]))
+    return quality.accepted(docs, model, ACCEPTED)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id."""
-    kept = dedup.find_duplicates(docs).where("kept").select("row_key").distinct()
-    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    return rows.join(kept, "row_key").dropDuplicates(["row_key"]).select(*docs.columns)
+    """One document of each group of near duplicates, that with the smallest id.
+
+    Null and blank texts are no duplicates of one another. Of rows that repeat id and text,
+    one stays.
+    """
+    kept = dedup.find_duplicates(docs).where("kept").select("row_key").distinct().withColumnRenamed("row_key", "_row")
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    return rows.join(kept, "_row").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark item for a twentieth of their words or more."""
+    """Documents that repeat no benchmark item for a twentieth of their words or more.
+
+    Null and empty texts have no words and stay, as do all copies of a row that stays.
+    """
     found = decontaminate.find_contamination(docs, table(spark, tables_dir, "benchmark"))
     dropped = found.where("contaminated").select("doc_id").distinct().checkpoint()
     return docs.join(small_side(dropped, dropped.count()), "doc_id", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with addresses and numbers of persons replaced by their kind."""
+    """All documents, with addresses and numbers of persons replaced by their kind.
+
+    Null texts stay null, and repeated rows are redacted each.
+    """
     found = pii.find_personal_data(docs, columns=tuple(docs.columns))
     clean = found.withColumn("text", pii.redact(F.col("text"), F.col("found")))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of every document, with their number and digests."""
+    """The token ids of every document, with their number and digests; null and empty texts have none."""
     return bpe.encode_texts(docs, read_vocabulary(), with_ids=True)
 
 

@@ -42,6 +42,8 @@ FURNITURE_WORDS = frozenset(
 POSITION_WORDS = frozenset(
     "area bar block body bottom box button buttons container global item items left links list main page posts primary right secondary section site text top".split()
 )
+#: Words of which the names of elements consist that hold the article.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
 #: An article in an element named by these is a comment.
 COMMENT_WORDS = frozenset("comment comments respond".split())
 #: A wrapper is a div named like furniture: furniture, but for an article in it.
@@ -64,6 +66,8 @@ LABELLED = np.array([
     # Inside elements that are page furniture, long or short.
     (1, 1.0, 0, 0.0, 1, 1.0, -1, 0), (6, 0.0, 1, 1.0, 40, 0.0, -1, 0), (45, 0.0, 50, 0.0, 50, 0.0, -1, 0), (150, 0.0, 90, 0.0, 60, 0.0, -1, 0),
     (20, 0.1, 35, 0.0, 3, 1.0, -1, 0), (12, 0.0, 80, 0.0, 0, 0.0, -1, 0), (70, 0.2, 4, 0.0, 66, 0.0, -1, 0), (3, 0.0, 60, 0.0, 55, 0.0, -1, 0),
+    (45, 0.0, 60, 0.0, 3, 0.0, -1, 0), (50, 0.0, 85, 0.0, 2, 1.0, -1, 0), (120, 0.0, 40, 0.0, 0, 0.0, -1, 0), (200, 0.0, 0, 0.0, 5, 0.5, -1, 0),
+    (35, 0.1, 25, 0.0, 1, 1.0, -1, 0), (85, 0.0, 3, 1.0, 4, 0.0, -1, 0), (25, 0.0, 120, 0.0, 6, 0.0, -1, 0), (300, 0.0, 200, 0.0, 2, 0.0, -1, 0),
     # Inside an element marked as the article, long or short.
     (1, 0.0, 5, 0.0, 3, 0.0, 1, 1), (2, 0.0, 1, 1.0, 2, 0.0, 1, 1), (6, 0.0, 8, 0.0, 1, 1.0, 1, 1), (9, 0.0, 0, 0.0, 0, 0.0, 1, 1),
     (50, 0.1, 30, 0.0, 80, 0.0, 1, 1), (180, 0.0, 7, 0.0, 12, 0.0, 1, 1), (4, 1.0, 60, 0.0, 75, 0.0, 1, 1), (14, 0.6, 20, 0.1, 9, 0.0, 1, 1),
@@ -106,12 +110,12 @@ def article_shares(tree: tuple | float, features: np.ndarray) -> np.ndarray:
     return shares
 
 
-def furniture_words(rest: str) -> set[str]:
-    """The furniture words of those classes, ids and roles that name furniture as a whole:
-    "site-footer" does, "no-sidebar" and "content-sidebar-wrap" do not."""
+def words_of_names(rest: str, meant: frozenset[str]) -> set[str]:
+    """The ``meant`` words of those classes, ids and roles that have no other words than these
+    and places: of furniture, "site-footer" has one, "no-sidebar" and "content-sidebar-wrap" have none."""
     names = " ".join("".join(groups) for groups in HINTS.findall(rest)).lower().split() if rest else []
     parts = [{w for w in re.split(r"[^a-z]+", name) if w} for name in names]
-    return {w for own in parts if own <= FURNITURE_WORDS | POSITION_WORDS for w in own & FURNITURE_WORDS}
+    return {w for own in parts if own <= meant | POSITION_WORDS for w in own & meant}
 
 
 def place_of(tag: str, rest: str, outer: float) -> float:
@@ -120,12 +124,12 @@ def place_of(tag: str, rest: str, outer: float) -> float:
     a page may hold its article in a div named like furniture."""
     if outer == FURNITURE or tag in ("html", "body"):
         return outer
-    words = furniture_words(rest)
+    words = words_of_names(rest, FURNITURE_WORDS)
     if words and not (outer == ARTICLE and words == {"header"}):
         return WRAPPER if tag == "div" and outer != ARTICLE and not words & COMMENT_WORDS else FURNITURE
     if tag in FURNITURE_TAGS and not (outer == ARTICLE and tag == "header"):
         return FURNITURE
-    return ARTICLE if tag in ("article", "main") else outer
+    return ARTICLE if tag in ("article", "main") or words_of_names(rest, ARTICLE_WORDS) else outer
 
 
 def blocks(page: str) -> list[tuple[str, int, int, float]]:

@@ -9,9 +9,9 @@ pattern matches are found that way.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.fingerprints import row_key, small_side
@@ -21,7 +21,7 @@ KINDS = ("email", "ip", "card", "phone")
 #: What a match of each kind looks like. A match starts where a run of its characters
 #: starts or the last match ended, so a long run is read only once.
 PATTERNS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
@@ -33,7 +33,8 @@ DIGITS = r"(?:\([0-9]++\)|[0-9]++)"
 ADDRESS = r"[0-9]++(?:\.[0-9]++){3}|[A-Za-z0-9._%+-]++@"
 NUMBER = rf"\+?{DIGITS}(?:(?:[./-]|\x20(?:-\x20)?(?!{ADDRESS}))?{DIGITS})*+"
 #: A label, its mark, and the value it introduces. A bracket before it is part of it if it holds only its first digits.
-LABEL = r"\p{L}[\p{L}\p{N}_-]*+\x20?[:=#]\x20?(?:[\"'<]|\((?![0-9]++\)[\x20.-]?[0-9]))?"
+#: Labels begin where a run of their characters does, so that a long run is read only once.
+LABEL = r"(?<![\p{L}\p{N}_-])[_-]{0,2}+\p{L}[\p{L}\p{N}_-]*+\x20?[:=#]\x20?(?:[\"'<]|\((?![0-9]++\)[\x20.-]?[0-9]))?"
 LABELLED = rf"{LABEL}(?:{NUMBER}{SOLID}*+|{SOLID}++)"
 #: Numbers and runs with an "@", which plain words may introduce.
 UNLABELLED = rf"(?<!{SOLID})(?:{NUMBER}{SOLID}*+|[^\s\"'()<>,;@]*+@{SOLID}*+)"
@@ -77,7 +78,19 @@ def spans(text: Column, pattern: str) -> Column:
         new = F.array(F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"), piece["gap"].alias("gap")))
         return F.struct(end.alias("at"), F.when(piece["value"].isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], new)).alias("spans"))
 
-    listed = F.aggregate(pieces, start, add, lambda acc: acc["spans"])
+    def append(acc: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            (acc["at"] + s["start"]).alias("start"), (acc["at"] + s["end"]).alias("end"), s["value"].alias("value"), s["gap"].alias("gap")))
+        return F.struct((acc["at"] + block["at"]).alias("at"), F.concat(acc["blocks"], F.array(moved)).alias("blocks"))
+
+    def place(pieces: Column) -> Column:
+        # Within blocks first, as each step copies the matches placed before.
+        width = F.ceil(F.sqrt(F.size(pieces))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), F.size(pieces) - 1, width), lambda i: F.aggregate(F.slice(pieces, i + 1, width), start, add))
+        return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("blocks")), append, lambda acc: F.flatten(acc["blocks"]))
+
+    # As a variable of a function, the pieces are cut once.
+    listed = F.get(F.transform(F.array(pieces), place), 0)
     return F.when(text.rlike(pattern), listed).otherwise(F.array().cast(kind))
 
 
@@ -127,7 +140,7 @@ def label_scores(mentions: DataFrame, rounds: int, support: int) -> DataFrame:
     A matched value scores 1 for its kind for good; any other scores the best of its
     labels, from the round before.
     """
-    edges = mentions.groupBy("label", "value").agg(F.max("kind").alias("kind")).cache()
+    edges = mentions.groupBy("label", "value").agg(F.max("kind").alias("kind")).checkpoint()
     seeds = edges.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct()
     sizes = edges.groupBy("label").agg(F.count("*").alias("size"))
     known, labels = seeds, None
@@ -143,6 +156,28 @@ def label_scores(mentions: DataFrame, rounds: int, support: int) -> DataFrame:
     return labels
 
 
+def with_overlaps(texts: DataFrame) -> DataFrame:
+    """The ``mentions`` of all texts, each different text once, as rows with the match
+    of ``base`` that each overlaps, if any, as ``met``.
+
+    Both are put in order by place in one pass, as comparing each mention with each
+    match would take the square of their number in a long text.
+    """
+    def event(at: str, words: str | None, kind: str | None) -> Callable[[Column], Column]:
+        return lambda s: F.struct(
+            s[at].alias("at"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
+            (s[words] if words else F.lit(None).cast("string")).alias("words"), (s[kind] if kind else F.lit(None).cast("int")).alias("kind"))
+
+    events = F.concat(F.transform("mentions", event("end", "words", None)), F.transform("base", event("start", None, "kind")))
+    rows = texts.where(F.size("mentions") > 0).select("_key", F.explode(events).alias("e")).select("_key", "e.*").distinct()
+    # Matches of one kind do not overlap, so only the last one that starts before a mention's end can reach into it.
+    order = Window.partitionBy("_key").orderBy("at", F.col("words").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    match = F.struct("start", "end", "value", "kind")
+    last = {f"_last{k}": F.last(F.when(F.col("kind") == k, match), ignorenulls=True).over(order) for k in range(len(KINDS))}
+    met = F.coalesce(*[F.when(F.col(f"{c}.end") > F.col("start"), F.col(c)) for c in last])
+    return rows.withColumns(last).where("words is not null").select("_key", "words", "value", "start", "end", met.alias("met"))
+
+
 def find_personal_data(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",), text_col: str = "text",
                        rounds: int = 3, support: int = 3, confidence: float = 0.5) -> DataFrame:
     """``columns`` of every row, with ``base``, the matches of the fixed patterns, and
@@ -168,7 +203,7 @@ def find_personal_data(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",),
         return F.struct(words.alias("words"), bare.alias("value"), start.alias("start"), (start + F.length(bare)).alias("end"))
 
     def after_label(s: Column) -> Column:
-        name = F.lower(F.regexp_extract(s["value"], r"^[^\x20:=#]+", 0))
+        name = F.lower(F.regexp_extract(s["value"], r"\p{L}[^\x20:=#]*", 0))
         return mention(F.concat(name, F.lit(":")), F.regexp_replace(s["value"], f"^{LABEL}", ""), s["start"] + F.length(F.regexp_extract(s["value"], f"^{LABEL}", 0)))
 
     def after_words(s: Column) -> Column:
@@ -179,14 +214,12 @@ def find_personal_data(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",),
     path = run_folder(spark, "personal_data")
     matched.select(
         *columns, row_key(F.col("_text")).alias("_key"), F.concat(*map(placed, range(len(KINDS)))).alias("base"),
-        F.array_distinct(F.filter(mentions, lambda m: m["words"] != "")).alias("mentions"),
-    ).write.parquet(path)
-    stored = spark.read.parquet(path)
-
-    met = F.get(F.filter("base", lambda s: (s["start"] < F.col("m.end")) & (s["end"] > F.col("m.start"))), F.lit(0))
-    placed_mentions = stored.where(F.size("mentions") > 0).select("_key", "base", F.explode("mentions").alias("m")).select("_key", "m.*", met.alias("met"))
+        F.filter(mentions, lambda m: m["words"] != "").alias("mentions"),
+    ).write.parquet(f"{path}/texts")
+    stored = spark.read.parquet(f"{path}/texts")
+    with_overlaps(stored).write.parquet(f"{path}/mentions")
     # A value that a fixed pattern matches in part counts as the whole match.
-    labelled = placed_mentions.select(
+    labelled = spark.read.parquet(f"{path}/mentions").select(
         "_key", F.explode(labels_of(F.col("words"))).alias("label"), F.coalesce("met.value", "value").alias("value"), "start", "end", F.col("met.kind").alias("kind"))
     labels = label_scores(labelled, rounds, support).where(F.col("score") >= confidence).withColumnRenamed("kind", "new_kind").checkpoint()
     new = labelled.where(F.col("kind").isNull() & F.col("value").rlike("[0-9@]")).join(small_side(labels, labels.count()), "label").where(

@@ -8,13 +8,13 @@ A text's score comes from the difference of the two log densities.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.texts import chunks, text_bytes
@@ -32,6 +32,10 @@ STATISTICS = (
 )
 
 
+#: Text bytes whose statistics are computed at once; the arrays in between take about thirty times as much.
+STATISTICS_BYTES = 1 << 20
+
+
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row of ``STATISTICS`` per text: logarithms of sizes, log-odds of the
     shares of each kind of byte, and of how small the text packs (repetition)."""
@@ -64,7 +68,7 @@ def with_statistics(docs: DataFrame, columns: list[str], text_col: str = "text")
     """``columns`` of each row and its text's statistics as an array, ``stats``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "_text"):
+        for batch in chunks(batches, "_text", STATISTICS_BYTES):
             stats = text_statistics(batch.column("_text"))
             kept = [batch.column(i) for i in range(batch.num_columns - 1)]
             rows = pa.ListArray.from_arrays(np.arange(len(stats) + 1, dtype=np.int32) * len(STATISTICS), stats.ravel())
@@ -132,16 +136,18 @@ def fit(labelled: DataFrame, shrinkage: float = 0.02) -> Discriminant:
     return Discriminant(means, np.linalg.inv(factors), weights - logs)
 
 
-def scorer(spark: SparkSession, model: Discriminant) -> Callable[[Column], Column]:
-    """A function from a text column to its scores (null and empty texts have one, too)."""
-    shared = spark.sparkContext.broadcast(model)
+def accepted(docs: DataFrame, model: Discriminant, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose texts score ``least`` or more
+    (null and empty texts have a score, too)."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text_col)
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        given = pa.record_batch([pa.array(texts, pa.string())], ["text"])
-        return pd.Series(np.concatenate([np.zeros(0), *[shared.value.score(text_statistics(part.column("text"))) for part in chunks([given])]]))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, text_col, STATISTICS_BYTES):
+            scores = shared.value.score(text_statistics(batch.column(at)))
+            yield batch.filter(pa.array(scores >= least))
 
-    return scored
+    return docs.mapInArrow(run, docs.schema)
 
 
 def score_statistics(stats: DataFrame, model: Discriminant, columns: list[str]) -> DataFrame:

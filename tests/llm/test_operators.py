@@ -54,6 +54,25 @@ def test_articles_in_elements_named_like_furniture():
     assert [place for *_, place in extract.blocks(page)] == [extract.ARTICLE] + [extract.FURNITURE] * 3
 
 
+@pytest.mark.parametrize("after", ["", "<p>Read more</p>", "<p><a href='/'>Next</a></p>", f"<p>{prose(3, 60)}</p>"])
+@pytest.mark.parametrize("furniture", [
+    "<div class='comments'><p>{}</p></div>", "<footer><p>{}</p></footer>", "<aside>{}</aside>", "<div class='cookie notice'>{}</div>",
+    "<form><p>{}</p></form>", "<nav>{}</nav>", "<section role='complementary' class='sidebar'><p>{}</p></section>"])
+def test_long_furniture_is_left_out_whatever_follows(furniture, after):
+    # Made-up pages.
+    article = f"<article><h1>Title</h1><p>{prose(1, 70)}</p><p>{prose(2, 50)}</p></article>"
+    for size in (12, 45, 50, 400):
+        text = extract.main_texts([f"<body>{article}{furniture.format(prose(9, size))}<div>{after}</div></body>"])[0]
+        assert text.startswith(f"Title {prose(1, 70)} {prose(2, 50)}") and prose(9, size) not in text
+
+
+def test_short_articles_in_elements_named_content():
+    # Made-up pages.
+    for name in ("content", "post-content", "article-body", "main content"):
+        page = f"<body><ul><li><a>Home</a></ul><div class='{name}'><p>One two.</p><p>Three.</p><form>Your name</form></div><footer>Me</footer></body>"
+        assert extract.main_texts([page]) == ["One two. Three."]
+
+
 @pytest.mark.parametrize("broadcast", [200_000, 0])
 def test_contamination(spark, monkeypatch, broadcast):
     monkeypatch.setattr(fingerprints, "BROADCAST_ROWS", broadcast)
@@ -119,8 +138,9 @@ def test_quality(spark):
     model = quality.fit(stats.where("doc_id % 2 = 0 or doc_id >= 90"))
     scored = {r.doc_id: r.score for r in quality.score_statistics(stats, model, ["doc_id"]).collect()}
     assert all((scored[i] >= 0.3) == (i < 40) for i in range(80)) and 0 <= scored[90] == scored[91] <= 1
-    same = docs.select("doc_id", quality.scorer(spark, model)("text").alias("score")).collect()
-    assert all(math.isclose(r.score, scored[r.doc_id]) for r in same)
+    kept = quality.accepted(docs.withColumn("stats", F.lit(1)), model, 0.3)
+    assert kept.columns == ["doc_id", "text", "label", "stats"]
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(i, t) for i, t, _ in rows if scored[i] >= 0.3]
     empty = quality.fit(stats.limit(0))
     assert np.allclose(empty.score(np.ones((1, len(quality.STATISTICS)))), 0.5)
 
@@ -287,3 +307,32 @@ def test_personal_data_with_spaces_and_after_plain_words(spark):
     cleaned = {r.doc_id: r.text for r in clean.collect()}
     assert [cleaned[i] for i in range(5)] == [
         "phone: <phone> at noon", "Tel: <phone>.", "then call <phone>, or call 3 people", "write to <email> today", "phone: <phone> <ip>"]
+
+
+def test_personal_data_matches_plain_patterns(spark):
+    # Made-up addresses and numbers; none belongs to anyone.
+    rng = random.Random(8)
+    parts = ["a.b@c-d.ef", "x@y", "@", ".", "1.2.3.4", "999.1.2.3", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (336) 555-3810", "+44", " ", " ", ",", "7", "é", "\U0001f600", "mail", "%"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(40))) for _ in range(300)]
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def right(kind, value):
+        digits = [int(d) for d in re.sub("[^0-9]", "", value)]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in value.split("."))
+        if kind == "card":
+            doubled = [sum(divmod(2 * d, 10)) if i % 2 else d for i, d in enumerate(reversed(digits))]
+            return 16 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
+
+    got = {r.doc_id: r.base for r in pii.find_personal_data(documents(spark, enumerate(texts))).select("doc_id", pii.span_list(F.col("base")).alias("base")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == ",".join(f"{k}:{m.start()}:{m.end()}" for k, p in patterns.items() for m in re.finditer(p, text) if right(k, m[0])), text
+
+
+def test_personal_data_in_long_odd_texts(spark):
+    # Made-up texts on which a pattern could recurse or start again at every character.
+    texts = ["a@b" + ".c" * 50_000, "x" * 80_000, "a-" * 50_000, " ".join(f"a{i}@b.cd" for i in range(8_000)), "+1" + "(" * 50_000, "--mail=joe9"]
+    got = pii.find_personal_data(documents(spark, enumerate(texts))).select("doc_id", F.size("base").alias("n")).collect()
+    assert {r.doc_id: r.n for r in got} == {0: 1, 1: 0, 2: 0, 3: 8_000, 4: 0, 5: 0}
