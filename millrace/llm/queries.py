@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import bpe, decontaminate, dedup, extract, language_model, licenses, pii, quality
+from millrace.llm import bpe, decontaminate, dedup, extract, language_model, licenses, packing, phrases, pii, quality, repair
 from millrace.session import run_folder
 from millrace.sources.tables import table_path
 
 #: The vocabulary of the encoding jobs, a file of the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
+#: The token of VOCABULARY that ends a document in a packed sequence.
+END_TOKEN = 1
 #: The least quality score of a document to keep.
 ACCEPTED = 0.3
 
@@ -95,3 +97,20 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", (quality.key_remainder(F.col("doc_id"), 7) != 2).alias("learnt"))
     scored = language_model.score_texts(docs, "learnt")
     return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases in each language whose words occur together far more than apart."""
+    return phrases.mine_phrases(table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' tokens as training sequences of up to 2048 tokens without padding."""
+    return packing.pack_documents(table(spark, tables_dir, "documents"), read_vocabulary(), END_TOKEN, with_ids=False)
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is broken in each conversation, the cheapest repair, and a digest of the repaired turns."""
+    found = repair.repair_conversations(turns, conversations)
+    lines = F.transform("repaired", lambda t: F.concat_ws(":", t["role"], t["text"]))
+    return found.withColumn("repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).drop("repaired")
