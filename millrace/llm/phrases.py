@@ -12,7 +12,9 @@ phrases, one shares its key with another with a probability of ``n`` in 10^19.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,11 @@ LONGEST = 3
 #: Bits of a key that say where a table holds the first scan of longer phrases. Tables have a
 #: fixed size; keys that meet in one place only have some more phrases counted than needed.
 PLACE_BITS = 24
+#: Bits of a key that say where a frequent phrase is marked when phrases are named.
+NAME_BITS = 27
 NEVER = 255
 #: Phrases of a task that are counted together, and text bytes cut at once.
-HELD, CHUNK_BYTES = 2_000_000, 2 << 20
+HELD, CHUNK_BYTES = 6_000_000, 2 << 20
 WORD, SPACE, CUT = 0, 1, 2
 BYTE_KIND = np.zeros(256, np.uint8)
 BYTE_KIND[list(b" \t")] = SPACE
@@ -75,11 +79,11 @@ def phrase_keys(words: np.ndarray, piece: np.ndarray) -> list[np.ndarray]:
     return keys
 
 
-def place(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+def place(keys: np.ndarray, bits: int = PLACE_BITS) -> np.ndarray:
+    return (keys >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def first_scans(keys: list[np.ndarray], ripe: list[np.ndarray]) -> list[np.ndarray]:
+def first_scans(keys: list[np.ndarray], ripe: np.ndarray) -> list[np.ndarray]:
     """For each size and phrase of ``keys``, the scan from which on it is counted."""
     scans = [np.zeros(len(keys[0]), np.uint8)]
     for size in range(1, len(keys)):
@@ -88,46 +92,82 @@ def first_scans(keys: list[np.ndarray], ripe: list[np.ndarray]) -> list[np.ndarr
     return scans
 
 
-def count_shard(shard: DataFrame, scan: int, shards: int, ripe: list[np.ndarray]) -> DataFrame:
-    """``size, since, key, n`` of the phrases that are counted in this scan, where ``since``
+def pack_tables(ripe: np.ndarray) -> bytes:
+    """The tables as they are sent to tasks; most of their places are empty."""
+    return zlib.compress(ripe, 1)
+
+
+@lru_cache(1)
+def unpack_tables(packed: bytes) -> np.ndarray:
+    """The tables, kept by a worker process for its next tasks."""
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(LONGEST, -1)
+
+
+def count_shard(shard: DataFrame, scan: int, shards: int, ripe: np.ndarray) -> DataFrame:
+    """``since, size, key, n`` of the phrases that are counted in this scan, where ``since``
     is the first scan of a phrase; a phrase may have several rows."""
-    shared = shard.sparkSession.sparkContext.broadcast(ripe)
+    shared = shard.sparkSession.sparkContext.broadcast(pack_tables(ripe))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ripe = unpack_tables(shared.value)
         held: dict[tuple[int, int], list[np.ndarray]] = {}
         total = 0
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for (size, since), parts in held.items():
+            for (since, size), parts in held.items():
                 keys, n = np.unique(np.concatenate(parts), return_counts=True)
+                parts.clear()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), size, np.int8)), pa.array(np.full(len(keys), since, np.int16)), pa.array(keys.view(np.int64)), pa.array(n)],
-                    ["size", "since", "key", "n"])
+                    [pa.array(np.full(len(keys), since, np.int16)), pa.array(np.full(len(keys), size, np.int8)), pa.array(keys.view(np.int64)), pa.array(n)], COUNTED)
             held.clear()
 
         for batch in chunks(batches, limit=CHUNK_BYTES):
             _, words, piece, _ = cut_words(batch.column("text"), batch.column("lang"))
             keys = phrase_keys(words, piece)
-            for size, (own, since) in enumerate(zip(keys, first_scans(keys, shared.value)), 1):
+            for size, (own, since) in enumerate(zip(keys, first_scans(keys, ripe)), 1):
                 for active in range(max(0, scan - shards + 1), scan + 1):
                     found = own[since == active]
                     if len(found):
-                        held.setdefault((size, active), []).append(found)
+                        held.setdefault((active, size), []).append(found)
                         total += len(found)
             if total > HELD:
                 yield from counted()
                 total = 0
         yield from counted()
 
-    return shard.mapInArrow(run, "size tinyint, since smallint, key bigint, n bigint")
+    return shard.mapInArrow(run, "since smallint, size tinyint, key bigint, n bigint")
+
+
+def marked_places(often: DataFrame, bits: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Which places the keys of ``often`` have: size, first place, and a run of bits, eight to a
+    byte. Only these reach the driver, as many as there are places."""
+    spot = F.shiftrightunsigned("key", 64 - bits) + 1
+    found = often.groupBy("size", F.bitmap_bucket_number(spot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits")).collect()
+    for size, bucket, marks in found:
+        yield size, (bucket - 1) * len(marks) * 8, np.frombuffer(marks, np.uint8)
+
+
+def mark_ripe(often: DataFrame, ripe: np.ndarray, scan: int) -> bool:
+    """Enter ``scan`` at the empty places of ``often``; whether any phrase may begin or end a longer one."""
+    grown = False
+    for size, start, marks in marked_places(often, PLACE_BITS):
+        table = ripe[size - 1, start : start + 8 * len(marks)]
+        new = np.unpackbits(marks, bitorder="little").astype(bool) & (table == NEVER)
+        table[new] = scan
+        grown |= size < LONGEST and bool(new.any())
+    return grown
 
 
-def name_phrases(docs: DataFrame, ripe: list[np.ndarray]) -> DataFrame:
-    """``lang, size, key, phrase`` of all phrases that may be frequent, once or more in each task,
+def name_phrases(docs: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``lang, size, key, phrase`` of all phrases of ``frequent`` and a few others, once or more in each task,
     and ``n``: in rows of size 0, the words of a part of the language's texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(ripe)
+    places = np.zeros((LONGEST, 1 << NAME_BITS - 3), np.uint8)
+    for size, start, marks in marked_places(frequent, NAME_BITS):
+        places[size - 1, start // 8 : start // 8 + len(marks)] = marks
+    shared = docs.sparkSession.sparkContext.broadcast(pack_tables(places))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = unpack_tables(shared.value)
         named = [np.zeros(0, np.uint64)] * LONGEST
         for batch in chunks(batches, limit=CHUNK_BYTES):
             texts, langs = batch.column("text"), batch.column("lang")
@@ -144,7 +184,8 @@ def name_phrases(docs: DataFrame, ripe: list[np.ndarray]) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [langs, pa.array(np.zeros(len(langs), np.int8)), pa.array(np.zeros(len(langs), np.int64)), pa.array([""] * len(langs)), pa.array(count)], NAMED)
             for size, own in enumerate(phrase_keys(words, piece), 1):
-                likely = np.flatnonzero((own != 0) & (shared.value[size - 1][place(own)] != NEVER))
+                spot = place(own, NAME_BITS)
+                likely = np.flatnonzero((own != 0) & (places[size - 1][spot >> 3] >> (spot & 7) & 1 == 1))
                 keys, at = np.unique(own[likely], return_index=True)
                 new = ~np.isin(keys, named[size - 1], assume_unique=True)
                 keys, at = keys[new], likely[at[new]]
@@ -157,6 +198,7 @@ def name_phrases(docs: DataFrame, ripe: list[np.ndarray]) -> DataFrame:
     return docs.mapInArrow(run, "lang string, size tinyint, key bigint, phrase string, n bigint")
 
 
+COUNTED = ["since", "size", "key", "n"]
 NAMED = ["lang", "size", "key", "phrase", "n"]
 
 
@@ -167,26 +209,23 @@ def frequent_phrases(docs: DataFrame, least: int, shards: int) -> DataFrame:
     folder = run_folder(spark, "phrases")
     docs.withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").parquet(f"{folder}/texts")
     texts = spark.read.schema("text string, lang string, shard bigint").parquet(f"{folder}/texts")
-    ripe = [np.full(1 << PLACE_BITS, NEVER, np.uint8) for _ in range(LONGEST)]
+    ripe = np.full((LONGEST, 1 << PLACE_BITS), NEVER, np.uint8)
+    schema = "since smallint, size tinyint, key bigint, n bigint"
+    totals = spark.createDataFrame([], schema)
     scan, last = 0, 0
     while scan < last + shards:
-        count_shard(texts.where(F.col("shard") == scan % shards), scan, shards, ripe).write.parquet(f"{folder}/counts/scan={scan}")
-        # A phrase is counted in as many scans as there are shards, so these hold all its counts.
-        recent = spark.read.schema("size tinyint, since smallint, key bigint, n bigint, scan int").parquet(f"{folder}/counts").where(
-            (F.col("scan") > scan - shards) & (F.col("since") > scan - shards))
-        often = recent.groupBy("size", "since", "key").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-        often.write.parquet(f"{folder}/often/scan={scan}")
-        stored = spark.read.schema("size tinyint, since smallint, key bigint, f bigint, scan int").parquet(f"{folder}/often")
-        spots = stored.where(F.col("scan") == scan).select("size", F.shiftrightunsigned("key", 64 - PLACE_BITS).cast("int").alias("place")).distinct().toPandas()
-        for size, table in enumerate(ripe, 1):
-            new = spots.loc[spots["size"] == size, "place"].to_numpy()
-            new = new[table[new] == NEVER]
-            table[new] = scan + 1
-            if len(new) and size < LONGEST:
-                last = scan + 1
+        counted = count_shard(texts.where(F.col("shard") == scan % shards), scan, shards, ripe)
+        # A phrase's counts are complete once it was counted in as many scans as there are shards.
+        ends = F.col("since") + shards - 1
+        added = counted.union(totals.where(ends >= scan)).repartition("key").groupBy("since", "size", "key").agg(F.sum("n").alias("n"))
+        added.where((ends > scan) | (F.col("n") >= least)).write.parquet(f"{folder}/totals/scan={scan}")
+        totals = spark.read.schema(schema).parquet(f"{folder}/totals/scan={scan}")
         scan += 1
-    complete = stored.where(F.col("scan") == F.col("since") + shards - 1).select("size", "key", "f")
-    named = name_phrases(texts.select("text", "lang"), ripe).groupBy("lang", "size", "key").agg(F.first("phrase").alias("phrase"), F.sum("n").alias("n"))
+        if mark_ripe(totals.where(F.col("n") >= least), ripe, scan):
+            last = scan
+    stored = spark.read.schema(f"{schema}, scan int").parquet(f"{folder}/totals")
+    complete = stored.where(F.col("scan") == ends).select("size", "key", F.col("n").alias("f"))
+    named = name_phrases(texts.select("text", "lang"), complete).groupBy("lang", "size", "key", "phrase").agg(F.sum("n").alias("n"))
     named.write.parquet(f"{folder}/named")
     named = spark.read.parquet(f"{folder}/named")
     return named.where("size > 0").join(complete, ["size", "key"]).select("lang", "size", "phrase", "f").union(
