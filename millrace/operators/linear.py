@@ -1,9 +1,9 @@
-"""Linear models: least squares with optional L2/L1 penalties, and the two
-explicit full-batch gradient loops (logistic regression and L1-penalised SVM).
+"""Linear models: least squares with optional L2/L1 penalties, and logistic
+regression by explicit full-batch gradient steps.
 
 Least squares uses Spark ML's normal-equation solver: one distributed pass builds
 the feature Gram matrix, which is then solved exactly on the driver (model-sized).
-The gradient loops run one aggregation job per iteration over cached points; only
+The gradient loop runs one aggregation job per iteration over cached points; only
 the weight vector travels between driver and executors. The loop input is
 checkpointed (cutting the parse lineage) and cached, and each round's query is
 SQL text with the weights as one array literal, which generated code holds by
@@ -12,15 +12,13 @@ reference, so rounds reuse the compiled stage instead of compiling new code.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.vectors import as_vector, sql_array_dot, sql_double
+from millrace.operators.vectors import as_vector, sql_array_dot
 
 
 def fit_least_squares(points: DataFrame, reg: float = 0.0, penalty: str = "none") -> list[float]:
@@ -68,41 +66,3 @@ def logistic_gradient_descent(points: DataFrame, iterations: int, step: float =
     finally:
         data.unpersist()
     return w
-
-
-def fit_svm_l1(points: DataFrame, width: int, reg: float = 0.1, iterations: int = 200,
-               smoothing: tuple[float, float] = (1.0, 0.02)) -> tuple[list[float], float]:
-    """Linear SVM minimising mean hinge loss + ``reg * |w|_1`` (labels 0/1, no intercept).
-
-    Accelerated proximal gradient steps (Beck and Teboulle, 2009) on a hinge whose
-    corner is rounded, less and less over the first half of the ``iterations``. Each is
-    one aggregation job, which also gives the exact objective; the best weights seen
-    are returned with theirs, so the result is never worse than the all-zero start.
-    """
-    data = points.select((F.col("label") * 2.0 - 1.0).alias("y"), F.col("features").alias("x")).checkpoint().cache()
-    w, ahead, speed = np.zeros(width), np.zeros(width), 1.0
-    best_w, best = w, float("inf")
-    try:
-        n, curvature = data.agg(F.count("*"), F.avg(F.aggregate("x", F.lit(0.0), lambda total, v: total + v * v))).first()
-        if not n or not curvature:
-            return w.tolist(), float(n > 0)
-        for t in range(iterations):
-            corner = max(smoothing[1], smoothing[0] * (smoothing[1] / smoothing[0]) ** (2 * t / iterations))
-            margins = data.selectExpr("y", "x", f"1.0 - y * {sql_array_dot('x', ahead)} AS _m")
-            row = margins.selectExpr("x", "_m", f"-y * least(1.0D, greatest(0.0D, _m / {sql_double(corner)})) AS _c").selectExpr(
-                "avg(greatest(0.0D, _m))", *[f"avg(_c * x[{i}])" for i in range(width)]).first()
-            objective = row[0] + reg * float(np.abs(ahead).sum())
-            if objective < best:
-                best_w, best = ahead, objective
-            step = corner / curvature
-            moved = ahead - step * np.array(row[1:])
-            new = np.sign(moved) * np.maximum(np.abs(moved) - step * reg, 0)
-            if (ahead - new) @ (new - w) > 0:  # the momentum points uphill
-                ahead, speed = new, 1.0
-            else:
-                faster = (1 + math.sqrt(1 + 4 * speed * speed)) / 2
-                ahead, speed = new + (speed - 1) / faster * (new - w), faster
-            w = new
-    finally:
-        data.unpersist()
-    return best_w.tolist(), best

@@ -4,11 +4,12 @@ and ``rating_lines`` (user, item, rating)."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.splits import part_index
-from millrace.operators import classify, cluster, linear, metrics, recommend
+from millrace.operators import classify, cluster, linear, metrics, recommend, svm
 from millrace.operators.vectors import dot, sum_by_position, weights_table
 from millrace.session import run_folder
 from millrace.sources import records
@@ -93,8 +94,17 @@ def svm_l1_train(spark: SparkSession, tables_dir: str, reg: float = 0.1, iterati
     """``pos, weight`` of a linear SVM with an L1 penalty."""
     points = _svm(spark, tables_dir)
     width = points.select(F.max(F.size("features"))).first()[0] or 0
-    w, _ = linear.fit_svm_l1(points, width, reg=reg, iterations=iterations)
-    return weights_table(spark, w)
+    model = svm.fit_svm(svm.dense_samples(points), reg, penalty="l1", max_passes=iterations)
+    weights = dict(zip((model.features - 1).tolist(), model.weights.tolist()))
+    return weights_table(spark, [weights.get(i, 0.0) for i in range(width)])
+
+
+def sparse_svm_train(spark: SparkSession, tables_dir: str, reg: float = 0.005) -> DataFrame:
+    """``index, weight`` of a linear SVM with an L2 penalty, trained on sparse samples whose
+    feature numbers may run into the millions; unparsable lines are quarantined."""
+    samples = _persisted(records.load_sparse_libsvm(read_table(spark, tables_dir, "svm_lines")), spark, "sparse_svm_train")
+    model = svm.fit_svm(samples, reg)
+    return spark.createDataFrame(pd.DataFrame({"index": model.features.astype("int32"), "weight": model.weights}), "index int, weight double")
 
 
 def logistic_gd(spark: SparkSession, tables_dir: str, iterations: int = 5, step: float = 1.0,

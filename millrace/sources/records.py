@@ -193,21 +193,15 @@ def load_reg_points(lines: DataFrame, id_col: str = "point_id", line_col: str =
 _LIBSVM_LINE = whole(rf"{DECIMAL}(?:\s+0*[1-9][0-9]*:{DECIMAL})*")
 
 
-def load_libsvm(lines: DataFrame, id_col: str = "sample_id", line_col: str = "line",
-                num_features: int | None = None) -> Loaded:
-    """LIBSVM ``label idx:value ...`` lines to a dense ``features`` array.
-
-    Lines are stripped of surrounding white space; empty and ``#`` lines are
-    skipped (neither loaded nor rejected). Indices are 1-based; the dense length is
-    ``num_features`` or, when not given, the largest index in the table, found with
-    one aggregation. Absent indices hold 0.0; a repeated index keeps its last value.
+def _libsvm_pairs(lines: DataFrame, id_col: str, line_col: str) -> DataFrame:
+    """``label``, ``_keys`` and ``_vals`` of each LIBSVM line that is not empty or a comment,
+    and whether it is well-formed.
 
-    A line is checked with one regular expression, then indices and values are
-    pulled out with ``regexp_extract_all`` and written, last ones first; the largest
-    index and the dense arrays come from that table.
+    A line is checked with one regular expression, then indices and values are pulled
+    out with ``regexp_extract_all``.
     """
     text = strip_blanks(F.col(line_col))
-    staged = lines.select(
+    return lines.select(
         F.col(id_col), F.col(line_col), text.alias("_t"),
     ).where(~((F.col("_t") == "") | F.col("_t").startswith("#"))).select(
         id_col, line_col,
@@ -216,7 +210,7 @@ def load_libsvm(lines: DataFrame, id_col: str = "sample_id", line_col: str = "li
         F.regexp_extract_all(F.col("_t"), F.lit(r"\s([0-9]+):"), 1).try_cast("array<int>").alias("_keys"),
         F.regexp_extract_all(F.col("_t"), F.lit(r":(\S+)"), 1).try_cast("array<double>").alias("_vals"),
     ).select(
-        id_col, line_col, "label", F.reverse("_keys").alias("_keys"), F.reverse("_vals").alias("_vals"),
+        id_col, line_col, "label", "_keys", "_vals",
         F.coalesce(
             F.col("_ok") & F.col("label").isNotNull()
             # Indices beyond 32 bits cast to null; huge exponents cast to infinity.
@@ -227,6 +221,36 @@ def load_libsvm(lines: DataFrame, id_col: str = "sample_id", line_col: str = "li
             F.lit(False),
         ).alias("accepted"),
     )
+
+
+def load_sparse_libsvm(lines: DataFrame, id_col: str = "sample_id", line_col: str = "line") -> Loaded:
+    """LIBSVM lines to ``label, indices array<int>, values array<double>`` as written.
+
+    Lines load as in ``load_libsvm``, but one that repeats an index is rejected. Rows are
+    as long as their lines, however large the indices are.
+    """
+    pairs = _libsvm_pairs(lines, id_col, line_col)
+    unique = F.size(F.array_distinct("_keys")) == F.size("_keys")
+    parsed = pairs.select(
+        id_col, line_col, "label", F.col("_keys").alias("indices"), F.col("_vals").alias("values"),
+        (F.col("accepted") & F.coalesce(unique, F.lit(False))).alias("accepted"))
+    return Loaded(parsed, (id_col, "label", "indices", "values"), (id_col, line_col))
+
+
+def load_libsvm(lines: DataFrame, id_col: str = "sample_id", line_col: str = "line",
+                num_features: int | None = None) -> Loaded:
+    """LIBSVM ``label idx:value ...`` lines to a dense ``features`` array.
+
+    Lines are stripped of surrounding white space; empty and ``#`` lines are
+    skipped (neither loaded nor rejected). Indices are 1-based; the dense length is
+    ``num_features`` or, when not given, the largest index in the table, found with
+    one aggregation. Absent indices hold 0.0; a repeated index keeps its last value.
+
+    Indices and values are written, last ones first; the largest index and the dense
+    arrays come from that table.
+    """
+    pairs = _libsvm_pairs(lines, id_col, line_col)
+    staged = pairs.withColumns({"_keys": F.reverse("_keys"), "_vals": F.reverse("_vals")})
     path = run_folder(lines.sparkSession, "libsvm")
     staged.write.parquet(path)
     stored = lines.sparkSession.read.parquet(path)
