@@ -2,7 +2,7 @@
 
 The iterative ones are short driver loops whose data work is a join and an
 aggregation per round. Each round's result is stored under the shared
-checkpoint folder (PageRank as a checkpoint, the closure as an appended table),
+checkpoint folder (PageRank as a checkpoint, the closure as a table of its own),
 which cuts the lineage so plans stay the same size however many rounds run, and
 lets a lost executor's work be re-read instead of replayed from the first round.
 """
@@ -10,7 +10,6 @@ lets a lost executor's work be re-read instead of replayed from the first round.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,53 +69,34 @@ class ClosureDidNotConverge(RuntimeError):
     """Raised when the closure still grows at the iteration cap."""
 
 
-def transitive_closure(edges: DataFrame, max_iterations: int = 1000, work_dir: str | None = None,
-                       buckets: int | None = None) -> DataFrame:
+def transitive_closure(edges: DataFrame, max_iterations: int = 60, work_dir: str | None = None) -> DataFrame:
     """All ``src, dst`` pairs joined by a directed path of one or more edges.
 
-    Semi-naive evaluation: each round extends only the pairs found in the previous
-    round by one edge and keeps those not already known. Every round's new pairs
-    are appended to one table under ``work_dir`` (default: a fresh folder under
-    the checkpoint root), partitioned by round and bucketed by (src, dst). Reading
-    it back gives the known pairs already hash-partitioned the way the anti-join
-    needs, so each round shuffles only its candidates, never the growing set of
-    known pairs; the previous round's pairs are read by partition pruning.
-    It stops when a round finds nothing new, and raises instead of returning a
-    partial answer if that has not happened after ``max_iterations`` rounds. The
+    Each round doubles the length of the paths known: of all pairs whose shortest path has up
+    to ``2^k`` edges, those of exactly ``2^k`` are extended by all pairs that go on from there.
+    That finds every pair up to twice as far, so a path of thousands of edges takes a dozen
+    rounds, and a pair is derived once for each page half-way, not for each way to cut its paths.
+    Every round's new pairs are written below ``work_dir`` (default: a fresh folder under the
+    checkpoint root). It stops when no path is long enough to go on, and raises instead of
+    returning a partial answer if that has not happened after ``max_iterations`` rounds. The
     number of pairs is logged.
     """
     spark = edges.sparkSession
     folder = work_dir or run_folder(spark, "transitive_closure")
-    # Sized from the input: enough buckets to spread the rounds, few enough to keep files large.
-    n = buckets or partitions_for(edges)
-    table = f"closure_{uuid.uuid4().hex}"
-    step = edges.select(F.col("src").alias("_via"), F.col("dst").alias("_to")).distinct().cache()
-
-    def append(pairs: DataFrame, round_no: int) -> None:
-        (pairs.withColumn("round", F.lit(round_no))
-         .write.mode("append").format("parquet").option("path", folder)
-         .partitionBy("round").bucketBy(n, "src", "dst").saveAsTable(table))
-
-    append(edges.select("src", "dst").distinct(), 0)
-    try:
-        for round_no in range(1, max_iterations + 1):
-            known = spark.table(table)
-            delta = known.where(F.col("round") == round_no - 1)
-            # Candidates are hash-partitioned into the table's bucket count, so the
-            # anti-join lines them up with the bucketed known pairs without moving those.
-            extended = (
-                delta.join(step, delta["dst"] == step["_via"])
-                .select("src", F.col("_to").alias("dst"))
-                .repartition(n, "src", "dst")
-                .dropDuplicates(["src", "dst"])
-            )
-            append(extended.join(known.select("src", "dst"), ["src", "dst"], "left_anti"), round_no)
-            if spark.table(table).where(F.col("round") == round_no).isEmpty():
-                closure = spark.read.parquet(folder).select("src", "dst")
-                log.info("transitive closure: %d pairs after %d rounds", closure.count(), round_no)
-                return closure
-    finally:
-        step.unpersist()
-        # Dropping the table forgets its name only; the files stay under the folder.
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in edges.select("src", "dst").schema) + ", length bigint, round int"
+    edges.select("src", "dst", F.lit(1).cast("long").alias("length")).distinct().write.parquet(f"{folder}/round=0")
+    for round_no in range(1, max_iterations + 2):
+        known = spark.read.schema(schema).parquet(folder)
+        farthest = known.where((F.col("round") == round_no - 1) & (F.col("length") == 2 ** (round_no - 1)))
+        if farthest.isEmpty():
+            closure = known.select("src", "dst")
+            log.info("transitive closure: %d pairs after %d rounds", closure.count(), round_no)
+            return closure
+        if round_no > max_iterations:
+            break
+        onwards = known.select(F.col("src").alias("_via"), F.col("dst").alias("_to"), F.col("length").alias("_more"))
+        # Sort-merge joins, as files of many similar pairs are far smaller than the pairs in memory.
+        found = farthest.hint("merge").join(onwards, F.col("dst") == F.col("_via")).groupBy("src", F.col("_to").alias("dst")).agg(
+            F.min(F.col("length") + F.col("_more")).alias("length"))
+        found.hint("merge").join(known.select("src", "dst"), ["src", "dst"], "left_anti").write.parquet(f"{folder}/round={round_no}")
     raise ClosureDidNotConverge(f"closure still growing after {max_iterations} rounds")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators import wide
+from millrace.operators.spans import holders_at
 from millrace.sources import cells
 from millrace.sources.tables import read_table
 
@@ -63,3 +65,14 @@ def subscriber_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         city=("cf", "CITY"), plan=("cf", "PLAN"), open_date=("cf", "OPEN_DATE"))
     services = cells.current_columns(read_table(spark, tables_dir, "vas_cells"), serv_id=VAS_SERVICE, product=("cf", "PROD_CODE"))
     return wide.subscriber_profiles(subscribers, services)
+
+
+def booking_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``booking, serv_id, booked_at, holders, subscriber, held_since``: for every booked service,
+    how many subscribers held its service id at that moment, and the one who got it last."""
+    current = cells.column_versions(read_table(spark, tables_dir, "vas_cells"), *VAS_SERVICE).where("until is null")
+    held = cells.column_versions(read_table(spark, tables_dir, "subscriber_cells"), *SUBSCRIBER_SERVICE)
+    bookings = current.select(F.col("row_key").alias("id"), F.col("value").alias("key"), F.col("since").alias("at"))
+    spans = held.select(F.col("value").alias("key"), F.col("row_key").alias("name"), F.col("since").alias("start"), F.col("until").alias("end"))
+    return holders_at(bookings, spans).select(
+        F.col("id").alias("booking"), F.col("key").alias("serv_id"), F.col("at").alias("booked_at"), "holders", F.col("holder").alias("subscriber"), "held_since")

@@ -94,6 +94,27 @@ def running_word_count(spark: SparkSession, tables_dir: str, output_mode: str =
     )
 
 
+def latest_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``topic, msg_key, text, sent_at, msg_id``: the current message of every key, kept in a table
+    that each micro-batch updates. Newer messages replace older ones, and null payloads delete."""
+    return latest_messages(spark, message_stream(spark, tables_dir), run_folder(spark, "latest_by_key"))
+
+
+def latest_messages(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
+    """The table of ``latest_by_key`` for any message stream, kept below ``folder``.
+
+    The newest message of a key stays in the state, a deletion included, so that older ones that
+    arrive later change nothing. Copies of a message are as new as itself. Messages without a key
+    are ignored.
+    """
+    newest = F.max_by(F.struct("payload", "sent_at", "msg_id"), F.struct("sent_at", "part_no", "msg_offset"))
+    table = running_totals(
+        spark, messages.where("msg_key is not null"), [("topic", "string"), ("msg_key", "binary")],
+        [("newest", newest, "struct<payload:binary,sent_at:timestamp,msg_id:bigint>")], f"{folder}/sink", f"{folder}/checkpoint", output_mode="update")
+    return table.where("newest.payload is not null").select(
+        "topic", utf8_text("msg_key").alias("msg_key"), utf8_text("newest.payload").alias("text"), "newest.sent_at", "newest.msg_id")
+
+
 def running_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``client, user, request, n, bytes`` kept current over the log feed."""
     folder = run_folder(spark, "running_traffic_summary")

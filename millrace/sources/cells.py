@@ -9,7 +9,7 @@ wanted column's cells.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import utf8_text
@@ -35,6 +35,14 @@ def scan_column(cells: DataFrame, family: str, qualifier: str, prefix: str | Non
     )
 
 
+def column_versions(cells: DataFrame, family: str, qualifier: str) -> DataFrame:
+    """``row_key, value, since, until``: every version of one column with the time it was in force,
+    from when it was written to before the row's next version; null for the current one."""
+    versions = cells.where(cell_filter(family, qualifier)).dropDuplicates(["row_key", "written_at"])
+    following = F.lead("written_at").over(Window.partitionBy("row_key").orderBy("written_at"))
+    return versions.select("row_key", utf8_text("value").alias("value"), F.col("written_at").alias("since"), following.alias("until"))
+
+
 def current_columns(cells: DataFrame, **columns: tuple[str, str]) -> DataFrame:
     """``row_key`` and one text column for each named (family, qualifier): the row's
     current version, null where the row lacks the cell. Every row key appears."""

@@ -27,9 +27,12 @@ def hourly_traffic(lines: DataFrame, folder: str) -> DataStreamWriter:
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         requests = parse_access_log(batch).rows.where("logged_at is not null").withColumn("hour_start", interval_start("logged_at", 3600))
-        clients.write(requests.groupBy("hour_start", "client").agg(
-            F.count("*").alias("n"), F.sum(F.coalesce("bytes", F.lit(0))).cast("bigint").alias("bytes")), batch_id)
-        stored = clients.read(batch.sparkSession, "hour_start timestamp, client string, n bigint, bytes bigint")
+        own = requests.groupBy("hour_start", "client").agg(F.count("*").alias("n"), F.sum(F.coalesce("bytes", F.lit(0))).cast("bigint").alias("bytes"))
+        clients.write(own.withColumn("day", F.floor(F.unix_seconds("hour_start") / 86400).cast("int")), batch_id, "day")
+        # Only the days that this batch changed are read again.
+        every = clients.read(batch.sparkSession, "hour_start timestamp, client string, n bigint, bytes bigint, day int")
+        days = [r.day for r in every.where(F.col("micro_batch") == batch_id).select("day").distinct().collect()]
+        stored = every.where(F.col("day").isin(days))
         changed = stored.where(F.col("micro_batch") == batch_id).select("hour_start").distinct()
         per_client = stored.join(changed, "hour_start", "left_semi").groupBy("hour_start", "client").agg(
             F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))

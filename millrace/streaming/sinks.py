@@ -20,8 +20,8 @@ class MicroBatchSink:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/micro_batch={batch_id}")
+    def write(self, df: DataFrame, batch_id: int, *partition_by: str) -> None:
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path}/micro_batch={batch_id}")
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         return spark.read.schema(f"{schema}, micro_batch bigint").parquet(self.path)

@@ -3,6 +3,8 @@ graph operators. All inputs here are made up for the tests."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +141,21 @@ def test_transitive_closure_raises_at_cap(spark):
         graph.transitive_closure(edges, max_iterations=2)
 
 
+def test_transitive_closure_of_long_paths_and_random_graphs(spark):
+    chain = spark.range(5000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    assert graph.transitive_closure(chain).agg(F.count("*"), F.sum(F.col("dst") - F.col("src"))).first()[0] == 5000 * 5001 // 2
+    rng = random.Random(6)
+    links = {(100 * g + rng.randrange(n), 100 * g + rng.randrange(n)) for g, n in enumerate([4, 8, 12, 20, 40, 60]) for _ in range(n + g)}
+    reach = set(links)
+    while True:
+        more = reach | {(a, d) for a, b in reach for c, d in links if b == c}
+        if more == reach:
+            break
+        reach = more
+    got = [(r.src, r.dst) for r in graph.transitive_closure(spark.createDataFrame(sorted(links), "src long, dst long")).collect()]
+    assert sorted(got) == sorted(reach)
+
+
 def test_adjacency_sorted_distinct(spark):
     edges = load_edges(spark.createDataFrame([("a c",), ("a b",), ("a c",), ("b b",)], "line string"))
     got = {r["src"]: (r["neighbors"], r["out_degree"]) for r in graph.adjacency(edges).collect()}
