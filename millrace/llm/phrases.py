@@ -225,11 +225,17 @@ def frequent_phrases(docs: DataFrame, least: int, shards: int) -> DataFrame:
             last = scan
     stored = spark.read.schema(f"{schema}, scan int").parquet(f"{folder}/totals")
     complete = stored.where(F.col("scan") == ends).select("size", "key", F.col("n").alias("f"))
-    named = name_phrases(texts.select("text", "lang"), complete).groupBy("lang", "size", "key", "phrase").agg(F.sum("n").alias("n"))
-    named.write.parquet(f"{folder}/named")
-    named = spark.read.parquet(f"{folder}/named")
-    return named.where("size > 0").join(complete, ["size", "key"]).select("lang", "size", "phrase", "f").union(
-        named.where("size = 0").select("lang", "size", "phrase", F.col("n").alias("f")))
+    # Most frequent phrases are in every shard, so those after the first have few left to name.
+    kinds = "lang string, size tinyint, key bigint, phrase string, n bigint"
+    unnamed = complete
+    for shard in range(shards):
+        found = name_phrases(texts.where(F.col("shard") == shard).select("text", "lang"), unnamed)
+        found.groupBy("lang", "size", "key", "phrase").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/named/shard={shard}")
+        named = spark.read.schema(kinds).parquet(f"{folder}/named")
+        unnamed = complete.join(named.select("size", "key"), ["size", "key"], "left_anti")
+    words = named.where("size = 0").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("f"))
+    phrases = named.where("size > 0").select("lang", "size", "key", "phrase").distinct()
+    return phrases.join(complete, ["size", "key"]).select("lang", "size", "phrase", "f").union(words)
 
 
 def score(a: Column, first: Column, rest: Column) -> Column:
