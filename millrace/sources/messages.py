@@ -29,7 +29,8 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.Stru
     ones take the rest.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet*")
+    # A stream reads one file only by a pattern; this one matches no other name.
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
