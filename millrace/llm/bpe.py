@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -27,6 +28,12 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+#: The same for texts of ASCII and Latin letters only, in the faster standard module.
+PLAIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ɏ]*")
+PLAIN_WORDS = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[^\t-\r A-Za-zÀ-ÖØ-öø-ɏ0-9]+"
+    r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+)
 NO_PAIR = np.iinfo(np.int64).max
 #: Distinct words whose ids a worker remembers, and symbols whose trees it holds at once.
 REMEMBERED, TREE_SYMBOLS = 400_000, 1 << 20
@@ -39,6 +46,10 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def cut_words(text: str) -> list[str]:
+    return (PLAIN_WORDS if PLAIN.fullmatch(text) else WORDS).findall(text)
+
+
 class BytePairCodec:
     """Ids of texts and texts of ids, from the JSON text of a tokenizer file."""
 
@@ -133,9 +144,9 @@ class BytePairCodec:
         cut = []
         for text in texts:
             if self.cut and any(s in text for s in self.special):
-                cut.append([w for part in self.cut.split(text) for w in ([part] if part in self.special else WORDS.findall(part))])
+                cut.append([w for part in self.cut.split(text) for w in ([part] if part in self.special else cut_words(part))])
             else:
-                cut.append(WORDS.findall(text))
+                cut.append(cut_words(text))
         self.learn({w for words in cut for w in words if w not in self.known})
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 

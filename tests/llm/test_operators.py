@@ -274,6 +274,7 @@ def test_bpe_equals_the_tokenizers_library(spark):
     # Made-up texts with the vocabulary's special token, odd spaces and characters of several bytes.
     texts = ["", "<|endoftext|>a<|endoftext|>", "a" * 3000, "  x\x1c\x85 y \n\n", prose(1, 300), "\U0001f600 don't I'LL"]
     texts += ["".join(rng.choice("ab \n\t'sé1!​́字<|>") for _ in range(40)) for _ in range(300)]
+    texts += ["".join(rng.choice("ab1! \n\t\r'sllé×ɏ²") for _ in range(40)) for _ in range(300)]
     library, codec = Tokenizer.from_file(path), bpe.BytePairCodec(content)
     expected = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
     assert codec.encode(texts) == expected
