@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.splits import unit_hash
+from millrace.operators.vectors import dot, sum_by_position
 
 #: Users and items whose scores or products a task holds as one matrix.
 USER_BLOCK, ITEM_BLOCK = 1024, 2048
+#: Share by which a bound on scores is raised, as sums of products are rounded.
+ROUNDING = 1e-9
 
 
 def fit_als(ratings: DataFrame, rank: int = 10, iterations: int = 20, reg: float = 0.01,
@@ -109,39 +112,96 @@ def block_of(key: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
 
-def recommend_unrated(ratings: DataFrame, users: DataFrame, items: DataFrame, top: int = 10) -> DataFrame:
-    """``user, place, item, score, user_factors, item_factors``: for every user the ``top``
-    items without a rating of theirs, by the dot product of the factors.
+def main_axis(users: DataFrame) -> list[float]:
+    """The unit vector along the users' mean factors, or zeros if they have no direction."""
+    mean = [r["total"] or 0.0 for r in sum_by_position(users, "factors").orderBy("pos").collect()]
+    length = float(np.linalg.norm(mean))
+    return [v / length for v in mean] if length else [0.0] * len(mean)
+
+
+def along_and_across(table: DataFrame, axis: list[float]) -> DataFrame:
+    """``table`` with the part of ``factors`` ``along`` the axis and the length of the rest, ``across``."""
+    along = dot(F.col("factors"), axis)
+    square = F.aggregate("factors", F.lit(0.0), lambda total, v: total + v * v)
+    return table.withColumn("along", along).withColumn("across", F.sqrt(F.greatest(square - F.col("along") * F.col("along"), F.lit(0.0))))
+
 
-    ``users`` and ``items`` have ``id`` and ``factors``. Equal scores go by the smaller
-    item. Each task scores one block of users on one block of items as a matrix and
-    keeps its best, so neither table is held whole.
+def item_shelves(items: DataFrame, mean_along: float, mean_across: float) -> DataFrame:
+    """The items on numbered shelves of about ``ITEM_BLOCK``, those that an average user may like best on shelf 0."""
+    shelves = max(1, -(-items.count() // ITEM_BLOCK))
+    promise = F.col("along") * mean_along + F.col("across") * mean_across
+    ranged = items.withColumn("promise", promise).repartitionByRange(shelves, F.desc("promise"), "id")
+    # The ranges are drawn from a sample, so they are stored before anything relies on them.
+    return ranged.withColumn("shelf", F.spark_partition_id()).drop("promise").checkpoint()
+
+
+def open_shelves(users: DataFrame, items: DataFrame) -> DataFrame:
+    """``user, team, factors, shelf`` for every shelf but the first that may hold an item scoring
+    at least the user's ``floor``.
+
+    A score is the product of both parts along the axis plus at most the product of the lengths
+    across it, so a shelf's extremes bound all its scores. They are one small row per shelf; item
+    numbers have 32 bits, so there are at most ``2^31 / ITEM_BLOCK`` of them.
     """
-    teams, shelves = (max(1, -(-table.count() // size)) for table, size in ((users, USER_BLOCK), (items, ITEM_BLOCK)))
+    extremes = items.where("shelf > 0").groupBy("shelf").agg(F.min("along").alias("low"), F.max("along").alias("high"), F.max("across").alias("wide"))
+    every = extremes.agg(F.collect_list(F.struct("shelf", "low", "high", "wide")).alias("extremes"))
+
+    def may_reach(shelf: Column) -> Column:
+        size = F.abs("along") * F.greatest(F.abs(shelf["low"]), F.abs(shelf["high"])) + F.col("across") * shelf["wide"]
+        bound = F.greatest(F.col("along") * shelf["low"], F.col("along") * shelf["high"]) + F.col("across") * shelf["wide"]
+        return bound + size * ROUNDING >= F.col("floor")
+
+    return users.join(F.broadcast(every)).select("user", "team", "factors", F.explode(F.filter("extremes", may_reach)["shelf"]).alias("shelf"))
+
+
+def best_on_shelves(asked: DataFrame, items: DataFrame, rated: DataFrame, top: int) -> DataFrame:
+    """``user, item, score``: the ``top`` unrated items of every shelf that a user is ``asked`` for
+    (``user, team, factors, shelf``). A task scores a team of users on one shelf as a matrix."""
     none, no_factors = F.lit(None).cast("int"), F.lit(None).cast("array<double>")
-    rows = users.select(
-        block_of("id", teams).alias("team"), F.explode(F.sequence(F.lit(0), F.lit(shelves - 1))).alias("shelf"),
-        F.col("id").alias("user"), none.alias("item"), "factors",
-    ).union(items.select(
-        F.explode(F.sequence(F.lit(0), F.lit(teams - 1))), block_of("id", shelves), none, "id", "factors",
-    )).union(ratings.select(block_of("user", teams), block_of("item", shelves), "user", "item", no_factors))
+    wanted = asked.select("team", "shelf").distinct()
+    rows = asked.select("team", "shelf", "user", none.alias("item"), "factors").union(
+        items.join(wanted, "shelf").select("team", "shelf", none, "id", "factors"),
+    ).union(rated.join(asked.select("user", "shelf", "team"), ["user", "shelf"]).select("team", "shelf", "user", "item", no_factors))
 
     def best(block: pd.DataFrame) -> pd.DataFrame:
         people, things = block[block["item"].isna()].sort_values("user"), block[block["user"].isna()].sort_values("item")
         if people.empty or things.empty:
             return pd.DataFrame({"user": [], "item": [], "score": []})
         scores = np.stack(people["factors"]) @ np.stack(things["factors"]).T
-        rated = block[block["factors"].isna()]
-        scores[np.searchsorted(people["user"], rated["user"]), np.searchsorted(things["item"], rated["item"])] = -np.inf
+        known = block[block["factors"].isna()]
+        scores[np.searchsorted(people["user"], known["user"]), np.searchsorted(things["item"], known["item"])] = -np.inf
         chosen = np.argsort(-scores, axis=1, kind="stable")[:, :top]
         found = pd.DataFrame({
             "user": np.repeat(people["user"].to_numpy(), chosen.shape[1]), "item": things["item"].to_numpy()[chosen.ravel()],
             "score": np.take_along_axis(scores, chosen, 1).ravel()})
         return found[found["score"] > -np.inf]
 
-    scored = rows.groupBy("team", "shelf").applyInPandas(best, "user int, item int, score double")
+    return rows.groupBy("team", "shelf").applyInPandas(best, "user int, item int, score double")
+
+
+def recommend_unrated(ratings: DataFrame, users: DataFrame, items: DataFrame, top: int = 10) -> DataFrame:
+    """``user, place, item, score, user_factors, item_factors``: for every user the ``top``
+    items without a rating of theirs, by the dot product of the factors.
+
+    ``users`` and ``items`` have ``id`` and ``factors``. Equal scores go by the smaller item.
+    Items lie on shelves by how well they may score. Every user is scored on the first shelf,
+    and then only on those whose bound reaches the user's last place so far, so that most
+    products are never computed and none that matters is left out.
+    """
+    axis = main_axis(users)
+    teams = max(1, -(-users.count() // USER_BLOCK))
+    people = along_and_across(users.select(F.col("id").alias("user"), block_of("id", teams).alias("team"), "factors"), axis)
+    mean = people.agg(F.avg("along"), F.avg("across")).first()
+    shelved = item_shelves(along_and_across(items.select("id", "factors"), axis), mean[0] or 0.0, mean[1] or 0.0)
+    rated = ratings.select("user", "item").join(shelved.select(F.col("id").alias("item"), "shelf"), "item")
+
+    first = best_on_shelves(people.select("user", "team", "factors", F.lit(0).alias("shelf")), shelved, rated, top).checkpoint()
+    full = first.groupBy("user").agg(F.min("score").alias("last"), F.count("*").alias("n")).where(F.col("n") == top)
+    floors = people.join(full.select("user", "last"), "user", "left").withColumn("floor", F.coalesce("last", F.lit(float("-inf"))))
+    others = best_on_shelves(open_shelves(floors, shelved).checkpoint(), shelved, rated, top)
+
     order = Window.partitionBy("user").orderBy(F.desc("score"), "item")
-    chosen = scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= top)
+    chosen = first.union(others).withColumn("place", F.row_number().over(order)).where(F.col("place") <= top)
     return chosen.join(users.select(F.col("id").alias("user"), F.col("factors").alias("user_factors")), "user").join(
         items.select(F.col("id").alias("item"), F.col("factors").alias("item_factors")), "item",
     ).select("user", "place", "item", "score", "user_factors", "item_factors")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +52,27 @@ def sql_array_dot(features: str, weights: Sequence[float]) -> str:
 
 
 def sum_by_position(df: DataFrame, features: str) -> DataFrame:
-    """``pos, total`` element-wise sums of a variable-width array column."""
-    return (
-        df.select(F.posexplode(features).alias("pos", "_v"))
-        .groupBy("pos")
-        .agg(F.sum("_v").alias("total"))
-        .select(F.col("pos").cast("int").alias("pos"), "total")
-    )
+    """``pos, total`` element-wise sums of a variable-width array column.
+
+    Every task adds its vectors up in one array, so only one row per task and position
+    is shuffled. Null elements are left out; a position that has no others is null.
+    """
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, seen = np.zeros(0), np.zeros(0, np.int64)
+        for batch in batches:
+            vectors = batch.column(0).drop_null()
+            lengths = vectors.value_lengths().to_numpy()
+            values, width = vectors.flatten(), int(lengths.max(initial=0))
+            if width > len(totals):
+                totals, seen = (np.pad(a, (0, width - len(a))) for a in (totals, seen))
+            at = np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            there = values.is_valid().to_numpy(zero_copy_only=False)
+            totals[:width] += np.bincount(at[there], values.drop_null().to_numpy(), width)
+            seen[:width] += np.bincount(at[there], minlength=width)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(totals), dtype=np.int32)), pa.array(totals, mask=seen == 0)], ["pos", "total"])
+
+    sums = df.select(F.col(features).cast("array<double>")).mapInArrow(add_up, "pos int, total double")
+    return sums.groupBy("pos").agg(F.sum("total").alias("total"))
 
 
 def weights_table(spark: SparkSession, weights: Sequence[float], name: str = "weight") -> DataFrame:

@@ -26,6 +26,21 @@ def test_recommended_items_are_the_best_unrated(spark, monkeypatch):
     assert all(r.score == np.dot(r.user_factors, r.item_factors) for r in got)
 
 
+def test_shelves_out_of_reach_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "ITEM_BLOCK", 20)
+    rng = np.random.default_rng(2)
+    users = rng.normal(1, 0.2, (30, 4))
+    items = rng.normal(1, 0.2, (200, 4)) * np.linspace(0.1, 3, 200)[:, None]
+    u, i = (spark.createDataFrame([(k, f.tolist()) for k, f in enumerate(t)], "id int, factors array<double>") for t in (users, items))
+    asked = []
+    search = recommend.open_shelves
+    monkeypatch.setattr(recommend, "open_shelves", lambda *tables: asked.append(search(*tables)) or asked[-1])
+    got = recommend.recommend_unrated(spark.createDataFrame([], "user int, item int"), u, i, top=3).collect()
+    best = np.argsort(-(users @ items.T), axis=1)[:, :3]
+    assert {(r.user, r.place, r.item) for r in got} == {(k, place, int(item)) for k in range(30) for place, item in enumerate(best[k], 1)}
+    assert asked[0].count() < 30 * 9 / 3
+
+
 def test_similar_items_in_small_blocks(spark, monkeypatch):
     ratings = model_jobs.current_ratings(spark, tables("sf0.001")).checkpoint()
     whole = sorted(map(tuple, recommend.similar_items(ratings).collect()))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import space_tokens
 from millrace.operators import graph, logs, people, text, wide
+from millrace.operators.vectors import sum_by_position
 from millrace.sources import cells, records
 from millrace.sources.links import load_edges
 
@@ -223,3 +224,10 @@ def test_lines_containing_needles_with_quotes_and_backslashes(spark):
     df = spark.createDataFrame([("it's",), ("a\\b",), ("plain",)], "value string")
     got = {r["needle"]: r["n"] for r in text.lines_containing(df, ["it's", "\\", "'"]).collect()}
     assert got == {"it's": 1, "\\": 1, "'": 1}
+
+
+def test_sums_by_position_of_uneven_vectors(spark):
+    rows = [([1.0, 2.0],), ([],), (None,), ([4.0, None, None],), ([0.5],)]
+    table = spark.createDataFrame(rows, "v array<double>").repartition(3)
+    assert sorted(map(tuple, sum_by_position(table, "v").collect())) == [(0, 5.5), (1, 2.0), (2, None)]
+    assert sum_by_position(table.where("false"), "v").isEmpty()
