@@ -228,8 +228,8 @@ def kmeans_train(spark: SparkSession, tables_dir: str, k: int = 3, iterations: i
 def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``point_id, cluster, distance`` to the nearest per-label mean centre."""
     points = _class_points(spark, tables_dir)
-    centres = cluster.label_centroids(points, CLASS_WIDTH)
-    return cluster.nearest(points, centres, ("point_id",)).select(
+    centres = cluster.label_centroids(points, CLASS_WIDTH).checkpoint()
+    return cluster.nearest_in_table(points, centres, ("point_id",)).select(
         "point_id", F.col("cluster").cast("int").alias("cluster"), F.sqrt("sq_distance").alias("distance")
     )
 
@@ -237,7 +237,7 @@ def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clustering_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``wssse, n, k`` with the per-label mean centres."""
     points = _class_points(spark, tables_dir)
-    return cluster.clustering_cost(points, cluster.label_centroids(points, CLASS_WIDTH))
+    return cluster.clustering_cost(points, cluster.label_centroids(points, CLASS_WIDTH).checkpoint())
 
 
 # ---- recommendation ------------------------------------------------------------

@@ -179,8 +179,8 @@ def test_kmeans_laws(spark):
     assert rows[0]["cost"] <= 1.01 * cost["wssse"]
     centres = [r["center"] for r in sorted(rows, key=lambda r: r["cluster"])]
     assert centres == sorted(centres)
-    from millrace.operators.cluster import label_centroids
-    means = [c for _, c in label_centroids(records.load_class_points(read_table(spark, tables(SF), "class_lines")).rows, 3)]
+    from millrace.operators.cluster import label_centroids, listed
+    means = [c for _, c in listed(label_centroids(records.load_class_points(read_table(spark, tables(SF), "class_lines")).rows, 3))]
     nearest = [min(range(len(means)), key=lambda j: np.linalg.norm(np.array(c) - np.array(means[j]))) for c in centres]
     assert len(set(nearest)) == len(centres)
     assert all(np.linalg.norm(np.array(c) - np.array(means[j])) <= 0.5 for c, j in zip(centres, nearest))
@@ -234,3 +234,27 @@ def test_kmeans_finds_every_group_of_repeated_points(spark):
     rows = [(spot,) for spot in spots for _ in range(12_000)] + [([500.0, 500.0],)] * 2
     centres, cost = cluster.kmeans_best_of(spark.createDataFrame(rows, "features array<double>"), 5)
     assert np.allclose(centres, sorted([*spots, [500.0, 500.0]])) and cost < 1e-6
+
+
+def test_many_centres_in_cells(spark, monkeypatch):
+    monkeypatch.setattr(cluster, "LEADERS", 12)
+    monkeypatch.setattr(cluster, "POINT_BLOCK", 50)
+    monkeypatch.setattr(cluster, "CENTRE_BLOCK", 9)
+    rng = np.random.default_rng(3)
+    centres = np.concatenate([rng.normal(0, 5, (150, 3)), np.ones((30, 3))]).round(1)
+    points = np.concatenate([rng.normal(0, 5, (300, 3)), np.ones((200, 3)), centres[:20]]).round(1)
+    table = spark.createDataFrame([(float(i), c.tolist()) for i, c in enumerate(centres)], "label double, features array<double>")
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id int, features array<double>")
+    far = ((points[:, None] - centres[None]) ** 2).sum(2)
+    got = {r.id: (r.cluster, r.sq_distance) for r in cluster.nearest_in_table(rows, table, ("id",)).collect()}
+    assert got == {i: (float(d.argmin()), d.min()) for i, d in enumerate(far)}
+    cost = cluster.clustering_cost(rows, table).first()
+    assert (cost.n, cost.k) == (520, 180) and cost.wssse == pytest.approx(far.min(1).sum())
+
+
+def test_a_hundred_thousand_centres(spark):
+    position = lambda i, away: F.array((i % 316).cast("double") + away, F.floor(i / 316).cast("double"))
+    centres = spark.range(316 * 317).select(F.col("id").alias("label"), position(F.col("id"), 0.0).alias("features"))
+    points = spark.range(20_000).select((F.col("id") * 5).alias("id")).select("id", position(F.col("id"), 0.25).alias("features"))
+    got = cluster.nearest_in_table(points, centres, ("id",))
+    assert got.where("cluster = id and sq_distance = 0.0625").count() == 20_000
