@@ -11,7 +11,7 @@ the license's name and version word for word.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.fingerprints import (
@@ -28,7 +28,13 @@ GNU_HEADER = "under the terms of the GNU {} as published by the Free Software Fo
 GNU_LINE = "This work is licensed under the GNU {}, version {}"
 GPL, LGPL, LIBRARY, AFFERO = "General Public License", "Lesser General Public License", "Library General Public License", "Affero General Public License"
 
-#: Common wordings of license notices, by SPDX identifier ("BSD": some license of that family),
+#: How the texts of the GNU licenses begin.
+GNU_TITLES = (
+    ("AGPL-3.0", AFFERO, "3, 19 November 2007"), ("GPL-2.0", GPL, "2, June 1991"), ("GPL-3.0", GPL, "3, 29 June 2007"),
+    ("LGPL-2.0", LIBRARY, "2, June 1991"), ("LGPL-2.1", LGPL, "2.1, February 1999"), ("LGPL-3.0", LGPL, "3, 29 June 2007"),
+)
+
+#: Common wordings of license notices and openings of license texts, by SPDX identifier ("BSD": some license of that family),
 #: and the phrases that tell them from similar ones: a text must have these word for word.
 NOTICES = (
     ("AGPL-3.0", f"under the terms of the GNU {AFFERO} as published by the Free Software Foundation", (f"GNU {AFFERO}",)),
@@ -58,6 +64,14 @@ NOTICES = (
     ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1", ("Mozilla Public License", "Version 1.1")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", ("Mozilla Public License", "2.0")),
     ("Unlicense", "This is free and unencumbered software released into the public domain", ()),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004", ("Apache License Version 2.0, January",)),
+    *((f"CC-BY{short}-4.0", f"You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution{full} 4.0 International Public License",
+       (f"Attribution{full} 4.0",)) for short, full in CC_TERMS.items()),
+    ("CC0-1.0", "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights", ()),
+    *((f"EPL-{version}", f"Eclipse Public License - v {version} THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE",
+       (f"Eclipse Public License v {version}",)) for version in ("1.0", "2.0")),
+    *((name, f"GNU {title} Version {version}", (f"GNU {title} Version {version}",)) for name, title, version in GNU_TITLES),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity", ("Mozilla Public License Version 2.0",)),
     ("Zlib", "In no event will the authors be held liable for any damages arising from the use of this software", ()),
 )
 
@@ -127,8 +141,11 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, containment: float = 0.
     compared = places.where(named).withColumn("of", shingles("notice")).withColumn("have", shingles("around"))
     share = F.size(F.array_intersect("of", "have")) / F.size("of")
     matches = compared.select("id", "key", "license", "length", "start", share.alias("share")).where(F.col("share") >= containment)
-    # Matches of one notice, shifted by changed words, lie within half its length.
-    best = matches.groupBy("id", "key", "start").agg(F.max_by(F.struct("license", "share"), F.struct("share", "length", "license")).alias("b"))
+    # Changed words shift some matches of a notice: those that begin within half its length are one place.
+    order = Window.partitionBy("id", "key").orderBy("start", "length", "license")
+    apart = 2 * (F.col("start") - F.lag("start").over(order)) >= F.least("length", F.lag("length").over(order))
+    placed = matches.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("place", F.sum("apart").over(order))
+    best = placed.groupBy("id", "key", "place").agg(F.max_by(F.struct("license", "share", "start"), F.struct("share", "length", "license", -F.col("start"))).alias("b"))
     return best.groupBy("id", "key", F.col("b.license").alias("license")).agg(
-        F.max("b.share").alias("containment"), F.min("start").cast("long").alias("at"), F.count("*").alias("places"),
+        F.max("b.share").alias("containment"), F.min("b.start").cast("long").alias("at"), F.count("*").alias("places"),
     ).select(F.col("id").alias(id_col), "license", "containment", "at", "places")
