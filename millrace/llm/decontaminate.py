@@ -3,8 +3,9 @@
 A benchmark item forbids its windows of ``window`` consecutive words. Of the
 k-word runs in each window, the one with the lowest hash is the window's
 fingerprint. Equal windows have equal fingerprints at equal offsets, so a join of
-document and benchmark fingerprints meets every shared window, and each match is
-extended to the windows around it and compared word by word.
+document and benchmark fingerprints meets every shared window. Each match is
+extended to the few windows that can have the fingerprint there, and these are
+joined with the benchmark's windows by their words.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ RUN = 7
 
 
 def item_windows(benchmark: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
-    """The distinct windows of all items by ``size`` and fingerprint ``gram``: for each
-    fingerprint, an array of ``(offset, text, items)``. An item of fewer words than
-    ``window`` is one window of its own size."""
+    """``size, gram, offset, text, items``: the distinct windows of all items, the fingerprint
+    of each and where in the window it lies. An item of fewer words than ``window`` is one
+    window of its own size."""
     items = benchmark.select(F.col(id_col).cast("string").alias("item"), words_of(F.col(text_col)).alias("words"))
     items = items.select("item", "words", F.least(F.size("words"), F.lit(window)).alias("size")).where("size > 0")
     starts = items.select("item", "size", "words", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"))).alias("at"))
@@ -33,7 +34,6 @@ def item_windows(benchmark: DataFrame, window: int, id_col: str, text_col: str)
     return (
         windows.groupBy("size", gram_of(F.col("packed")).alias("gram"), position_of(F.col("packed")).alias("offset"), "text")
         .agg(F.collect_set("item").alias("items"))
-        .groupBy("size", "gram").agg(F.collect_list(F.struct("offset", "text", "items")).alias("windows"))
     )
 
 
@@ -73,7 +73,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         F.coalesce("text", F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), "")).cast("long").alias("n_words"))
 
     items = item_windows(benchmark, window, item_col, item_text_col).cache()
-    sizes = {r["size"]: r["count"] for r in items.groupBy("size").count().collect()}  # at most `window` sizes
+    # At most `window` sizes; a window counts once for each of its items, as its row is that long.
+    sizes = {r["size"]: r["n"] for r in items.groupBy("size").agg(F.sum(F.size("items") + 1).alias("n")).collect()}
     lengths = sorted(sizes) or [window]
     words = given.select("id", row_key(F.col("text")).alias("key"), words_of(F.col("text")).alias("words"))
     # Runs are a column of their own: an expression inside a lambda would be computed for every element.
@@ -88,17 +89,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         "id", "key", "words", F.col("c.size").alias("size"), F.explode_outer("c.marks").alias("packed"))
     marks = marks.select("id", "key", "size", gram_of(F.col("packed")).alias("gram"), position_of(F.col("packed")).alias("at"), "words")
     around = F.expr("slice(words, greatest(at - size, 0) + 1, 2 * size + least(at - size, 0))")
-    if small_side(items, sum(sizes.values())) is items:
+    # A fingerprint lies at one of a few offsets, however many windows share it.
+    prints = items.groupBy("size", "gram").agg(F.collect_set("offset").alias("offsets"))
+    rows = sum(sizes.values())
+    if small_side(prints, rows) is prints:
         # The marks are shuffled: each takes along only the words around it.
         marks = marks.withColumn("words", around).withColumn("skipped", F.greatest(F.col("at") - F.col("size"), F.lit(0)))
     else:
         marks = marks.withColumn("skipped", F.lit(0))
-    met = marks.join(small_side(items, sum(sizes.values())), ["size", "gram"])
-    first = F.col("at") - F.col("skipped") - F.col("w.offset")
-    text_there = F.when(first >= 0, F.array_join(F.slice("words", first + 1, F.col("size")), " "))
-    hits = met.select("id", "key", "words", "size", "at", "skipped", F.explode("windows").alias("w")).where(text_there == F.col("w.text"))
-    start = F.col("at") - F.col("w.offset")
-    found = hits.select("id", "key", F.struct(start.alias("start"), (start + F.col("size")).alias("end")).alias("span"), F.col("w.items").alias("items"))
+    met = marks.join(small_side(prints, rows), ["size", "gram"]).select("id", "key", "words", "size", "at", "skipped", F.explode("offsets").alias("offset"))
+    first = F.col("at") - F.col("skipped") - F.col("offset")
+    there = met.where(first >= 0).select("id", "key", "size", (F.col("at") - F.col("offset")).alias("start"), F.array_join(F.expr(
+        "slice(words, at - skipped - offset + 1, size)"), " ").alias("text"))
+    span = F.struct("start", (F.col("start") + F.col("size")).alias("end"))
+    found = there.join(small_side(items.select("size", "text", "items"), rows), ["size", "text"]).select("id", "key", span.alias("span"), "items")
     by_doc = found.groupBy("id", "key").agg(
         covered(F.collect_set("span")).cast("long").alias("n_hit"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),

@@ -87,18 +87,29 @@ def test_contamination(spark, monkeypatch, broadcast):
 
     expected = []
     for i, text in docs:
-        words, hit = found(low(text)), set()
-        for other in (item, short, "a " * 20):
+        words, hit, items = found(low(text)), set(), []
+        for name, other in (("1", item), ("2", short), (None, "a " * 20)):
             there = found(low(other))
             n = min(13, len(there))
             runs = {tuple(there[j : j + n]) for j in range(len(there) - n + 1)}
-            hit |= {k for j in range(len(words) - n + 1) if tuple(words[j : j + n]) in runs for k in range(j, j + n)}
-        expected.append((str(i), len(words), len(hit), bool(hit) and 20 * len(hit) >= len(words)))
+            own = {k for j in range(len(words) - n + 1) if tuple(words[j : j + n]) in runs for k in range(j, j + n)}
+            hit |= own
+            items += [name] if own and name else []
+        expected.append((str(i), len(words), len(hit), items, bool(hit) and 20 * len(hit) >= len(words)))
     got = decontaminate.find_contamination(documents(spark, docs), bench).collect()
-    assert sorted((str(r.doc_id), r.n_words, r.n_hit, r.contaminated) for r in got) == sorted(expected)
+    assert sorted((str(r.doc_id), r.n_words, r.n_hit, r.items, r.contaminated) for r in got) == sorted(expected)
     assert decontaminate.find_contamination(documents(spark, docs), bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_items_that_share_a_phrase(spark):
+    phrase = prose(11, 10)
+    items = [(i, f"{prose(100 + i, 8)} {phrase} {prose(200 + i, 8)}") for i in range(60)]
+    docs = [(i, f"{prose(300 + i, 30)} {items[i][1]} {prose(400 + i, 30)}") for i in range(20)] + [(90, f"{prose(500, 30)} {phrase} {prose(501, 30)}")]
+    bench = spark.createDataFrame(items, "item_id int, text string")
+    got = {r.doc_id: (r.items, r.n_hit) for r in decontaminate.find_contamination(documents(spark, docs), bench).collect()}
+    assert got == {i: ([str(i)], 26) for i in range(20)} | {90: ([], 0)}
+
+
 @pytest.mark.parametrize("chunk", [8 << 20, 2000])
 def test_language_model(spark, monkeypatch, chunk):
     monkeypatch.setattr(language_model, "CHUNK_BYTES", chunk)
@@ -213,6 +224,38 @@ def test_similar_licenses_are_told_apart(spark):
     assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(expected.values()))
 
 
+def test_license_notices_with_changed_words(spark):
+    """Against the share of shingles that each text has of each notice, one changed or added word at a time."""
+    found = re.compile(r"[a-z0-9]+").findall
+
+    def runs(text):
+        words = found(text.lower())
+        return {tuple(words[i : i + 3]) for i in range(len(words) - 2)}
+
+    rows, expected = [], set()
+    for name, text, phrases in licenses.NOTICES:
+        words = text.split()
+        if phrases or len(words) < 15:
+            continue
+        for at in range(0, len(words), 3):
+            for changed in (words[:at] + ["zebra"] + words[at + 1 :], words[:at] + ["zebra"] + words[at:]):
+                share = len(runs(text) & runs(" ".join(changed))) / len(runs(text))
+                if share >= 0.8:
+                    expected.add((len(rows), name, round(share, 9), 1))
+                rows.append((len(rows), f"{prose(len(rows), 20)} {' '.join(changed)} {prose(1, 20)}"))
+    got = licenses.scan_licenses(documents(spark, rows), licenses.notices(spark)).collect()
+    assert {(r.doc_id, r.license, round(r.containment, 9), r.places) for r in got} == expected and len(expected) > 50
+
+
+def test_openings_of_license_texts(spark):
+    texts = {
+        "Eclipse Public License - v 2.0\n\nTHE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE\nPUBLIC LICENSE (\"AGREEMENT\").": "EPL-2.0",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n": "GPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999": "LGPL-2.1",
+        "Apache License\n Version 2.0, January 2004\n http": "Apache-2.0", "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991": "GPL-2.0"}
+    got = licenses.scan_licenses(documents(spark, list(enumerate(texts))), licenses.notices(spark)).collect()
+    assert sorted((r.doc_id, r.license, r.places) for r in got) == [(i, name, 1) for i, name in enumerate(texts.values())]
+
+
 def test_near_duplicates(spark):
     words = prose(1, 300).split()
     edited = words[:100] + ["changed"] + words[101:]
