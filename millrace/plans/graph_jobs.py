@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import graph
 from millrace.operators.components import connected_components
+from millrace.operators.depth import page_depths
 from millrace.sources.links import load_edges
 from millrace.sources.tables import read_table
 
@@ -38,3 +39,9 @@ def link_islands(spark: SparkSession, tables_dir: str) -> DataFrame:
     islands = connected_components(_edges(spark, tables_dir).select(F.col("src").alias("a"), F.col("dst").alias("b")))
     sizes = islands.groupBy("component").agg(F.count("*").alias("pages"))
     return islands.join(sizes, "component").select(F.col("node").alias("page"), F.col("component").alias("island"), "pages")
+
+
+def page_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``page, site, depth``: clicks from the site's home page, to find pages that are buried
+    or cannot be reached."""
+    return page_depths(_edges(spark, tables_dir))
