@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from millrace.operators.vectors import dot, sum_by_position
 
 #: Users and items whose scores or products a task holds as one matrix.
 USER_BLOCK, ITEM_BLOCK = 1024, 2048
+#: Ratings of a block of items, unless one item has more, and products of ratings added up at once.
+BLOCK_RATINGS, PRODUCTS = 4_000_000, 1 << 20
 #: Share by which a bound on scores is raised, as sums of products are rounded.
 ROUNDING = 1e-9
 
@@ -207,45 +210,102 @@ def recommend_unrated(ratings: DataFrame, users: DataFrame, items: DataFrame, to
     ).select("user", "place", "item", "score", "user_factors", "item_factors")
 
 
+def item_blocks(items: DataFrame) -> DataFrame:
+    """``items`` (``item, n``, its ratings, and more) with their ``block``, its ``size`` and their place ``at`` in it.
+
+    Items with similar numbers of ratings share blocks of about ``ITEM_BLOCK`` items and at most
+    ``BLOCK_RATINGS`` ratings, so that few blocks have most ratings and a user meets few blocks.
+    """
+    kind = F.floor(F.log2("n")).alias("kind")
+    blocks = F.ceil(F.greatest(F.count("*") / ITEM_BLOCK, F.sum("n") / BLOCK_RATINGS)).alias("blocks")
+    kinds = items.groupBy(kind).agg(blocks)
+    number = F.col("kind") + 64 * F.pmod(F.xxhash64("item"), "blocks")
+    block = Window.partitionBy("block")
+    return items.select("*", kind).join(F.broadcast(kinds), "kind").withColumn("block", number).drop("kind", "blocks").withColumns({
+        "size": F.count("*").over(block).cast("int"), "at": F.row_number().over(block.orderBy("item")) - 1})
+
+
+def leading(group: np.ndarray, value: np.ndarray, common: np.ndarray, name: np.ndarray, top: int) -> np.ndarray:
+    """The positions of the ``top`` rows of every group by ``value`` (below 2^31 in size), then ``common``, then smaller ``name``."""
+    key = (group << 32) - value
+    ordered = np.sort(key)
+    starts = np.searchsorted(ordered, (np.arange(group.max(initial=0) + 2) << 32) - (1 << 31))
+    last = ordered[np.maximum(np.minimum(starts[:-1] + top, starts[1:]) - 1, 0)] if len(key) else key
+    near = np.flatnonzero(key <= last[group])
+    near = near[np.lexsort((name[near], -common[near], key[near]))]
+    first = np.searchsorted(group[near], group[near])
+    return near[np.arange(len(near)) - first < top]
+
+
+def add_products(dots: np.ndarray, common: np.ndarray, left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> None:
+    """Add the products of every user's ratings on the left with theirs on the right to the items' cells.
+
+    A side has where each user's ratings end (from 0 on), their items' places and their values.
+    """
+    (ends_a, at_a, value_a), (ends_b, at_b, value_b) = left, right
+    owner = np.repeat(np.arange(len(ends_a) - 1), np.diff(ends_a))
+    times, width = np.diff(ends_b)[owner], dots.shape[1]
+    done = np.concatenate([[0], np.cumsum(times)])
+    start = 0
+    while start < len(owner):
+        stop = max(start + 1, int(np.searchsorted(done, done[start] + PRODUCTS, side="right")) - 1)
+        part = slice(start, stop)
+        other = np.arange(done[start], done[stop]) + np.repeat(ends_b[owner[part]] - done[part], times[part])
+        cells = np.repeat(at_a[part].astype(np.int64) * width, times[part]) + at_b[other]
+        np.add.at(dots.reshape(-1), cells, np.repeat(value_a[part], times[part]) * value_b[other])
+        np.add.at(common.reshape(-1), cells, 1)
+        start = stop
+
+
 def similar_items(ratings: DataFrame, top: int = 10) -> DataFrame:
     """``item, place, similar_item, similarity, common_users``: the ``top`` items rated most
     alike by the same users, by the cosine of their ratings to 9 decimals.
 
     ``ratings`` has one row per user and item. Equal similarities go by more common
-    users, then by the smaller item; items rated only 0 are left out. For a block of
-    users and two blocks of items, one matrix product adds up all pairs, so a user
-    with very many ratings adds no rows of their own.
+    users, then by the smaller item; items rated only 0 are left out. A task adds up
+    all pairs of two blocks of items, user by user, and returns the ``top`` of every item
+    in the other block, so pairs are neither rows nor shuffled.
     """
-    norms = ratings.groupBy("item").agg(F.sum(F.col("rating") * F.col("rating")).alias("norm")).where("norm > 0").checkpoint()
-    shelves = max(1, -(-norms.count() // ITEM_BLOCK))
-    teams = max(1, -(-ratings.select("user").distinct().count() // USER_BLOCK))
-    own = ratings.join(norms, "item", "left_semi").select("user", "item", "rating", block_of("item", shelves).alias("shelf"))
-    met = own.join(own.select("user", F.col("shelf").alias("other")).distinct(), "user").select(
-        block_of("user", teams).alias("team"), F.least("shelf", "other").alias("low"), F.greatest("shelf", "other").alias("high"),
-        "shelf", "user", "item", "rating")
-
-    def products(block: pd.DataFrame) -> pd.DataFrame:
-        low, high = int(block["low"].iloc[0]), int(block["high"].iloc[0])
-        sides = [block[block["shelf"] == shelf] for shelf in (low, high)]
-        users = np.intersect1d(sides[0]["user"], sides[1]["user"])
-        items, values, there = [], [], []
-        for side in sides:
-            side = side[side["user"].isin(users)]
-            names, at = np.unique(side["item"], return_inverse=True)
-            value, rated = np.zeros((len(users), len(names))), np.zeros((len(users), len(names)), np.float32)
-            row = np.searchsorted(users, side["user"])
-            value[row, at], rated[row, at] = side["rating"], 1
-            items.append(names), values.append(value), there.append(rated)
-        common = there[0].T @ there[1]
-        a, b = np.nonzero(np.triu(common, 1) if low == high else common)
-        return pd.DataFrame({"a": items[0][a], "b": items[1][b], "dot": (values[0].T @ values[1])[a, b], "common": common[a, b].astype(np.int64)})
-
-    pairs = met.groupBy("team", "low", "high").applyInPandas(products, "a int, b int, dot double, common bigint").groupBy("a", "b").agg(
-        F.sum("dot").alias("dot"), F.sum("common").alias("common_users"))
-    left, right = (norms.select(F.col("item").alias(c), F.col("norm").alias(f"norm_{c}")) for c in "ab")
-    cosine = F.round(F.col("dot") / F.sqrt(F.col("norm_a") * F.col("norm_b")), 9)
-    both = pairs.join(left, "a").join(right, "b").select(cosine.alias("similarity"), "common_users", F.explode(F.array(
-        F.struct(F.col("a").alias("item"), F.col("b").alias("similar_item")), F.struct(F.col("b").alias("item"), F.col("a").alias("similar_item")))).alias("p"))
+    norms = ratings.groupBy("item").agg(F.sum(F.col("rating") * F.col("rating")).alias("norm"), F.count("*").alias("n")).where("norm > 0")
+    items = item_blocks(norms.checkpoint()).drop("n").checkpoint()
+    given = F.struct("at", "item", "norm", F.col("rating").cast("double").alias("rating"))
+    lists = ratings.select("user", "item", "rating").join(items, "item").repartition("user").groupBy("user", "block", "size").agg(F.collect_list(given).alias("given"))
+    a, b = (lists.select("user", *[F.col(c).alias(f"{c}_{side}") for c in ("block", "size")],
+                         *[F.col("given")[c].alias(f"{c}_{side}") for c in ("at", "item", "norm", "rating")]) for side in "ab")
+    met = a.join(b, "user").where("block_a < block_b or (block_a = block_b and size(at_a) > 1)").drop("user")
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, norms, dots = [], [], None
+        for batch in batches:
+            if dots is None:
+                same = batch["block_a"][0] == batch["block_b"][0]
+                shape = batch["size_a"][0].as_py(), batch["size_b"][0].as_py()
+                names, norms = [np.zeros(n, np.int32) for n in shape], [np.zeros(n) for n in shape]
+                dots, common = np.zeros(shape), np.zeros(shape, np.int64)
+            sides = []
+            for side, name, norm in zip("ab", names, norms):
+                at, item, square, value = (batch[f"{c}_{side}"].flatten().to_numpy() for c in ("at", "item", "norm", "rating"))
+                name[at], norm[at] = item, square
+                ends = np.asarray(batch[f"at_{side}"].offsets).astype(np.int64)
+                sides.append((ends - ends[0], at, value))
+            add_products(dots, common, *sides)
+        if same:
+            np.fill_diagonal(common, 0)
+        at = np.nonzero(common)
+        common, cosine = common[at], dots[at] / np.sqrt(norms[0][at[0]] * norms[1][at[1]])
+        size = np.abs(cosine) * 1e9
+        value = (np.sign(cosine) * np.floor(size + 0.5)).astype(np.int64)
+        # Whether these are rounded up or down is left to the final order, so they go there whatever their place.
+        unsure = np.abs(size % 1 - 0.5) < 1e-5
+        value[unsure] = -(1 << 30)
+        for one, other in ((0, 1),) if same else ((0, 1), (1, 0)):
+            chosen = unsure.copy()
+            chosen[leading(at[one], value, common, names[other][at[other]], top)] = True
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (names[one][at[one][chosen]], names[other][at[other][chosen]], cosine[chosen], common[chosen])],
+                ["item", "similar_item", "cosine", "common_users"])
+
+    found = met.groupBy("block_a", "block_b").applyInArrow(best, "item int, similar_item int, cosine double, common_users bigint")
     order = Window.partitionBy("item").orderBy(F.desc("similarity"), F.desc("common_users"), "similar_item")
-    return both.select("p.*", "similarity", "common_users").withColumn("place", F.row_number().over(order)).where(F.col("place") <= top).select(
+    return found.withColumn("similarity", F.round("cosine", 9)).withColumn("place", F.row_number().over(order)).where(F.col("place") <= top).select(
         "item", "place", "similar_item", "similarity", "common_users")

@@ -49,6 +49,27 @@ def test_similar_items_in_small_blocks(spark, monkeypatch):
     assert sorted(map(tuple, recommend.similar_items(ratings).collect())) == whole
 
 
+def test_similar_items_of_skewed_ratings(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "ITEM_BLOCK", 20)
+    monkeypatch.setattr(recommend, "BLOCK_RATINGS", 150)
+    rng = np.random.default_rng(3)
+    table = np.where(rng.random((80, 120)) < np.linspace(0.02, 1, 120) ** 3, rng.integers(0, 6, (80, 120)) / 2, np.nan)
+    ratings = spark.createDataFrame([(int(u), int(i), float(table[u, i])) for u, i in np.argwhere(~np.isnan(table))], "user int, item int, rating double")
+    got = recommend.similar_items(ratings, top=4).collect()
+    values, there = np.nan_to_num(table), (~np.isnan(table)).astype(int)
+    norms, common, expected = (values**2).sum(0), there.T @ there, set()
+    for a in np.flatnonzero(norms):
+        others = [(-round((values[:, a] @ values[:, b]) / np.sqrt(norms[a] * norms[b]), 9), -int(common[a, b]), int(b))
+                  for b in np.flatnonzero(norms) if b != a and common[a, b]]
+        expected |= {(int(a), place, b, -s, -n) for place, (s, n, b) in enumerate(sorted(others)[:4], 1)}
+    assert set(map(tuple, got)) == expected and len(got) == len(expected)
+
+    # The most rated items share blocks, so that most of a user's ratings lie in few of them.
+    items = ratings.groupBy("item").agg(F.count("*").alias("n"))
+    blocks = recommend.item_blocks(items).groupBy("block").agg(F.min("n"), F.max("n"), F.count("*"), F.max("size"), F.max("at")).collect()
+    assert all(most < 2 * least and n == size == at + 1 for _, least, most, n, size, at in blocks)
+
+
 def test_recommendations_fit_the_ratings(spark):
     got = model_jobs.recommend_items(spark, tables("sf0.01")).checkpoint()
     ratings = model_jobs.current_ratings(spark, tables("sf0.01"))
