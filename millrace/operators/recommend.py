@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from millrace.functions.splits import unit_hash
 from millrace.operators.vectors import dot, sum_by_position
 
-#: Users and items whose scores or products a task holds as one matrix.
-USER_BLOCK, ITEM_BLOCK = 1024, 2048
+#: Users and items that meet in a task, and users whose scores it holds at once.
+USER_BLOCK, ITEM_BLOCK, SCORED_USERS = 4096, 2048, 512
 #: Ratings of a block of items, unless one item has more, and products of ratings added up at once.
 BLOCK_RATINGS, PRODUCTS = 4_000_000, 1 << 20
 #: Share by which a bound on scores is raised, as sums of products are rounded.
@@ -139,7 +139,7 @@ def item_shelves(items: DataFrame, mean_along: float, mean_across: float) -> Dat
 
 
 def open_shelves(users: DataFrame, items: DataFrame) -> DataFrame:
-    """``user, team, factors, shelf`` for every shelf but the first that may hold an item scoring
+    """``user, team, factors, floor, shelf`` for every shelf but the first that may hold an item scoring
     at least the user's ``floor``.
 
     A score is the product of both parts along the axis plus at most the product of the lengths
@@ -154,30 +154,45 @@ def open_shelves(users: DataFrame, items: DataFrame) -> DataFrame:
         bound = F.greatest(F.col("along") * shelf["low"], F.col("along") * shelf["high"]) + F.col("across") * shelf["wide"]
         return bound + size * ROUNDING >= F.col("floor")
 
-    return users.join(F.broadcast(every)).select("user", "team", "factors", F.explode(F.filter("extremes", may_reach)["shelf"]).alias("shelf"))
+    return users.join(F.broadcast(every)).select("user", "team", "factors", "floor", F.explode(F.filter("extremes", may_reach)["shelf"]).alias("shelf"))
 
 
 def best_on_shelves(asked: DataFrame, items: DataFrame, rated: DataFrame, top: int) -> DataFrame:
-    """``user, item, score``: the ``top`` unrated items of every shelf that a user is ``asked`` for
-    (``user, team, factors, shelf``). A task scores a team of users on one shelf as a matrix."""
+    """``user, item, score``: of every shelf that a user is ``asked`` for (``user, team, factors,
+    floor, shelf``), the ``top`` unrated items that score at least the ``floor``.
+
+    A task scores a team of users on one shelf by matrix products, and orders only scores that
+    reach the floor, or a user's last place on the shelf where many do.
+    """
     none, no_factors = F.lit(None).cast("int"), F.lit(None).cast("array<double>")
+    no_floor = F.lit(None).cast("double")
     wanted = asked.select("team", "shelf").distinct()
-    rows = asked.select("team", "shelf", "user", none.alias("item"), "factors").union(
-        items.join(wanted, "shelf").select("team", "shelf", none, "id", "factors"),
-    ).union(rated.join(asked.select("user", "shelf", "team"), ["user", "shelf"]).select("team", "shelf", "user", "item", no_factors))
+    rows = asked.select("team", "shelf", "user", none.alias("item"), "factors", "floor").union(
+        items.join(wanted, "shelf").select("team", "shelf", none, "id", "factors", no_floor),
+    ).union(rated.join(asked.select("user", "shelf", "team"), ["user", "shelf"]).select("team", "shelf", "user", "item", no_factors, no_floor))
 
     def best(block: pd.DataFrame) -> pd.DataFrame:
         people, things = block[block["item"].isna()].sort_values("user"), block[block["user"].isna()].sort_values("item")
         if people.empty or things.empty:
             return pd.DataFrame({"user": [], "item": [], "score": []})
-        scores = np.stack(people["factors"]) @ np.stack(things["factors"]).T
-        known = block[block["factors"].isna()]
-        scores[np.searchsorted(people["user"], known["user"]), np.searchsorted(things["item"], known["item"])] = -np.inf
-        chosen = np.argsort(-scores, axis=1, kind="stable")[:, :top]
-        found = pd.DataFrame({
-            "user": np.repeat(people["user"].to_numpy(), chosen.shape[1]), "item": things["item"].to_numpy()[chosen.ravel()],
-            "score": np.take_along_axis(scores, chosen, 1).ravel()})
-        return found[found["score"] > -np.inf]
+        users, names, factors = people["user"].to_numpy(), things["item"].to_numpy(), np.stack(things["factors"]).T
+        known = block[block["factors"].isna()].sort_values("user")
+        of, at = np.searchsorted(users, known["user"]), np.searchsorted(names, known["item"])
+        found = []
+        for start in range(0, len(users), SCORED_USERS):
+            part = slice(start, start + SCORED_USERS)
+            scores, floor = np.stack(people["factors"].iloc[part]) @ factors, people["floor"].to_numpy(copy=True)[part, None]
+            own = slice(*np.searchsorted(of, [start, start + SCORED_USERS]))
+            scores[of[own] - start, at[own]] = -np.inf
+            many = np.count_nonzero(scores >= floor, axis=1) > 4 * top
+            if many.any():
+                floor[many, 0] = np.partition(scores[many], -top, axis=1)[:, -top]
+            row, item = np.nonzero((scores >= floor) & (scores > -np.inf))
+            score = scores[row, item]
+            order = np.lexsort((item, -score, row))
+            order = order[np.arange(len(row)) - np.searchsorted(row, row) < top]
+            found.append(pd.DataFrame({"user": users[part][row[order]], "item": names[item[order]], "score": score[order]}))
+        return pd.concat(found)
 
     return rows.groupBy("team", "shelf").applyInPandas(best, "user int, item int, score double")
 
@@ -198,9 +213,10 @@ def recommend_unrated(ratings: DataFrame, users: DataFrame, items: DataFrame, to
     shelved = item_shelves(along_and_across(items.select("id", "factors"), axis), mean[0] or 0.0, mean[1] or 0.0)
     rated = ratings.select("user", "item").join(shelved.select(F.col("id").alias("item"), "shelf"), "item")
 
-    first = best_on_shelves(people.select("user", "team", "factors", F.lit(0).alias("shelf")), shelved, rated, top).checkpoint()
+    lowest = F.lit(float("-inf"))
+    first = best_on_shelves(people.select("user", "team", "factors", lowest.alias("floor"), F.lit(0).alias("shelf")), shelved, rated, top).checkpoint()
     full = first.groupBy("user").agg(F.min("score").alias("last"), F.count("*").alias("n")).where(F.col("n") == top)
-    floors = people.join(full.select("user", "last"), "user", "left").withColumn("floor", F.coalesce("last", F.lit(float("-inf"))))
+    floors = people.join(full.select("user", "last"), "user", "left").withColumn("floor", F.coalesce("last", lowest))
     others = best_on_shelves(open_shelves(floors, shelved).checkpoint(), shelved, rated, top)
 
     order = Window.partitionBy("user").orderBy(F.desc("score"), "item")

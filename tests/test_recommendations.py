@@ -41,6 +41,19 @@ def test_shelves_out_of_reach_are_skipped(spark, monkeypatch):
     assert asked[0].count() < 30 * 9 / 3
 
 
+def test_only_scores_that_reach_the_floor_leave_a_shelf(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "SCORED_USERS", 4)
+    users, items = np.arange(1, 11), np.arange(60) // 2
+    asked = spark.createDataFrame([(int(u), 0, [float(u)], float(u * (20 + u)), 0) for u in users], "user int, team int, factors array<double>, floor double, shelf int")
+    shelf = spark.createDataFrame([(k, [float(v)], 0) for k, v in enumerate(items)], "id int, factors array<double>, shelf int")
+    rated = spark.createDataFrame([(3, 59, 0), (9, 58, 0)], "user int, item int, shelf int")
+    got = recommend.best_on_shelves(asked, shelf, rated, top=3).collect()
+    expected = {
+        (int(u), k) for u in users
+        for k in sorted((k for k in range(60) if items[k] >= 20 + u and (u, k) not in {(3, 59), (9, 58)}), key=lambda k: (-items[k], k))[:3]}
+    assert {(r.user, r.item) for r in got} == expected and len(got) == len(expected)
+
+
 def test_similar_items_in_small_blocks(spark, monkeypatch):
     ratings = model_jobs.current_ratings(spark, tables("sf0.001")).checkpoint()
     whole = sorted(map(tuple, recommend.similar_items(ratings).collect()))
