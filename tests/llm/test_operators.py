@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -307,6 +308,31 @@ def test_sampling_follows_the_similarity():
     assert abs(np.mean(equal) - exact) < 0.08
 
 
+def traced_peak(action):
+    """The most bytes of Python objects and numpy arrays that ``action`` held at once."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_of_compared_pairs_does_not_grow_with_the_batch():
+    def compare(n):
+        left, right = ([" ".join(str(i * k + side * (k > 150) * 10**6) for k in range(300)) for i in range(n)] for side in (0, 1))
+        ids = [str(i) for i in range(n)]
+        batch = pa.record_batch([ids, left, right], ["a", "text_a", "text_b"])
+        same = pa.record_batch([["same"], left[:1], left[:1]], ["a", "text_a", "text_b"])
+        near = []
+        idf = np.ones(1 << dedup.SLOT_BITS, np.float32)
+        peak = traced_peak(lambda: near.extend(dedup.near_pairs(iter([batch, same]), idf, 0.8)))
+        assert [x for b in near for x in b.column("a").to_pylist()] == ["same"] and near[0].schema.names == ["a"]
+        return peak
+
+    assert compare(6000) < 1.5 * compare(1500)
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
