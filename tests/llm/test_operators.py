@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import bpe, chat, decontaminate, dedup, extract, fingerprints, language_model, licenses, pii, quality, simhash
+from millrace.llm import bpe, chat, decontaminate, dedup, extract, fingerprints, language_model, licenses, pii, quality, queries, simhash
 
 WORDS = [a + b for a in ("ba", "ko", "ti", "lu", "se", "ra") for b in ("n", "st", "m", "lo", "é")]
 
@@ -333,6 +333,24 @@ def test_memory_of_compared_pairs_does_not_grow_with_the_batch():
     assert compare(6000) < 1.5 * compare(1500)
 
 
+def test_bpe_holds_no_object_for_each_word_of_a_text():
+    codec, text = bpe.BytePairCodec(queries.read_vocabulary()), "some of it's words " * 50_000
+    codec.encode([text[:100]])
+    assert traced_peak(lambda: codec.encode([text])) < 25 * len(text)
+
+
+def test_bpe_cuts_plain_texts_as_the_tokenizers_library():
+    from tokenizers import Tokenizer
+
+    rng = random.Random(11)
+    # Made-up texts of endings, apostrophes and white space that meet in every way, also across texts.
+    parts = ["'", "s", "ll", "re", "e", "l", " ", "  ", "\n", "\u00e9", "1", "!", "'s", "a", ""]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(10))) for _ in range(5000)]
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    expected = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert bpe.BytePairCodec(queries.read_vocabulary()).encode(texts) == expected
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
