@@ -5,11 +5,15 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +61,45 @@ def test_phrases(spark, monkeypatch, shards, best):
     assert phrases.mine_phrases(docs.limit(0)).count() == 0
 
 
+class OneTask:
+    """Stands for a table whose rows are all in one task, which runs in this process."""
+
+    def __init__(self, rows):
+        self.rows = rows
+        self.sparkSession = SimpleNamespace(sparkContext=SimpleNamespace(broadcast=lambda value: SimpleNamespace(value=value)))
+
+    def mapInArrow(self, run, schema):
+        return run(iter([self.rows]))
+
+
+def test_tasks_hold_and_send_little_at_once(monkeypatch):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{w}" for w in rng.integers(0, 200_000, 1000)) for _ in range(1000)]
+    docs = OneTask(pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * len(texts)}))
+    often = np.zeros((phrases.LONGEST - 1, 1 << phrases.PLACE_BITS), np.uint8)
+    everywhere = np.full(1 << phrases.NAME_BITS - 3, 255, np.uint8)
+    monkeypatch.setattr(phrases, "marked_places", lambda frequent, bits: [(1, 0, everywhere)])
+    for step, total in ((lambda: phrases.count_shard(docs, 0, 1, often), 2_997_000), (lambda: phrases.name_phrases(docs, None), 1_000_000)):
+        sent = step()
+        tracemalloc.start()
+        found = rows = most = 0
+        for batch in sent:
+            found, rows, most = found + pc.sum(batch.column("n")).as_py(), rows + batch.num_rows, max(most, batch.num_rows)
+        peak = tracemalloc.get_traced_memory()[1] / 1e6
+        tracemalloc.stop()
+        assert found == total and rows > 190_000
+        assert most <= 50_000 and peak < 110
+
+
+def test_known_phrases_are_named_once_until_too_many(monkeypatch):
+    monkeypatch.setattr(phrases, "KNOWN", 4)
+    known = np.zeros(0, np.uint64)
+    for keys, new, then in (([3, 7], [3, 7], [3, 7]), ([1, 3, 9], [1, 9], [1, 3, 7, 9]), ([], [], []), ([7], [7], [7])):
+        keys = np.array(keys, np.uint64)
+        found, at, known = phrases.unknown(keys, keys.astype(np.int64) * 2, known)
+        assert (found.tolist(), at.tolist(), known.tolist()) == (new, [2 * k for k in new], then)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     rows = [(10**13 + 7, 10**13 + 11, 3 * 10**13), (10, 10, 10), (3, 7, 9)]
     got = spark.createDataFrame(rows, "a long, l long, r long").select(phrases.score(F.col("a"), F.col("l"), F.col("r"))).collect()
