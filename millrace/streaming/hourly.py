live_hourly_traffic: parse log lines once, before copies are dropped

Symptom: each micro-batch spent most of its CPU on matching the log pattern.
Evidence: the conditions on parsed fields were moved below the parsing, so the plan matched every line several times, and whole lines were shuffled to find copies.
Fix: lines are parsed where they are read, only the four fields the totals need and the entry id are shuffled, and lines that do not match are left out after copies are dropped.
Effect: at 1 GB of input CPU 1781 -> 1069 s, shuffle 1.42 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.80 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 240 -> 240 MB; at 6 GB of input CPU 6224 -> 2580 s, shuffle 8.32 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 4.09 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 278 -> 278 MB; with hot keys, at 1 GB of input CPU 1778 -> 1223 s, shuffle 1.42 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.80 GB, longest task 7 -> 17 s, peak JVM execution memory of a task 240 -> 240 MB.

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.functions.intervals import interval_start
+from millrace.sources.tables import Loaded
 from millrace.sources.weblog import parse_access_log
 from millrace.streaming.running import current_totals
 from millrace.streaming.sinks import MicroBatchSink
 
 TOTALS = [("n", "bigint"), ("bytes", "bigint"), ("clients", "bigint")]
+#: The parsed fields that the totals need.
+REQUEST = ("logged_at", "client", "bytes")
 
 
 def hourly_traffic(lines: DataFrame, folder: str) -> DataStreamWriter:
@@ -26,7 +29,7 @@ def hourly_traffic(lines: DataFrame, folder: str) -> DataStreamWriter:
     clients, hours = MicroBatchSink(f"{folder}/clients"), MicroBatchSink(f"{folder}/hours")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        requests = parse_access_log(batch).rows.where("logged_at is not null").withColumn("hour_start", interval_start("logged_at", 3600))
+        requests = Loaded(batch, REQUEST, ("entry_id",)).rows.where("logged_at is not null").withColumn("hour_start", interval_start("logged_at", 3600))
         own = requests.groupBy("hour_start", "client").agg(F.count("*").alias("n"), F.sum(F.coalesce("bytes", F.lit(0))).cast("bigint").alias("bytes"))
         clients.write(own.withColumn("day", F.floor(F.unix_seconds("hour_start") / 86400).cast("int")), batch_id, "day")
         # Only the days that this batch changed are read again.
@@ -39,7 +42,10 @@ def hourly_traffic(lines: DataFrame, folder: str) -> DataStreamWriter:
         hours.write(per_client.groupBy("hour_start").agg(
             F.sum("n").alias("n"), F.sum("bytes").alias("bytes"), F.count("*").alias("clients")), batch_id)
 
-    return lines.dropDuplicates(["entry_id"]).writeStream.outputMode("append").foreachBatch(publish)
+    # Lines are parsed where they are read, so that only these fields are shuffled to find copies. Lines
+    # that do not match are left out afterwards: a condition on parsed fields before would parse each line again.
+    parsed = parse_access_log(lines).parsed.select("entry_id", "accepted", *REQUEST)
+    return parsed.dropDuplicates(["entry_id"]).writeStream.outputMode("append").foreachBatch(publish)
 
 
 def published_hours(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,10 @@ import os
 from pyspark.sql import functions as F
 
 from millrace.sources.messages import MESSAGE_SCHEMA
+from millrace.streaming.hourly import hourly_traffic, published_hours
 from millrace.streaming.ingest import ingest_unique
 from millrace.streaming.running import running_totals
+from millrace.streaming.sinks import run_to_end
 from millrace.sources.messages import payload_words
 from millrace.functions.text import utf8_text
 from millrace.plans import stream_jobs, text_jobs
@@ -186,3 +188,37 @@ def test_ingest_with_watermark_keeps_each_message_once(spark, scratch_dir):
     out = ingest_unique(spark, stream, keys, os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck"),
                         event_time="arrived_at", watermark="1 hour")
     assert out.count() == out.select(*keys).distinct().count() == src_all.select(*keys).distinct().count()
+
+
+def _log_line(client, time, size):
+    return f'{client} - - [{time} +0000] "GET / HTTP/1.1" 200 {size} "-" "made-up"'
+
+
+def test_hourly_traffic_counts_first_copies_across_restarts(spark, scratch_dir):
+    # Made-up log lines, one of them without a match and one with an impossible date.
+    first = [(1, _log_line("10.0.0.1", "01/Mar/2014:10:05:00", 5)), (2, _log_line("10.0.0.2", "01/Mar/2014:10:59:59", "-")),
+             (3, "no log line"), (4, _log_line("10.0.0.1", "31/Feb/2014:10:00:00", 7)), (5, None), (None, _log_line("10.0.0.3", "01/Mar/2014:11:00:00", 1))]
+    # Ids that came before count no more, whatever their lines are now.
+    second = [first[0], (3, _log_line("10.0.0.9", "01/Mar/2014:10:00:00", 9)), (None, _log_line("10.0.0.4", "01/Mar/2014:11:30:00", 1)),
+              (6, _log_line("10.0.0.1", "01/Mar/2014:10:30:00", 20)), (7, _log_line("10.0.0.1", "02/Mar/2014:00:00:00", 2))]
+    src, job = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "job")
+    os.makedirs(src)
+    seen = []
+    for i, rows in enumerate((first, second)):
+        _write_part(spark.createDataFrame(rows, "entry_id long, line string").selectExpr("entry_id", "current_timestamp() as received_at", "'web' as server", "line"), src, "weblog", i)
+        run_to_end(hourly_traffic(_stream_of(spark, src, stream_jobs.WEBLOG_SCHEMA, "weblog"), job), f"{job}/checkpoint")
+        seen.append(sorted((r.hour_start.day, r.hour_start.hour, r.n, r.bytes, r.clients) for r in published_hours(spark, job).collect()))
+    assert seen == [[(1, 10, 2, 5, 2), (1, 11, 1, 1, 1)], [(1, 10, 3, 25, 2), (1, 11, 1, 1, 1), (2, 0, 1, 2, 1)]]
+
+
+def test_hourly_traffic_shuffles_parsed_fields_only(spark, scratch_dir, capsys):
+    lines = _stream_of(spark, scratch_dir, stream_jobs.WEBLOG_SCHEMA, "weblog")
+    _write_part(spark.createDataFrame([(1, None, "web", _log_line("10.0.0.1", "01/Mar/2014:10:05:00", 5))], stream_jobs.WEBLOG_SCHEMA), scratch_dir, "weblog", 0)
+    query = hourly_traffic(lines, f"{scratch_dir}/job").option("checkpointLocation", f"{scratch_dir}/job/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    parsing = plan[plan.index("Exchange"):]
+    assert "StreamingDeduplicate" in plan
+    # Each line is parsed once, below the shuffle.
+    assert parsing.count("regexp_replace(") == 1 == plan.count("regexp_replace(")
