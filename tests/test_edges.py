@@ -8,9 +8,10 @@ import shutil
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.functions.splits import poisson_copies
-from millrace.operators import classify, metrics, people
+from millrace.operators import classify, logs, metrics, people
 from millrace.operators.components import connected_components
 from millrace.plans import graph_jobs, log_jobs, stream_jobs, text_jobs
 from millrace.sources import records
@@ -144,3 +145,15 @@ def test_visits_and_islands_match_plain_versions(spark):
         visits[-1][2], visits[-1][3], visits[-1][4], visits[-1][6] = r.logged_at, visits[-1][3] + 1, visits[-1][4] + (r.bytes or 0), r.request
         last = r
     assert sorted(map(tuple, log_jobs.client_visits(spark, source).collect()), key=str) == sorted(map(tuple, visits), key=str)
+
+
+def test_visits_count_copies_once_and_end_after_a_pause(spark):
+    # Made-up requests: copies of some, one without a time, texts and sizes that are null.
+    rows = [(1, "a", "2014-03-01 23:40:00", "one", 5), (2, "a", "2014-03-02 00:10:00", None, None), (3, "a", "2014-03-02 00:10:00", "three", 2),
+            (4, "a", "2014-03-02 00:40:00.000001", "four", 1), (5, "b", "2014-03-01 23:50:00", "five", None), (6, "b", None, "six", 9)]
+    requests = spark.createDataFrame(rows + rows[:3] + rows[1:], "entry_id long, client string, at string, request string, bytes long")
+    visits = logs.client_visits(requests.repartition(5).withColumn("logged_at", F.col("at").cast("timestamp")))
+    got = visits.select("client", F.date_format("started_at", "HH:mm"), F.date_format("ended_at", "HH:mm"), "n", "bytes", "first_request", "last_request")
+    assert sorted(map(tuple, got.collect())) == [
+        ("a", "00:40", "00:40", 1, 1, "four", "four"), ("a", "23:40", "00:10", 3, 7, "one", "three"), ("b", "23:50", "23:50", 1, 0, "five", "five")]
+    assert logs.client_visits(requests.where("false").withColumn("logged_at", F.col("at").cast("timestamp"))).count() == 0

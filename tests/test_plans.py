@@ -49,3 +49,7 @@ def test_pagerank_plan_stays_flat(spark):
     long = graph.pagerank(edges, iterations=8)
     # Same operators whatever the number of rounds: one scan of the last checkpoint.
     assert plan_text(short).count("\n(") == plan_text(long).count("\n(") == 1
+
+
+def test_client_visits_shuffle_requests_once_and_slots_once(spark):
+    assert plan_text(log_jobs.client_visits(spark, tables("sf0.01"))).count("hashpartitioning(") == 2
