op10_personal_data: do not try patterns on texts that cannot match

Symptom: almost all of the job's CPU went into the step that searches the texts.
Evidence: timed one by one, the patterns for e-mail addresses, labelled values and values after plain words took most of it, as they are tried at every word of every text, also where no text holds the "@", ":" or other character that a match needs.
Fix: a text is searched for addresses and labelled values only if it has such a character; without an "@", values after plain words are looked for at digits only; the pattern for network addresses rejects all but digits first.
Effect: at 0.6 GB of input CPU 951 -> 421 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 71 -> 23 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 7645 -> 1855 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 6.35 GB, longest task 164 -> 50 s, peak JVM execution memory of a task 175 -> 175 MB; with hot keys, at 0.6 GB of input CPU 466 -> 317 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 108 -> 108 MB.

@@ -10,6 +10,8 @@ pattern matches are found that way.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,10 +24,13 @@ KINDS = ("email", "ip", "card", "phone")
 #: starts or the last match ended, so a long run is read only once.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
+    "ip": r"(?=[0-9])(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: Characters of which every match has one (none: any text may have matches). Texts without them are not searched.
+MARKS = {"email": "@", "ip": "", "card": "", "phone": "+"}
+LABEL_MARKS = ":=#"
 #: A character of a value without spaces.
 SOLID = r"[^\s\"'()<>,;]"
 #: A number with all its groups of digits, up to an address that begins after a space.
@@ -38,6 +43,8 @@ LABEL = r"(?<![\p{L}\p{N}_-])[_-]{0,2}+\p{L}[\p{L}\p{N}_-]*+\x20?[:=#]\x20?(?:[\
 LABELLED = rf"{LABEL}(?:{NUMBER}{SOLID}*+|{SOLID}++)"
 #: Numbers and runs with an "@", which plain words may introduce.
 UNLABELLED = rf"(?<!{SOLID})(?:{NUMBER}{SOLID}*+|[^\s\"'()<>,;@]*+@{SOLID}*+)"
+#: The same in texts without an "@", where only digits and what may precede them begin a match.
+UNLABELLED_NUMBER = rf"(?=[+(0-9])(?<!{SOLID}){NUMBER}{SOLID}*+"
 #: Up to three words at the end of a text, read backwards.
 LAST_WORDS = r"^[\s\"'(<]*+([\p{L}\p{N}_-]*\p{L}(?:\s++[\p{L}\p{N}_-]*\p{L}){0,2})(?![\p{L}\p{N}_-])"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -64,9 +71,10 @@ def is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def spans(text: Column, pattern: str) -> Column:
+def spans(text: Column, pattern: str, marks: str = "") -> Column:
     """All matches of ``pattern`` with their code points and the text since the one
-    before: array of (start, end, value, gap)."""
+    before: array of (start, end, value, gap). If ``marks`` are given, every match has
+    one of these characters."""
     kind = "array<struct<start:int,end:int,value:string,gap:string>>"
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
@@ -91,12 +99,19 @@ def spans(text: Column, pattern: str) -> Column:
 
     # As a variable of a function, the pieces are cut once.
     listed = F.get(F.transform(F.array(pieces), place), 0)
-    return F.when(text.rlike(pattern), listed).otherwise(F.array().cast(kind))
+    # Looking for a character is much cheaper than trying a pattern at every place.
+    marked = reduce(or_, [text.contains(mark) for mark in marks]) if marks else F.lit(True)
+    return F.when(marked & text.rlike(pattern), listed).otherwise(F.array().cast(kind))
+
+
+def unlabelled_spans(text: Column) -> Column:
+    """All matches of ``UNLABELLED``, as ``spans`` gives them."""
+    return F.when(text.contains("@"), spans(text, UNLABELLED)).otherwise(spans(text, UNLABELLED_NUMBER))
 
 
 def base_spans(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with one array of valid matches for each kind."""
-    found = docs.select("*", *[spans(F.col(text), PATTERNS[k]).alias(f"_{k}") for k in KINDS])
+    found = docs.select("*", *[spans(F.col(text), PATTERNS[k], MARKS[k]).alias(f"_{k}") for k in KINDS])
 
     def valid(kind: str) -> Column:
         return F.filter(f"_{kind}", lambda s: is_valid(kind, s["value"]))
@@ -193,7 +208,7 @@ def find_personal_data(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",),
     spark = docs.sparkSession
     checkpoint_root(spark)
     given = docs.select(*columns, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text"))
-    matched = base_spans(given, "_text").select("*", spans(F.col("_text"), LABELLED).alias("_labelled"), spans(F.col("_text"), UNLABELLED).alias("_unlabelled"))
+    matched = base_spans(given, "_text").select("*", spans(F.col("_text"), LABELLED, LABEL_MARKS).alias("_labelled"), unlabelled_spans(F.col("_text")).alias("_unlabelled"))
 
     def placed(number: int) -> Column:
         return F.transform(KINDS[number], lambda s: F.struct(F.lit(number).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))

@@ -419,6 +419,20 @@ def test_personal_data_matches_plain_patterns(spark):
         assert got[i] == ",".join(f"{k}:{m.start()}:{m.end()}" for k, p in patterns.items() for m in re.finditer(p, text) if right(k, m[0])), text
 
 
+def test_texts_left_out_by_their_characters_have_no_matches(spark):
+    # Made-up addresses, numbers and labels; none belongs to anyone.
+    rng = random.Random(9)
+    parts = ["a.b@c-d.ef", "@", ".", "1.2.3.4", "4111 1111", "+1 (336) 555-3810", "(020) 7946", "((", "+", " ", " ", " ", ",", "7", "x7", "é", "\U0001f600", "call", "mail: ", "ip =", "#", "-", "\n"]
+    texts = [None, "", *("".join(rng.choice(parts[rng.randrange(2) * 3:]) for _ in range(rng.randrange(25))) for _ in range(600))]
+    text = F.col("text")
+    pairs = {k: (pii.spans(text, p), pii.spans(text, p, pii.MARKS[k])) for k, p in pii.PATTERNS.items()}
+    pairs |= {"label": (pii.spans(text, pii.LABELLED), pii.spans(text, pii.LABELLED, pii.LABEL_MARKS)), "none": (pii.spans(text, pii.UNLABELLED), pii.unlabelled_spans(text))}
+    got = documents(spark, enumerate(texts)).select(
+        "text", *[every.eqNullSafe(some).alias(k) for k, (every, some) in pairs.items()], F.size(pairs["none"][1]).alias("n")).collect()
+    assert [r for r in got if not all(r[k] for k in pairs)] == []
+    assert sum(r.n > 0 and "@" not in r.text for r in got if r.text) > 50
+
+
 def test_personal_data_in_long_odd_texts(spark):
     # Made-up texts on which a pattern could recurse or start again at every character.
     texts = ["a@b" + ".c" * 50_000, "x" * 80_000, "a-" * 50_000, " ".join(f"a{i}@b.cd" for i in range(8_000)), "+1" + "(" * 50_000, "--mail=joe9"]
